@@ -29,14 +29,17 @@ def duplicate_line_groups(staged: DataFrame) -> DataFrame:
     ).where("lines > 1")
     differs = None
     for c in COMPARED:
-        d = ~F.col(c).eqNullSafe(F.col(f"_kept.{c}"))
+        d = ~F.col(f"l.{c}").eqNullSafe(F.col(f"k._kept.{c}"))
         differs = d if differs is None else (differs | d)
-    joined = lines.join(kept.select(*LINE_KEY, "_kept", "kept_row_id"),
-                        [lines[k].eqNullSafe(kept[k]) for k in LINE_KEY], "inner")
-    flags = joined.select(*[lines[k].alias(k) for k in LINE_KEY], differs.alias("_d")).groupBy(*LINE_KEY).agg(
-        F.max(F.col("_d").cast("int")).alias("_any"))
-    return kept.join(flags, [kept[k].eqNullSafe(flags[k]) for k in LINE_KEY], "inner").select(
-        *[kept[k].alias(k) for k in LINE_KEY],
+    on = [F.col(f"l.{k}").eqNullSafe(F.col(f"k.{k}")) for k in LINE_KEY]
+    flags = (
+        lines.alias("l").join(kept.alias("k"), on[0] & on[1], "inner")
+        .select(*[F.col(f"k.{k}").alias(k) for k in LINE_KEY], "k.lines", "k.kept_row_id", differs.alias("_d"))
+        .groupBy(*LINE_KEY, "lines", "kept_row_id")
+        .agg(F.max(F.col("_d").cast("int")).alias("_any"))
+    )
+    return flags.select(
+        *LINE_KEY,
         F.col("lines").cast("long").alias("lines"),
         "kept_row_id",
         (F.col("lines") - 1).cast("long").alias("discarded"),
