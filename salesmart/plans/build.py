@@ -124,6 +124,12 @@ def build_frames(staged: DataFrame, stored: dict[str, DataFrame], run_ts: dt.dat
     return BuildFrames(clean, new, dims, fact)
 
 
+def empty_dimensions(spark: SparkSession) -> dict[str, DataFrame]:
+    """Typed, empty stored dimensions: the starting state of a first load."""
+    return {name: spark.createDataFrame([], WAREHOUSE_TABLES[name])
+            for name in ("dim_customer", "dim_product", "dim_region")}
+
+
 def build_warehouse(wh: Warehouse, run_ts: dt.datetime, audit: bool = True, hook=None) -> dict[str, int]:
     """Build dimensions, facts and summary from staging; publish all or nothing.
 

@@ -232,6 +232,8 @@ FACT_SALES_BUILD = FRESH + "SELECT * FROM fact"
 FACT_SALES_DAILY = DAILY + "SELECT * FROM fact"
 SALES_SUMMARY = FRESH + "SELECT * FROM summary"
 DAILY_SALES_SUMMARY = DAILY + "SELECT * FROM summary"
+SALES_SUMMARY_CELLS = FRESH + (
+    "SELECT agg_date, region, category, total_sales, total_profit, total_orders, avg_discount, profit_margin FROM summary")
 SALES_STAR_LINES = FRESH + """
 SELECT f.sale_sk, f.order_id, f.order_date, c.customer_id, p.product_id, p.category, p.sub_category, r.region, r.state,
        d.day_name, d.is_weekend, f.sales, f.quantity, f.discount, f.profit
