@@ -88,15 +88,30 @@ def ingest_to_warehouse(wh: Warehouse, feed: Feed, run_ts: dt.datetime) -> Stage
     published version and returns the staged row count.
     """
     ing = stage_lines(feed, run_ts)
+    return publish_staging(wh, ing.staged, ing.corrupt, run_ts, rejected=ing.rejected)
+
+
+def publish_staging(wh: Warehouse, staged: DataFrame, corrupt: DataFrame, run_ts: dt.datetime,
+                    rejected: DataFrame | None = None) -> Staged:
+    """Replace staging (and its quarantine) in one published version."""
     run = wh.begin()
-    run.write("stg_sales", ing.staged)
-    run.write(QUARANTINE, ing.corrupt)
-    run.write("rejected_deliveries", ing.rejected)
+    run.write("stg_sales", staged)
+    run.write(QUARANTINE, corrupt)
+    if rejected is not None:
+        run.write("rejected_deliveries", rejected)
     rows = wh.spark.read.parquet(run.tables["stg_sales"][0]).count()
     version = run.publish({"step": "ingest", "staged_rows": rows, "ingested_at": str(run_ts)})
     return Staged(rows, version)
 
 
+def ingest_csv_to_warehouse(wh: Warehouse, path, run_ts: dt.datetime) -> Staged:
+    """Replace staging with the typed lines of headed CSV files."""
+    from salesmart.sources.csv import stage_csv
+
+    staged, corrupt = stage_csv(wh.spark, path, run_ts)
+    return publish_staging(wh, staged, corrupt, run_ts)
+
+
 @dataclass
 class BuildFrames:
     """The lazily defined tables of one build, before they are written."""
