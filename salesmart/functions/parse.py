@@ -14,7 +14,9 @@ US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 # least one digit, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-SURROUNDING_SPACE = r"^\s+|\s+$"
+# White space removed around numbers: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
@@ -36,18 +38,32 @@ def parse_date(col: Column | str) -> Column:
     )
 
 
+def trim_space(col: Column | str) -> Column:
+    """Text without surrounding white space."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
+def decimal_from_trimmed(trimmed: Column) -> Column:
+    """Nearest double to an already trimmed plain decimal text, else null."""
+    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
+
+
+def int_from_double(v: Column) -> Column:
+    """Integer part (toward zero) of a double; null outside the int range."""
+    return F.when((v > INT_MIN - 1) & (v < INT_MAX + 1), v.cast("int"))
+
+
 def parse_double(col: Column | str) -> Column:
     """Nearest double to a plain decimal text, after trimming white space.
 
     Currency signs, thousands separators, percent signs, words, ``inf`` and
-    ``nan`` all give null.
+    ``nan`` all give null.  (For wide tables prefer the staged form in
+    :func:`salesmart.sources.feed.type_fields`, which evaluates each step once.)
     """
-    c = F.col(col) if isinstance(col, str) else col
-    trimmed = F.regexp_replace(c, SURROUNDING_SPACE, "")
-    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
+    return decimal_from_trimmed(trim_space(col))
 
 
 def parse_int_truncated(col: Column | str) -> Column:
     """Integer part (toward zero) of a decimal text; null outside the int range."""
-    v = parse_double(col)
-    return F.when((v > INT_MIN - 1) & (v < INT_MAX + 1), v.cast("int"))
+    return int_from_double(parse_double(col))

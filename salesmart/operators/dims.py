@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import calendar_columns
-from salesmart.operators.keys import number_rows
+from salesmart.operators.keys import int_bucket, number_rows
 from salesmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_REGION, conform
 
 
@@ -54,19 +54,19 @@ def _stamp(df: DataFrame, column: str, run_ts: dt.datetime) -> DataFrame:
 
 def dim_customer(clean: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Fresh customer dimension numbered by first appearance."""
-    members = number_rows(customer_members(clean), ["first_row"], "customer_sk")
+    members = number_rows(customer_members(clean), ["first_row"], "customer_sk", buckets=[int_bucket("first_row")])
     return conform(_stamp(members, "created_at", run_ts), DIM_CUSTOMER)
 
 
 def dim_product(clean: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Fresh product dimension; the category pair comes from the first line."""
-    members = number_rows(product_members(clean), ["first_row"], "product_sk")
+    members = number_rows(product_members(clean), ["first_row"], "product_sk", buckets=[int_bucket("first_row")])
     return conform(_stamp(members, "created_at", run_ts), DIM_PRODUCT)
 
 
 def dim_region(clean: DataFrame) -> DataFrame:
     """Fresh region dimension of distinct (region, state) pairs."""
-    return conform(number_rows(region_members(clean), ["first_row"], "region_sk"), DIM_REGION)
+    return conform(number_rows(region_members(clean), ["first_row"], "region_sk", buckets=[int_bucket("first_row")]), DIM_REGION)
 
 
 def dim_date(clean: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def new_members(
     """
     new = members.alias("m").join(stored.alias("s"), on, "left_anti")
     start = _max_key(stored, sk) + 1
-    numbered = number_rows(new, ["first_row"], sk, start=start)
+    numbered = number_rows(new, ["first_row"], sk, start=start, buckets=[int_bucket("first_row")])
     for name, col in (extra or {}).items():
         numbered = numbered.withColumn(name, col)
     return conform(numbered, schema)

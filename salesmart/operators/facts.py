@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import date_key
-from salesmart.operators.keys import number_rows
+from salesmart.operators.joins import bounded_broadcast
+from salesmart.operators.keys import int_bucket, number_rows
 from salesmart.schemas import FACT_SALES, conform
 
 
@@ -20,13 +21,14 @@ def lookup_keys(clean: DataFrame, dim_customer: DataFrame, dim_product: DataFram
     gives a null surrogate and the line stays.  The region key is the pair
     (region, state) with null states matching.  The date key is computed from
     order_date directly (yyyymmdd), which is the calendar dimension's key.
-    Join strategy is left to adaptive execution: a small dimension is
-    broadcast after its size is measured; a large one is sort-merge joined,
-    with skewed keys (a house account, house-brand products) split across tasks.
+    A dimension of at most a million rows (counted first) is broadcast; a
+    larger one is sort-merge joined, with adaptive execution splitting skewed
+    keys (a house account, house-brand products) across tasks.
     """
-    c = dim_customer.select("customer_sk", F.col("customer_id").alias("_c_id"))
-    p = dim_product.select("product_sk", F.col("product_id").alias("_p_id"))
-    r = dim_region.select("region_sk", F.col("region").alias("_r_region"), F.col("state").alias("_r_state"))
+    c = bounded_broadcast(dim_customer.select("customer_sk", F.col("customer_id").alias("_c_id")))
+    p = bounded_broadcast(dim_product.select("product_sk", F.col("product_id").alias("_p_id")))
+    r = bounded_broadcast(
+        dim_region.select("region_sk", F.col("region").alias("_r_region"), F.col("state").alias("_r_state")))
     out = (
         clean.join(c, clean["customer_id"] == c["_c_id"], "left")
         .join(p, clean["product_id"] == p["_p_id"], "left")
@@ -44,8 +46,8 @@ def fact_sales(
     run_ts: dt.datetime,
 ) -> DataFrame:
     """One fact per cleaned line, numbered 1..n by row_id, natural ids dropped."""
-    keyed = lookup_keys(clean, dim_customer, dim_product, dim_region)
-    numbered = number_rows(keyed, ["row_id"], "sale_sk")
+    numbered = number_rows(clean, ["row_id"], "sale_sk", buckets=[int_bucket("row_id")])
+    numbered = lookup_keys(numbered, dim_customer, dim_product, dim_region)
     return conform(numbered.withColumn("loaded_at", F.lit(run_ts).cast("timestamp_ntz")), FACT_SALES)
 
 

@@ -1,25 +1,52 @@
 """Dense surrogate keys in a given order, without a single-task window.
 
-A global ``row_number()`` would pull every row into one task.  Instead the rows
-are range-partitioned and sorted on the order key, each row gets its position
-inside its partition, the per-partition counts (one row per partition, so a
-proven small table) are turned into running offsets, and the key is
-``start + offset + position``.  The tagged rows are checkpointed to the shared
-checkpoint folder first, so the numbering cannot change if a partition has to
-be recomputed after an executor is lost.  The result depends only on the order
-key, never on the partition count.
+A global ``row_number()`` would pull every row into one task.  Two
+distributed ways are offered:
+
+* **Buckets** (preferred when the order key has a natural, order-preserving
+  prefix, e.g. the delivery of a line, or ``row_id`` divided by 2**16): rows
+  are counted per bucket, the bucket counts -- a table far smaller than the
+  input -- are turned into running offsets, and each row's key is its bucket's
+  offset plus its rank inside the bucket.  A bucket holds a bounded number of
+  rows by construction, so a hot prefix value (one delivery holding a third
+  of all lines) is simply spread over many buckets.  Everything is a
+  deterministic function of the data, so no checkpoint is needed.
+* **Ranges** (any order key): rows are range-partitioned and sorted, each row
+  gets its position inside its partition, and per-partition counts (one row
+  per partition, a proven small table) give the offsets.  The tagged rows are
+  checkpointed to the shared checkpoint folder first, because sampled range
+  boundaries and partition positions could differ on recomputation.
+
+Either way the result depends only on the order key, never on partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.session import checkpoint_root
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition above bit 33
+# Bucket tables up to this many rows get their offsets from one window.
+SMALL_TABLE_ROWS = 2_000_000
+# Bucket tables up to this many rows are broadcast to the rows they number.
+BROADCAST_ROWS = 200_000
+# Rows per bucket when a dense integer column is bucketed (see ``int_bucket``).
+BUCKET_ROWS = 1 << 16
+
+
+def int_bucket(col: str | Column, rows: int = BUCKET_ROWS) -> Column:
+    """Order-preserving bucket of a dense integer column: ``col div rows``."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.floor(c / F.lit(rows)).cast("long")
+
+
+def _cols(cols):
+    return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -32,16 +59,67 @@ def number_rows(
     df: DataFrame,
     order_by: Sequence[str | Column],
     name: str,
-    start: int | Column = 1,
+    start: int = 1,
     partitions: int | None = None,
+    buckets: Sequence[str | Column] | None = None,
 ) -> DataFrame:
     """Add column ``name`` numbering rows ``start, start+1, ...`` by ``order_by``.
 
     ``order_by`` should be unique per row; ties are numbered in an arbitrary
-    but fixed order.  ``start`` may be a literal or a one-value column.
+    but fixed order.  ``buckets``, when given, must be an order-preserving
+    prefix of ``order_by`` (ordering by the buckets, then by ``order_by``, is
+    the same as ordering by ``order_by``) that puts a bounded number of rows
+    in each bucket.
     """
+    if buckets:
+        return _number_by_buckets(df, order_by, name, start, buckets, partitions)
+    return _number_by_ranges(df, order_by, name, start, partitions)
+
+
+def _number_by_buckets(df, order_by, name, start, buckets, partitions):
+    bucket_names = [f"_nb_{i}" for i in range(len(buckets))]
+    tagged = df.select("*", *[c.alias(n) for c, n in zip(_cols(buckets), bucket_names)])
+    counts = tagged.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_nb_n"))
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    n_buckets = counts.count()
+    if n_buckets <= SMALL_TABLE_ROWS:
+        before = Window.orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select(*bucket_names, F.coalesce(F.sum("_nb_n").over(before), F.lit(0)).alias("_nb_off"))
+    else:
+        ranked = _number_by_ranges(counts, bucket_names, "_nb_rank", 0, partitions)
+        sums = _number_by_ranges_running(ranked, bucket_names)
+        offsets = sums
+    if n_buckets <= BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
+    within = Window.partitionBy(*bucket_names).orderBy(*_cols(order_by))
+    out = (
+        tagged.join(offsets, bucket_names)
+        .withColumn(name, (F.lit(start) + F.col("_nb_off") + F.row_number().over(within) - 1).cast("long"))
+        .drop(*bucket_names, "_nb_off")
+    )
+    return out
+
+
+def _number_by_ranges_running(ranked: DataFrame, bucket_names) -> DataFrame:
+    """Running sum of ``_nb_n`` before each bucket, for a large bucket table.
+
+    ``ranked`` carries dense ranks ``_nb_rank`` (0-based); a second bucket
+    level (rank div 2**16) keeps every window bounded.
+    """
+    level = ranked.withColumn("_nb_l2", int_bucket("_nb_rank"))
+    l2 = level.groupBy("_nb_l2").agg(F.sum("_nb_n").alias("_nb_l2n"))
+    before = Window.orderBy("_nb_l2").rowsBetween(Window.unboundedPreceding, -1)
+    l2_off = l2.select("_nb_l2", F.coalesce(F.sum("_nb_l2n").over(before), F.lit(0)).alias("_nb_l2off"))
+    inner = Window.partitionBy("_nb_l2").orderBy("_nb_rank").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        level.join(F.broadcast(l2_off), "_nb_l2")
+        .select(*bucket_names, (F.col("_nb_l2off") + F.coalesce(F.sum("_nb_n").over(inner), F.lit(0))).alias("_nb_off"))
+    )
+
+
+def _number_by_ranges(df, order_by, name, start, partitions):
     checkpoint_root(df.sparkSession)
-    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    cols = _cols(order_by)
     n = _partitions(df, partitions)
     tagged = (
         df.repartitionByRange(n, *cols)
@@ -58,9 +136,8 @@ def number_rows(
     offsets = counts.select(
         "_nr_part", F.coalesce(F.sum("_nr_n").over(before), F.lit(0)).alias("_nr_off")
     )
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         tagged.join(F.broadcast(offsets), "_nr_part")
-        .withColumn(name, (start_col + F.col("_nr_off") + F.col("_nr_pos")).cast("long"))
+        .withColumn(name, (F.lit(start) + F.col("_nr_off") + F.col("_nr_pos")).cast("long"))
         .drop("_nr_id", "_nr_part", "_nr_pos", "_nr_off")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.rounding import half_up_double, money4, ratio_half_up
+from salesmart.operators.joins import bounded_broadcast
 from salesmart.operators.keys import number_rows
 from salesmart.schemas import AGG_SALES_SUMMARY, conform
 
@@ -25,8 +26,8 @@ KPI = ("total_sales", "total_profit", "total_orders", "avg_discount", "profit_ma
 def cell_lines(fact: DataFrame, dim_region: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Facts with their cell: order date, the region dimension's region and the
     product dimension's category.  Facts with a null region or product key drop out."""
-    r = dim_region.select("region_sk", "region")
-    p = dim_product.select("product_sk", "category")
+    r = bounded_broadcast(dim_region.select("region_sk", "region"))
+    p = bounded_broadcast(dim_product.select("product_sk", "category"))
     return fact.join(r, "region_sk").join(p, "product_sk").select(
         F.col("order_date").alias("agg_date"), "region", "category", "order_id", "sales", "profit", "discount"
     )
@@ -78,7 +79,7 @@ def summary_cells(fact: DataFrame, dim_region: DataFrame, dim_product: DataFrame
 def sales_summary(fact: DataFrame, dim_region: DataFrame, dim_product: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """The summary table: cells numbered by (agg_date, region, category)."""
     cells = summary_cells(fact, dim_region, dim_product)
-    numbered = number_rows(cells, list(CELL), "agg_sk")
+    numbered = number_rows(cells, list(CELL), "agg_sk", buckets=["agg_date"])
     return conform(numbered.withColumn("refreshed_at", F.lit(run_ts).cast("timestamp_ntz")), AGG_SALES_SUMMARY)
 
 
@@ -103,5 +104,5 @@ def summary_upsert(existing: DataFrame, incoming: DataFrame, run_ts: dt.datetime
     new_cells = i.join(s, cond, "left_anti")
     top = existing.agg(F.max("agg_sk")).first()[0]
     start = (int(top) if top is not None else 0) + 1
-    new_rows = number_rows(new_cells, list(CELL), "agg_sk", start=start).withColumn("refreshed_at", ts)
+    new_rows = number_rows(new_cells, list(CELL), "agg_sk", start=start, buckets=["agg_date"]).withColumn("refreshed_at", ts)
     return conform(matched_or_stored, AGG_SALES_SUMMARY).unionByName(conform(new_rows, AGG_SALES_SUMMARY))

@@ -88,7 +88,10 @@ def ingest_to_warehouse(wh: Warehouse, feed: Feed, run_ts: dt.datetime) -> Stage
     published version and returns the staged row count.
     """
     ing = stage_lines(feed, run_ts)
-    return publish_staging(wh, ing.staged, ing.corrupt, run_ts, rejected=ing.rejected)
+    try:
+        return publish_staging(wh, ing.staged, ing.corrupt, run_ts, rejected=ing.rejected)
+    finally:
+        ing.release()
 
 
 def publish_staging(wh: Warehouse, staged: DataFrame, corrupt: DataFrame, run_ts: dt.datetime,

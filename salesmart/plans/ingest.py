@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import number_rows
+from salesmart.operators.keys import int_bucket, number_rows
 from salesmart.schemas import STG_SALES, conform
 from salesmart.sources import feed as feedmod
 from salesmart.sources.feed import INPUT_ORDER, Feed
@@ -27,6 +28,19 @@ class Ingested:
     staged: DataFrame
     corrupt: DataFrame
     rejected: DataFrame  # header check of deliveries that were not accepted
+    cached: DataFrame | None = None  # typed lines kept while the outputs are written
+
+    def release(self) -> None:
+        """Drop the cached typed lines once staging and quarantine are written."""
+        if self.cached is not None:
+            self.cached.unpersist()
+
+
+def staging_buckets():
+    """Order-preserving buckets of the input order: the delivery, then blocks
+    of 65,536 line numbers, so even a delivery holding a large share of all
+    lines is numbered by many tasks."""
+    return [F.col("delivered_at"), F.col("delivery_id"), int_bucket("line_no")]
 
 
 def stage_lines(feed: Feed, run_ts: dt.datetime) -> Ingested:
@@ -35,12 +49,13 @@ def stage_lines(feed: Feed, run_ts: dt.datetime) -> Ingested:
     The numbered staging rows are checkpointed (see ``number_rows``), so later
     steps read them without recomputing the scan.
     """
-    typed = feedmod.typed_lines(feed)
+    spread = Feed(feedmod.spread_small_input(feed.lines), feed.manifest)
+    typed = feedmod.typed_lines(spread).persist(StorageLevel.MEMORY_AND_DISK)
     good = feedmod.clean_typed_lines(typed)
-    numbered = number_rows(good, list(INPUT_ORDER), "row_id")
+    numbered = number_rows(good, list(INPUT_ORDER), "row_id", buckets=staging_buckets())
     staged = conform(numbered.withColumn("ingested_at", F.lit(run_ts).cast("timestamp_ntz")), STG_SALES)
     checked = feedmod.header_check(feed.manifest)
-    return Ingested(staged, feedmod.corrupt_lines(typed), checked.where(~F.col("accepted")))
+    return Ingested(staged, feedmod.corrupt_lines(typed), checked.where(~F.col("accepted")), typed)
 
 
 def ingest_order_feed(feed: Feed, run_ts: dt.datetime) -> DataFrame:

@@ -35,7 +35,7 @@ def _date(col: str) -> str:
 
 
 def _num(col: str) -> str:
-    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    t = f"trim({col}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
     return (
         f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
         f"THEN TRY_CAST({t} AS DOUBLE) END"

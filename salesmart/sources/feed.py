@@ -13,8 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.parse import parse_date, parse_double, parse_int_truncated
+from salesmart.functions.parse import (
+    decimal_from_trimmed, int_from_double, parse_date, parse_double, parse_int_truncated, trim_space,
+)
 from salesmart.functions.text import na_to_null, normalize_header
+from salesmart.operators.joins import bounded_broadcast
 from salesmart.schemas import CORRUPT_IF_NULL, REQUIRED_COLUMNS
 from salesmart.session import path_exists
 
@@ -39,6 +42,20 @@ def read_feed(spark: SparkSession, lines_path: str, manifest_path: str) -> Feed:
     return Feed(spark.read.parquet(lines_path), spark.read.parquet(manifest_path))
 
 
+def spread_small_input(lines: DataFrame, keys=FEED_KEY) -> DataFrame:
+    """Spread a scan that has fewer partitions than the session has cores.
+
+    Parsing is CPU-bound, and a feed held in a handful of files (or one row
+    group) would otherwise be typed by a single task.  A large feed already
+    arrives in many partitions and is left untouched, so this never adds a
+    shuffle at scale.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target, *keys)
+    return lines
+
+
 def deliveries(manifest: DataFrame) -> DataFrame:
     """One row per distinct delivery_id; a twice-logged row counts once."""
     return manifest.dropDuplicates(["delivery_id"])
@@ -79,7 +96,7 @@ def feed_lines(feed: Feed) -> DataFrame:
 
     Columns: delivery_id, line_no and the 13 required fields.
     """
-    accepted = accepted_deliveries(feed.manifest).select("delivery_id")
+    accepted = bounded_broadcast(accepted_deliveries(feed.manifest).select("delivery_id"))
     return feed.lines.join(accepted, "delivery_id", "left_semi").select(
         "delivery_id", "line_no", *text_fields(feed.lines)
     )
@@ -111,17 +128,37 @@ def parse_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_columns() -> list[Column]:
-    """Typed staging fields from the NA-nulled text fields of a line."""
+NUMBER_FIELDS = ("sales", "quantity", "discount", "profit")
+
+
+def type_fields(text: DataFrame, keep: list[str | Column] | tuple = ()) -> DataFrame:
+    """Typed staging fields from a frame of NA-nulled text fields.
+
+    Each parsing step is its own projection so that the optimiser evaluates
+    every trim, pattern test and cast once per field instead of once per use.
+    ``keep`` names further columns to carry through.
+    """
+    keep = list(keep)
+    trimmed = text.select(
+        *keep, *[F.col(c) for c in REQUIRED_COLUMNS],
+        *[trim_space(c).alias(f"_t_{c}") for c in NUMBER_FIELDS],
+    )
+    numbers = trimmed.select(
+        *keep, *[F.col(c) for c in REQUIRED_COLUMNS],
+        *[decimal_from_trimmed(F.col(f"_t_{c}")).alias(f"_v_{c}") for c in NUMBER_FIELDS],
+    )
     typed = {
         "order_date": parse_date("order_date"),
         "ship_date": parse_date("ship_date"),
-        "sales": parse_double("sales"),
-        "quantity": parse_int_truncated("quantity"),
-        "discount": parse_double("discount"),
-        "profit": parse_double("profit"),
+        "sales": F.col("_v_sales"),
+        "quantity": int_from_double(F.col("_v_quantity")),
+        "discount": F.col("_v_discount"),
+        "profit": F.col("_v_profit"),
     }
-    return [typed.get(c, F.col(c)).alias(c) for c in REQUIRED_COLUMNS]
+    return numbers.select(
+        *keep, *[typed.get(c, F.col(c)).alias(c) for c in REQUIRED_COLUMNS],
+        F.array(*[F.col(c) for c in REQUIRED_COLUMNS]).alias("raw_fields"),
+    )
 
 
 def typed_lines(feed: Feed) -> DataFrame:
@@ -129,17 +166,11 @@ def typed_lines(feed: Feed) -> DataFrame:
 
     Raw fields are kept in ``raw_fields`` (13 texts) for quarantine.
     """
-    accepted = accepted_deliveries(feed.manifest)
+    accepted = bounded_broadcast(accepted_deliveries(feed.manifest))
     text = feed.lines.join(accepted, "delivery_id").select(
         "delivery_id", "line_no", "delivered_at", *text_fields(feed.lines)
     )
-    return text.select(
-        "delivery_id",
-        "line_no",
-        "delivered_at",
-        *typed_columns(),
-        F.array(*[F.col(c) for c in REQUIRED_COLUMNS]).alias("raw_fields"),
-    )
+    return type_fields(text, ["delivery_id", "line_no", "delivered_at"])
 
 
 def corrupt_reasons() -> Column:
