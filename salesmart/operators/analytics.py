@@ -144,7 +144,7 @@ def customer_purchase_profile(fact: DataFrame, dim_customer: DataFrame) -> DataF
     )
     per_customer = per_order.groupBy("customer_id").agg(
         F.sum("n").cast("long").alias("lines"),
-        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.count("order_id").cast("long").alias("orders"),
         F.sum("s").alias("_rev"),
         F.sum("p").alias("_profit"),
         F.min("d0").alias("first_order_date"),

@@ -48,13 +48,13 @@ def cell_partials(lines: DataFrame) -> DataFrame:
 
 
 def cell_totals(partials: DataFrame) -> DataFrame:
-    """Per cell: exact sums, line count and distinct order count."""
+    """Per cell: exact sums, line count and distinct (non-null) order count."""
     return partials.groupBy(*CELL).agg(
         F.sum("s_sales").alias("s_sales"),
         F.sum("s_profit").alias("s_profit"),
         F.sum("s_discount").alias("s_discount"),
         F.sum("n_lines").alias("n_lines"),
-        F.count(F.lit(1)).alias("n_orders"),
+        F.count("order_id").alias("n_orders"),
     )
 
 

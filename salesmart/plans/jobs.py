@@ -77,7 +77,10 @@ def warehouse_for(spark: SparkSession, source_dir: str, kind: str) -> Warehouse:
     """A built warehouse for the folder's feed, built once per session.
 
     ``kind`` is ``fresh`` (empty start, as a first load) or ``daily`` (the
-    stored dimensions as the starting state).
+    stored dimensions as the starting state).  Reports read these tables even
+    when they would fail the publication audit, so the audit is not enforced
+    here; the load jobs (``initial_load``, ``daily_load``, ``build_warehouse``)
+    enforce it.
     """
     key = _input_key(spark, source_dir, kind)
     with _lock:
@@ -90,7 +93,7 @@ def warehouse_for(spark: SparkSession, source_dir: str, kind: str) -> Warehouse:
             stored = stored_tables(spark, source_dir) if kind == "daily" else None
             buildmod.init_warehouse(spark, wh, stored=stored)
             buildmod.ingest_to_warehouse(wh, feed, run_ts)
-            buildmod.build_warehouse(wh, run_ts, audit=(kind == "daily"))
+            buildmod.build_warehouse(wh, run_ts, audit=False)
             _builds[key] = root
         return Warehouse(spark, root)
 
@@ -249,7 +252,12 @@ def init_warehouse_job(spark, source_dir):
 
 
 def build_warehouse_job(spark, source_dir):
-    wh = _daily(spark, source_dir)
+    """Stage the feed over the stored state, then build and publish (audited)."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse-build"))
+    buildmod.init_warehouse(spark, wh, stored=stored_tables(spark, source_dir))
+    run_ts = buildmod.run_time()
+    buildmod.ingest_to_warehouse(wh, open_feed(spark, source_dir), run_ts)
+    buildmod.build_warehouse(wh, run_ts, audit=True)
     return buildmod.table_sizes(wh, buildmod.PUBLISHED_TABLES)
 
 

@@ -168,7 +168,8 @@ cells AS (
   FROM fact f JOIN dim_region r USING (region_sk) JOIN dim_product p USING (product_sk)
   GROUP BY 1, 2, 3),
 summary AS (
-  SELECT row_number() OVER (ORDER BY agg_date, region, category) AS agg_sk, agg_date, region, category,
+  SELECT row_number() OVER (ORDER BY agg_date NULLS FIRST, region NULLS FIRST, category NULLS FIRST) AS agg_sk,
+         agg_date, region, category,
          CAST(round(s_sales, 2) AS DOUBLE) AS total_sales, CAST(round(s_profit, 2) AS DOUBLE) AS total_profit,
          CAST(n_orders AS BIGINT) AS total_orders,
          """ + _ratio("s_discount", "n_lines") + """ AS avg_discount,
@@ -333,5 +334,131 @@ n AS (SELECT i.* FROM summary i WHERE NOT EXISTS (
         SELECT 1 FROM s WHERE s.agg_date = i.agg_date AND s.region = i.region AND s.category = i.category))
 SELECT agg_sk, agg_date, region, category, total_sales, total_profit, total_orders, avg_discount, profit_margin FROM m
 UNION ALL
-SELECT (SELECT max(agg_sk) FROM s) + row_number() OVER (ORDER BY agg_date, region, category), agg_date, region, category,
+SELECT (SELECT max(agg_sk) FROM s) + row_number() OVER (ORDER BY agg_date NULLS FIRST, region NULLS FIRST, category NULLS FIRST),
+       agg_date, region, category,
        total_sales, total_profit, total_orders, avg_discount, profit_margin FROM n"""
+
+_TABLE_SOURCES = (("dim_customer", "dim_customer"), ("dim_product", "dim_product"), ("dim_region", "dim_region"),
+                  ("dim_date", "dim_date"), ("fact_sales", "fact"), ("agg_sales_summary", "summary"))
+
+
+def _counts(with_staging: bool) -> str:
+    sources = ((("stg_sales", "staged"),) if with_staging else ()) + _TABLE_SOURCES
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {cte}" for name, cte in sources)
+
+
+BUILD_WAREHOUSE = DAILY + _counts(False)
+INITIAL_LOAD = FRESH + _counts(True)
+DAILY_LOAD = DAILY + _counts(True)
+
+ROW_RECONCILIATION = _with(FEED_CTES) + """
+, r AS (SELECT count(*) AS lines_read,
+               count(*) FILTER (WHERE delivery_id NOT IN (SELECT delivery_id FROM chk2 WHERE accepted)) AS lines_rejected
+        FROM order_feed),
+c AS (SELECT count(*) AS lines_corrupt FROM typed WHERE """ + _CORRUPT + """),
+s AS (SELECT count(*) AS lines_staged FROM staged),
+k AS (SELECT count(*) AS facts_loaded FROM clean)
+SELECT CAST(lines_read AS BIGINT) AS lines_read, CAST(lines_rejected AS BIGINT) AS lines_rejected,
+       CAST(lines_corrupt AS BIGINT) AS lines_corrupt, CAST(lines_staged AS BIGINT) AS lines_staged,
+       CAST(lines_staged - facts_loaded AS BIGINT) AS lines_removed, CAST(facts_loaded AS BIGINT) AS facts_loaded,
+       lines_read = lines_rejected + lines_corrupt + lines_staged AS balanced
+FROM r, c, s, k"""
+
+REVENUE_RECONCILIATION = FRESH + """
+, parts AS (
+  SELECT 'facts' AS breakdown, 1 AS groups, count(*) AS lines, sum(CAST(sales AS DECIMAL(28,4))) AS total FROM fact
+  UNION ALL
+  SELECT 'month', count(*), sum(n), sum(t) FROM (
+    SELECT strftime(order_date, '%Y-%m') AS g, count(*) AS n, sum(CAST(sales AS DECIMAL(28,4))) AS t FROM fact GROUP BY 1)
+  UNION ALL
+  SELECT 'category', count(*), sum(n), sum(t) FROM (
+    SELECT p.category AS g, count(*) AS n, sum(CAST(f.sales AS DECIMAL(28,4))) AS t
+    FROM fact f JOIN dim_product p USING (product_sk) GROUP BY 1)
+  UNION ALL
+  SELECT 'region', count(*), sum(n), sum(t) FROM (
+    SELECT r.region AS g, count(*) AS n, sum(CAST(f.sales AS DECIMAL(28,4))) AS t
+    FROM fact f JOIN dim_region r USING (region_sk) GROUP BY 1)
+  UNION ALL
+  SELECT 'summary', (SELECT count(*) FROM summary),
+         (SELECT count(*) FROM fact f JOIN dim_product p USING (product_sk) JOIN dim_region r USING (region_sk)),
+         (SELECT sum(CAST(total_sales AS DECIMAL(28,4))) FROM summary))
+SELECT breakdown, CAST(groups AS BIGINT) AS groups, CAST(lines AS BIGINT) AS lines,
+       CAST(round(total, 2) AS DOUBLE) AS total_sales,
+       abs(coalesce(total, 0) - coalesce((SELECT total FROM parts WHERE breakdown = 'facts'), 0)) <= 0.005 * groups
+         AS matches_facts
+FROM parts"""
+
+_REPLAY_FEED = FEED_CTES.replace(
+    f"""staged AS (
+  SELECT row_number() OVER (ORDER BY delivered_at, delivery_id, line_no) AS row_id, {_STAGED_COLS}
+  FROM typed WHERE NOT ({_CORRUPT})),""",
+    f"""good AS (SELECT * FROM typed WHERE NOT ({_CORRUPT})),
+gate AS (
+  SELECT delivery_id FROM good GROUP BY delivery_id
+  HAVING count(*) >= 100 AND count(*) FILTER (WHERE sales < 0) = 0
+     AND count(*) FILTER (WHERE sales IS NULL) / count(*) <= 0.05
+     AND count(*) FILTER (WHERE profit IS NULL) / count(*) <= 0.05
+     AND count(*) FILTER (WHERE order_date IS NULL) / count(*) <= 0.05
+     AND count(*) FILTER (WHERE customer_id IS NULL) / count(*) <= 0.05),
+staged AS (
+  SELECT row_number() OVER (ORDER BY delivered_at, delivery_id, line_no) AS row_id, {_STAGED_COLS}
+  FROM good WHERE delivery_id IN (SELECT delivery_id FROM gate)),""")
+assert _REPLAY_FEED != FEED_CTES
+REPLAY_DELIVERIES = (
+    "SELECT agg_date, region, category, total_sales, total_profit, total_orders, avg_discount, profit_margin FROM ("
+    + SUMMARY_UPSERT.replace(FEED_CTES.strip(), _REPLAY_FEED.strip()) + ")"
+)
+
+CONSTRAINT_AUDIT = DAILY + """
+, sm AS (SELECT * FROM summary),
+rows AS (
+  SELECT 'dim_customer' AS table_name, 'null_key' AS check_name,
+         count(*) FILTER (WHERE customer_sk IS NULL OR customer_id IS NULL) AS v FROM dim_customer
+  UNION ALL SELECT 'dim_customer', 'duplicate_key',
+         (SELECT count(*) FROM (SELECT customer_sk FROM dim_customer GROUP BY 1 HAVING count(*) > 1))
+       + (SELECT count(*) FROM (SELECT customer_id FROM dim_customer GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_product', 'null_key', count(*) FILTER (WHERE product_sk IS NULL OR product_id IS NULL) FROM dim_product
+  UNION ALL SELECT 'dim_product', 'duplicate_key',
+         (SELECT count(*) FROM (SELECT product_sk FROM dim_product GROUP BY 1 HAVING count(*) > 1))
+       + (SELECT count(*) FROM (SELECT product_id FROM dim_product GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_region', 'null_key', count(*) FILTER (WHERE region_sk IS NULL OR region IS NULL) FROM dim_region
+  UNION ALL SELECT 'dim_region', 'duplicate_key',
+         (SELECT count(*) FROM (SELECT region_sk FROM dim_region GROUP BY 1 HAVING count(*) > 1))
+       + (SELECT count(*) FROM (SELECT region, state FROM dim_region GROUP BY 1, 2 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_date', 'null_key', count(*) FILTER (WHERE date_sk IS NULL OR full_date IS NULL) FROM dim_date
+  UNION ALL SELECT 'dim_date', 'duplicate_key',
+         (SELECT count(*) FROM (SELECT date_sk FROM dim_date GROUP BY 1 HAVING count(*) > 1))
+       + (SELECT count(*) FROM (SELECT full_date FROM dim_date GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fact_sales', 'null_key', count(*) FILTER (WHERE sale_sk IS NULL OR order_id IS NULL) FROM fact
+  UNION ALL SELECT 'fact_sales', 'duplicate_key',
+         (SELECT count(*) FROM (SELECT sale_sk FROM fact GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'agg_sales_summary', 'null_key',
+         count(*) FILTER (WHERE agg_sk IS NULL OR agg_date IS NULL OR region IS NULL OR category IS NULL) FROM sm
+  UNION ALL SELECT 'agg_sales_summary', 'duplicate_key',
+         (SELECT count(*) FROM (SELECT agg_sk FROM sm GROUP BY 1 HAVING count(*) > 1))
+       + (SELECT count(*) FROM (SELECT agg_date, region, category FROM sm GROUP BY 1, 2, 3 HAVING count(*) > 1))
+  UNION ALL SELECT 'fact_sales', 'orphan_key',
+         (SELECT count(DISTINCT customer_sk) FROM fact WHERE customer_sk IS NOT NULL
+            AND customer_sk NOT IN (SELECT customer_sk FROM dim_customer))
+       + (SELECT count(DISTINCT product_sk) FROM fact WHERE product_sk IS NOT NULL
+            AND product_sk NOT IN (SELECT product_sk FROM dim_product))
+       + (SELECT count(DISTINCT region_sk) FROM fact WHERE region_sk IS NOT NULL
+            AND region_sk NOT IN (SELECT region_sk FROM dim_region))
+       + (SELECT count(DISTINCT date_sk) FROM fact WHERE date_sk IS NOT NULL
+            AND date_sk NOT IN (SELECT date_sk FROM dim_date)))
+SELECT table_name, check_name AS "check", CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM rows"""
+
+
+def _init_listing() -> str:
+    from salesmart.schemas import WAREHOUSE_TABLES
+
+    values = []
+    for table, schema in WAREHOUSE_TABLES.items():
+        for i, f in enumerate(schema.fields):
+            values.append(f"('{table}', '{f.name}', {i + 1}, '{f.dataType.simpleString()}', {str(f.nullable).lower()})")
+    return ("SELECT * FROM (VALUES " + ", ".join(values) +
+            ") AS t(table_name, column_name, position, data_type, nullable)")
+
+
+INIT_WAREHOUSE = _init_listing()

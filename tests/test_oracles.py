@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from salesmart.operators.quality import ConstraintViolation
+from tests.conftest import data_root, duck_for
+
 from salesmart.plans import jobs
 from salesmart.plans import sql_checks as sq
 from tests.compare import assert_same_rows
@@ -47,12 +52,33 @@ CASES = [
     ("top_subcategories", jobs.top_subcategories, sq.TOP_SUBCATEGORIES, {}),
     ("top_products", jobs.top_products, sq.TOP_PRODUCTS, {}),
     ("customer_purchase_profile", jobs.customer_purchase_profile, sq.CUSTOMER_PURCHASE_PROFILE, {}),
+    ("row_reconciliation", jobs.row_reconciliation, sq.ROW_RECONCILIATION, {}),
+    ("revenue_reconciliation", jobs.revenue_reconciliation, sq.REVENUE_RECONCILIATION, {}),
+    ("replay_deliveries", jobs.replay_deliveries, sq.REPLAY_DELIVERIES, {}),
+    ("constraint_audit", jobs.constraint_audit_job, sq.CONSTRAINT_AUDIT, {}),
+    ("init_warehouse", jobs.init_warehouse_job, sq.INIT_WAREHOUSE, {}),
+]
+
+LOADS = [
+    ("build_warehouse", jobs.build_warehouse_job, sq.BUILD_WAREHOUSE),
+    ("initial_load", jobs.initial_load, sq.INITIAL_LOAD),
+    ("daily_load", jobs.daily_load, sq.DAILY_LOAD),
 ]
 
 ORDERED = {"category_revenue", "top_customers", "monthly_trend", "daily_trend", "category_performance",
            "region_revenue", "top_subcategories", "top_products"}
 
 
+@pytest.fixture(scope="session")
+def odd():
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck_for(odd)
+
+
 @pytest.mark.parametrize("name,job,sql,tol", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, sf001, duck001, name, job, sql, tol):
     expected = duck001.execute(sql).df()
@@ -60,6 +86,25 @@ def test_job_matches_sql(spark, sf001, duck001, name, job, sql, tol):
     assert_same_rows(actual, expected, tol=tol, ordered=name in ORDERED)
 
 
+@pytest.mark.parametrize("name,job,sql,tol", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql_on_dirty_tables(spark, odd, duck_odd, name, job, sql, tol):
+    """The same statements over a copy of the tables with nulls, repeated rows and keys."""
+    expected = duck_odd.execute(sql).df()
+    actual = job(spark, odd).toPandas()
+    assert_same_rows(actual, expected, tol=tol, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name,job,sql", LOADS, ids=[c[0] for c in LOADS])
+def test_load_counts(spark, sf001, duck001, name, job, sql):
+    assert_same_rows(job(spark, sf001).toPandas(), duck001.execute(sql).df())
+
+
+def test_load_refuses_null_keys(spark, odd):
+    """Lines without an order id make facts that break the not-null rule."""
+    with pytest.raises(ConstraintViolation):
+        jobs.build_warehouse_job(spark, odd)
+
+
 def test_approx_monthly_orders_within_bounds(spark, sf001, duck001):
     exact = duck001.execute(sq.APPROX_MONTHLY_ORDERS).df()
     got = jobs.approx_monthly_orders(spark, sf001).toPandas()
