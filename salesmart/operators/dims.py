@@ -148,10 +148,3 @@ def merge_dim_product(stored: DataFrame, clean: DataFrame, run_ts: dt.datetime)
 def merge_dim_region(stored: DataFrame, clean: DataFrame) -> DataFrame:
     """Stored (region, state) pairs unchanged plus unseen ones."""
     return conform(stored, DIM_REGION).unionByName(new_regions(stored, clean))
-
-
-def merge_dim_date(stored: DataFrame, clean: DataFrame) -> DataFrame:
-    """Add calendar rows for dates the stored date dimension lacks."""
-    incoming = dim_date(clean)
-    new = incoming.join(stored.select("full_date"), "full_date", "left_anti")
-    return conform(stored, DIM_DATE).unionByName(conform(new, DIM_DATE))

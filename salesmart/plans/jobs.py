@@ -10,7 +10,6 @@ tables, just as a BI client reads the warehouse.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import threading
 
@@ -18,17 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import analytics, audits
-from salesmart.operators import dims as dimops
 from salesmart.operators.clean import clean_sales_lines
 from salesmart.operators.facts import sales_star_lines
 from salesmart.operators.quality import constraint_audit, quality_check_rows, quality_report
 from salesmart.operators.summary import summary_upsert
 from salesmart.plans import build as buildmod
+from salesmart.plans import channels
 from salesmart.plans import pipeline
 from salesmart.plans.reconcile import delivery_reconciliation as _delivery_recon
 from salesmart.plans.reconcile import row_reconciliation as _row_recon
 from salesmart.plans.replay import replay_deliveries as _replay
-from salesmart.schemas import WAREHOUSE_TABLES
 from salesmart.session import scratch_path
 from salesmart.sources import feed as feedmod
 from salesmart.sources.warehouse import QUARANTINE, Warehouse
@@ -350,3 +348,13 @@ def revenue_reconciliation(spark, source_dir):
     wh = _fresh(spark, source_dir)
     return audits.revenue_reconciliation(wh.read("fact_sales"), wh.read("dim_product"), wh.read("dim_region"),
                                          wh.read("agg_sales_summary"))
+
+
+# -- channel views -------------------------------------------------------------
+
+def late_lines(spark, source_dir):
+    return channels.late_lines(open_feed(spark, source_dir))
+
+
+def channel_delivery_health(spark, source_dir):
+    return channels.channel_delivery_health(open_feed(spark, source_dir))

@@ -462,3 +462,35 @@ def _init_listing() -> str:
 
 
 INIT_WAREHOUSE = _init_listing()
+
+LATE_LINES = _with(FEED_CTES) + """
+, deliv2 AS (SELECT delivery_id, any_value(sender) AS sender, any_value(business_date) AS business_date
+           FROM feed_deliveries GROUP BY delivery_id),
+w AS (
+  SELECT delivery_id, sender,
+         (SELECT max(e.business_date) FROM deliv2 e WHERE e.sender = d.sender AND e.business_date < d.business_date)
+           + 1 AS window_start
+  FROM deliv2 d),
+l AS (SELECT w.sender, greatest(coalesce(datediff('day', s.order_date, w.window_start), 0), 0) AS days_late
+      FROM typed s JOIN w USING (delivery_id) WHERE NOT (""" + _CORRUPT + """))
+SELECT sender,
+       CASE WHEN days_late = 0 THEN 'on_time' WHEN days_late <= 7 THEN '1-7' WHEN days_late <= 30 THEN '8-30'
+            WHEN days_late <= 90 THEN '31-90' ELSE '91+' END AS band,
+       CAST(count(*) AS BIGINT) AS lines, CAST(max(days_late) AS INTEGER) AS max_days_late
+FROM l GROUP BY 1, 2"""
+
+CHANNEL_DELIVERY_HEALTH = DELIVERY_RECONCILIATION.replace(
+    "SELECT c.delivery_id, c.file_name, d.declared_lines,",
+    "SELECT c.delivery_id, c.accepted, c.file_name, d.declared_lines,", 1)
+CHANNEL_DELIVERY_HEALTH = "WITH rec AS (" + CHANNEL_DELIVERY_HEALTH + """),
+m AS (SELECT delivery_id, any_value(sender) AS sender, any_value(business_date) AS business_date,
+             any_value(delivered_at) AS delivered_at, count(*) AS n FROM feed_deliveries GROUP BY 1)
+SELECT m.sender, CAST(count(*) AS BIGINT) AS deliveries, CAST(sum(m.n) AS BIGINT) AS manifest_rows,
+       CAST(count(*) FILTER (WHERE NOT r.accepted) AS BIGINT) AS rejected,
+       CAST(count(*) FILTER (WHERE regexp_matches(r.file_name, '_v2\\.[^/]*$')) AS BIGINT) AS resends,
+       CAST(count(*) FILTER (WHERE r.declared_lines IS NULL) AS BIGINT) AS missing_trailer,
+       CAST(count(*) FILTER (WHERE r.received_lines < r.declared_lines) AS BIGINT) AS short_deliveries,
+       CAST(count(*) FILTER (WHERE m.delivered_at > CAST(m.business_date + 2 AS TIMESTAMP)) AS BIGINT) AS late_arrivals,
+       CAST(sum(r.received_lines) AS BIGINT) AS lines_received, CAST(sum(r.corrupt_lines) AS BIGINT) AS lines_corrupt,
+       CAST(sum(r.staged_lines) AS BIGINT) AS lines_staged
+FROM rec r JOIN m USING (delivery_id) GROUP BY m.sender"""

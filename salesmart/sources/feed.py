@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.parse import (
-    decimal_from_trimmed, int_from_double, parse_date, parse_double, parse_int_truncated, trim_space,
+    decimal_from_trimmed, int_from_double, parse_date, trim_space,
 )
 from salesmart.functions.text import na_to_null, normalize_header
 from salesmart.operators.joins import bounded_broadcast
@@ -118,14 +118,9 @@ def parse_dates(lines: DataFrame) -> DataFrame:
 
 def parse_numbers(lines: DataFrame) -> DataFrame:
     """Parsed sales, quantity, discount and profit of every line."""
-    return lines.select(
-        "delivery_id",
-        "line_no",
-        parse_double(na_to_null("sales")).alias("sales"),
-        parse_int_truncated(na_to_null("quantity")).alias("quantity"),
-        parse_double(na_to_null("discount")).alias("discount"),
-        parse_double(na_to_null("profit")).alias("profit"),
-    )
+    text = lines.select("delivery_id", "line_no", *text_fields(lines))
+    return type_fields(text, ["delivery_id", "line_no"]).select(
+        "delivery_id", "line_no", "sales", "quantity", "discount", "profit")
 
 
 NUMBER_FIELDS = ("sales", "quantity", "discount", "profit")

@@ -27,7 +27,7 @@ from salesmart.schemas import WAREHOUSE_TABLES
 QUARANTINE = "corrupt_lines"
 
 
-class _FS:
+class FileStore:
     """Small file operations through Hadoop, so any cluster store works."""
 
     def __init__(self, spark: SparkSession):
@@ -88,7 +88,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fs = _FS(spark)
+        self.fs = FileStore(spark)
 
     # -- reading ---------------------------------------------------------
     def _versions(self, sub: str, suffix: str = "") -> list[int]:

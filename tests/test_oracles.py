@@ -57,6 +57,8 @@ CASES = [
     ("replay_deliveries", jobs.replay_deliveries, sq.REPLAY_DELIVERIES, {}),
     ("constraint_audit", jobs.constraint_audit_job, sq.CONSTRAINT_AUDIT, {}),
     ("init_warehouse", jobs.init_warehouse_job, sq.INIT_WAREHOUSE, {}),
+    ("late_lines", jobs.late_lines, sq.LATE_LINES, {}),
+    ("channel_delivery_health", jobs.channel_delivery_health, sq.CHANNEL_DELIVERY_HEALTH, {}),
 ]
 
 LOADS = [
