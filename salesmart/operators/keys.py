@@ -76,28 +76,53 @@ def number_rows(
     return _number_by_ranges(df, order_by, name, start, partitions)
 
 
-def _number_by_buckets(df, order_by, name, start, buckets, partitions):
-    bucket_names = [f"_nb_{i}" for i in range(len(buckets))]
-    tagged = df.select("*", *[c.alias(n) for c, n in zip(_cols(buckets), bucket_names)])
-    counts = tagged.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_nb_n"))
+def bucket_offsets(counts: DataFrame, bucket_names: Sequence[str], count_col: str,
+                   order_by: Sequence[str] | None = None, partitions: int | None = None) -> tuple[DataFrame, int]:
+    """Rows before each bucket, for a table of per-bucket row counts.
+
+    ``counts`` has one row per bucket (``bucket_names``) with its row count in
+    ``count_col``; buckets are taken in ``order_by`` order (default: the
+    bucket columns).  Returns the bucket columns with ``_nb_off`` and the
+    number of buckets.  A table of up to two million buckets is summed with
+    one window; a larger one with the range method, so nothing ever runs as
+    one task over an unbounded table.
+    """
+    order = list(order_by or bucket_names)
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     n_buckets = counts.count()
     if n_buckets <= SMALL_TABLE_ROWS:
-        before = Window.orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(*bucket_names, F.coalesce(F.sum("_nb_n").over(before), F.lit(0)).alias("_nb_off"))
+        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select(*bucket_names, F.coalesce(F.sum(count_col).over(before), F.lit(0)).alias("_nb_off"))
     else:
-        ranked = _number_by_ranges(counts, bucket_names, "_nb_rank", 0, partitions)
-        sums = _number_by_ranges_running(ranked, bucket_names)
-        offsets = sums
+        ranked = _number_by_ranges(counts.withColumnRenamed(count_col, "_nb_n"), order, "_nb_rank", 0, partitions)
+        offsets = _number_by_ranges_running(ranked, bucket_names)
+    return offsets, n_buckets
+
+
+def rank_in_buckets(tagged: DataFrame, offsets: DataFrame, n_buckets: int, bucket_names: Sequence[str],
+                    order_by: Sequence[str | Column], name: str, start: int = 1) -> DataFrame:
+    """Key = start + bucket offset + rank inside the bucket.
+
+    The inner join with ``offsets`` also drops rows of buckets it lacks.  The
+    window is partitioned by the bucket, which the join already shuffled on,
+    so the rows move once.
+    """
     if n_buckets <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
     within = Window.partitionBy(*bucket_names).orderBy(*_cols(order_by))
-    out = (
-        tagged.join(offsets, bucket_names)
+    return (
+        tagged.join(offsets, list(bucket_names))
         .withColumn(name, (F.lit(start) + F.col("_nb_off") + F.row_number().over(within) - 1).cast("long"))
-        .drop(*bucket_names, "_nb_off")
+        .drop("_nb_off")
     )
-    return out
+
+
+def _number_by_buckets(df, order_by, name, start, buckets, partitions):
+    bucket_names = [f"_nb_{i}" for i in range(len(buckets))]
+    tagged = df.select("*", *[c.alias(n) for c, n in zip(_cols(buckets), bucket_names)])
+    counts = tagged.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_nb_n"))
+    offsets, n_buckets = bucket_offsets(counts, bucket_names, "_nb_n", partitions=partitions)
+    return rank_in_buckets(tagged, offsets, n_buckets, bucket_names, order_by, name, start).drop(*bucket_names)
 
 
 def _number_by_ranges_running(ranked: DataFrame, bucket_names) -> DataFrame:

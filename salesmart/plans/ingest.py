@@ -15,10 +15,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import int_bucket, number_rows
+from salesmart.operators.joins import bounded_broadcast
+from salesmart.operators.keys import bucket_offsets, int_bucket, rank_in_buckets
 from salesmart.schemas import STG_SALES, conform
 from salesmart.sources import feed as feedmod
-from salesmart.sources.feed import INPUT_ORDER, Feed
+from salesmart.sources.feed import Feed
 
 
 @dataclass
@@ -36,26 +37,38 @@ class Ingested:
             self.cached.unpersist()
 
 
-def staging_buckets():
-    """Order-preserving buckets of the input order: the delivery, then blocks
-    of 65,536 line numbers, so even a delivery holding a large share of all
-    lines is numbered by many tasks."""
-    return [F.col("delivered_at"), F.col("delivery_id"), int_bucket("line_no")]
+def number_staged(good: DataFrame, accepted: DataFrame, start: int = 1) -> DataFrame:
+    """Number good lines of accepted deliveries 1..n in input order.
+
+    The lines are bucketed by (delivery_id, block of 65,536 line numbers) and
+    only the per-bucket counts -- a table thousands of times smaller -- meet
+    the manifest, which supplies arrival times and acceptance.  The lines
+    themselves move once, in the shuffle that ranks them inside their bucket;
+    buckets of rejected deliveries find no offset and drop out there.
+    """
+    tagged = good.withColumn("_blk", int_bucket("line_no"))
+    counts = tagged.groupBy("delivery_id", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.join(bounded_broadcast(accepted.select("delivery_id", "delivered_at")), "delivery_id")
+    offsets, n = bucket_offsets(counts, ["delivery_id", "_blk"], "_n", order_by=["delivered_at", "delivery_id", "_blk"])
+    return rank_in_buckets(tagged, offsets, n, ["delivery_id", "_blk"], ["line_no"], "row_id", start).drop("_blk")
 
 
 def stage_lines(feed: Feed, run_ts: dt.datetime) -> Ingested:
     """Type, filter and number the lines of accepted deliveries.
 
-    The numbered staging rows are checkpointed (see ``number_rows``), so later
-    steps read them without recomputing the scan.
+    The typed lines are cached while staging and quarantine are written
+    (call :meth:`Ingested.release` afterwards); the scan is read once.
     """
-    spread = Feed(feedmod.spread_small_input(feed.lines), feed.manifest)
-    typed = feedmod.typed_lines(spread).persist(StorageLevel.MEMORY_AND_DISK)
-    good = feedmod.clean_typed_lines(typed)
-    numbered = number_rows(good, list(INPUT_ORDER), "row_id", buckets=staging_buckets())
+    lines = feedmod.spread_small_input(feed.lines)
+    typed = feedmod.type_fields(lines.select("delivery_id", "line_no", *feedmod.text_fields(lines)),
+                                ["delivery_id", "line_no"]).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = feedmod.accepted_deliveries(feed.manifest)
+    numbered = number_staged(feedmod.clean_typed_lines(typed), accepted)
     staged = conform(numbered.withColumn("ingested_at", F.lit(run_ts).cast("timestamp_ntz")), STG_SALES)
+    corrupt = feedmod.corrupt_lines(typed).join(bounded_broadcast(accepted.select("delivery_id")), "delivery_id",
+                                                "left_semi")
     checked = feedmod.header_check(feed.manifest)
-    return Ingested(staged, feedmod.corrupt_lines(typed), checked.where(~F.col("accepted")), typed)
+    return Ingested(staged, corrupt, checked.where(~F.col("accepted")), typed)
 
 
 def ingest_order_feed(feed: Feed, run_ts: dt.datetime) -> DataFrame:
