@@ -2,7 +2,10 @@
 
 Totals use exact four-place decimal sums and half-away-from-zero rounding
 (see :mod:`salesmart.functions.rounding`), so they do not depend on how the
-facts are partitioned.  Every top-k breaks ties on its group key, and is
+facts are partitioned.  Reports by a dimension attribute first aggregate the
+facts by the dimension's surrogate key (map-side partial aggregation), join
+the much smaller result to the dimension and regroup, so fact-sized data is
+never shuffled for a join.  Every top-k breaks ties on its group key, and is
 planned as a per-partition top-k before a single small merge.
 """
 
@@ -12,12 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.rounding import half_up_double, money4, ratio_half_up
+from salesmart.operators.joins import bounded_broadcast
 
 
 def _money_total(col: str):
     return F.sum(money4(col))
 
 
+def _by_key(fact: DataFrame, key: str, **aggs) -> DataFrame:
+    """Facts with a non-null ``key`` aggregated per key value."""
+    return fact.where(F.col(key).isNotNull()).groupBy(key).agg(*[c.alias(n) for n, c in aggs.items()])
+
+
 def daily_revenue_by_region(summary: DataFrame) -> DataFrame:
     """Date, region, sales and profit of every summary cell, by date."""
     return summary.select("agg_date", "region", "total_sales", "total_profit").orderBy("agg_date")
@@ -35,10 +44,11 @@ def category_revenue(summary: DataFrame) -> DataFrame:
 def top_customers(fact: DataFrame, dim_customer: DataFrame, n: int = 20) -> DataFrame:
     """The n customers with the highest sales, with their fact-line counts."""
     c = dim_customer.select("customer_sk", "customer_id")
+    per_key = _by_key(fact, "customer_sk", _n=F.count(F.lit(1)), _s=_money_total("sales"))
     return (
-        fact.join(c, "customer_sk")
+        per_key.join(c, "customer_sk")
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("orders"), _money_total("sales").cast("double").alias("total"))
+        .agg(F.sum("_n").cast("long").alias("orders"), F.sum("_s").cast("double").alias("total"))
         .orderBy(F.desc("total"), F.asc("customer_id"))
         .limit(n)
     )
@@ -77,10 +87,11 @@ def daily_trend(fact: DataFrame) -> DataFrame:
 def category_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Revenue and profit per product-dimension category."""
     p = dim_product.select("product_sk", "category")
+    per_key = _by_key(fact, "product_sk", _s=_money_total("sales"), _p=_money_total("profit"))
     return (
-        fact.join(p, "product_sk")
+        per_key.join(p, "product_sk")
         .groupBy("category")
-        .agg(_money_total("sales").alias("_rev"), _money_total("profit").alias("_profit"))
+        .agg(F.sum("_s").alias("_rev"), F.sum("_p").alias("_profit"))
         .select("category", half_up_double(F.col("_rev"), 2).alias("revenue"),
                 half_up_double(F.col("_profit"), 2).alias("profit"), "_rev")
         .orderBy(F.desc("_rev"), F.asc("category"))
@@ -91,10 +102,11 @@ def category_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 def region_revenue(fact: DataFrame, dim_region: DataFrame) -> DataFrame:
     """Revenue per region text of the region dimension, by region name."""
     r = dim_region.select("region_sk", "region")
+    per_key = _by_key(fact, "region_sk", _s=_money_total("sales"))
     return (
-        fact.join(r, "region_sk")
+        per_key.join(r, "region_sk")
         .groupBy("region")
-        .agg(half_up_double(_money_total("sales"), 2).alias("revenue"))
+        .agg(half_up_double(F.sum("_s"), 2).alias("revenue"))
         .orderBy(F.col("region").asc())
     )
 
@@ -102,10 +114,11 @@ def region_revenue(fact: DataFrame, dim_region: DataFrame) -> DataFrame:
 def top_subcategories(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
     """The n product-dimension sub-categories with the highest revenue."""
     p = dim_product.select("product_sk", "sub_category")
+    per_key = _by_key(fact, "product_sk", _s=_money_total("sales"))
     return (
-        fact.join(p, "product_sk")
+        per_key.join(p, "product_sk")
         .groupBy("sub_category")
-        .agg(_money_total("sales").alias("_rev"))
+        .agg(F.sum("_s").alias("_rev"))
         .orderBy(F.desc("_rev"), F.asc_nulls_last("sub_category"))
         .limit(n)
         .select("sub_category", half_up_double(F.col("_rev"), 2).alias("revenue"))
@@ -115,11 +128,13 @@ def top_subcategories(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> D
 def top_products(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
     """The n products with the highest revenue, with profit and units."""
     p = dim_product.select("product_sk", "product_id", "category")
+    per_key = _by_key(fact, "product_sk", _s=_money_total("sales"), _p=_money_total("profit"),
+                      _u=F.sum("quantity"))
     return (
-        fact.join(p, "product_sk")
+        per_key.join(p, "product_sk")
         .groupBy("product_id", "category")
-        .agg(_money_total("sales").alias("_rev"), _money_total("profit").alias("_profit"),
-             F.sum("quantity").cast("long").alias("units"))
+        .agg(F.sum("_s").alias("_rev"), F.sum("_p").alias("_profit"),
+             F.sum("_u").cast("long").alias("units"))
         .orderBy(F.desc("_rev"), F.asc("product_id"))
         .limit(n)
         .select("product_id", "category", half_up_double(F.col("_rev"), 2).alias("revenue"),
@@ -137,19 +152,19 @@ def customer_purchase_profile(fact: DataFrame, dim_customer: DataFrame) -> DataF
     """
     c = dim_customer.select("customer_sk", "customer_id")
     per_order = (
-        fact.join(c, "customer_sk")
-        .groupBy("customer_id", "order_id")
+        fact.where(F.col("customer_sk").isNotNull())
+        .groupBy("customer_sk", "order_id")
         .agg(F.count(F.lit(1)).alias("n"), _money_total("sales").alias("s"), _money_total("profit").alias("p"),
              F.min("order_date").alias("d0"), F.max("order_date").alias("d1"))
     )
-    per_customer = per_order.groupBy("customer_id").agg(
+    per_customer = per_order.groupBy("customer_sk").agg(
         F.sum("n").cast("long").alias("lines"),
         F.count("order_id").cast("long").alias("orders"),
         F.sum("s").alias("_rev"),
         F.sum("p").alias("_profit"),
         F.min("d0").alias("first_order_date"),
         F.max("d1").alias("last_order_date"),
-    )
+    ).join(c, "customer_sk")
     return per_customer.select(
         "customer_id", "lines", "orders",
         half_up_double(F.col("_rev"), 2).alias("revenue"),
@@ -169,7 +184,7 @@ def approx_monthly_orders(fact: DataFrame, dim_region: DataFrame, rsd: float = 0
     """
     r = dim_region.select("region_sk", "region")
     return (
-        fact.join(r, "region_sk")
+        fact.join(bounded_broadcast(r), "region_sk")
         .groupBy(F.date_format("order_date", "yyyy-MM").alias("month"), "region")
         .agg(F.count(F.lit(1)).cast("long").alias("exact_lines"),
              F.approx_count_distinct("order_id", rsd).cast("long").alias("approx_orders"))
