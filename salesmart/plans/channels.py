@@ -88,3 +88,73 @@ def channel_delivery_health(feed: Feed) -> DataFrame:
         F.sum("corrupt_lines").cast("long").alias("lines_corrupt"),
         F.sum("staged_lines").cast("long").alias("lines_staged"),
     )
+
+
+AMOUNT_FIELDS = ("sales", "quantity", "discount", "profit")
+
+
+def resend_pairs(manifest: DataFrame) -> DataFrame:
+    """Each corrected re-send (``..._v2.<ext>``) with the first earlier send of
+    the same file name from the same sender.  Columns: resend_id, original_id,
+    file_name."""
+    d = feedmod.deliveries(manifest).select("delivery_id", "sender", "file_name", "delivered_at")
+    resends = d.where(F.col("file_name").rlike(r"_v2\.[^/.]*$")).select(
+        F.col("delivery_id").alias("resend_id"), "sender", "file_name",
+        F.regexp_replace("file_name", r"_v2(\.[^/.]*)$", "$1").alias("_base"),
+        F.col("delivered_at").alias("_resent_at"))
+    firsts = d.select(F.col("delivery_id").alias("original_id"), F.col("sender").alias("_s"),
+                      F.col("file_name").alias("_f"), F.col("delivered_at").alias("_sent_at"))
+    joined = resends.join(firsts, (F.col("_s") == F.col("sender")) & (F.col("_f") == F.col("_base"))
+                          & (F.col("_sent_at") < F.col("_resent_at")))
+    return joined.groupBy("resend_id", "file_name").agg(
+        F.min_by("original_id", F.struct("_sent_at", "original_id")).alias("original_id"))
+
+
+def resend_changes(feed: Feed) -> DataFrame:
+    """What a corrected re-send changed against the first send of its file.
+
+    Lines are matched on (order_id, product_id) and, for repeats of that pair
+    within a file, on their order of appearance.  Per re-send: lines of both
+    sends, matched lines, matched lines whose amounts (sales, quantity,
+    discount, profit as delivered) differ, and lines only in the first send
+    (missing) or only in the re-send (added).  Only the lines of re-sent files
+    are read and compared; pairs are matched by a join, never by collecting a
+    file.
+    """
+    pairs = bounded_broadcast(resend_pairs(feed.manifest))
+    text = feed.lines.select("delivery_id", "line_no", *feedmod.text_fields(feed.lines))
+    occ = Window.partitionBy("delivery_id", "order_id", "product_id").orderBy("line_no")
+    text = text.withColumn("_occ", F.row_number().over(occ))
+    keys = ["resend_id", "order_id", "product_id", "_occ"]
+
+    def side(id_col: str, prefix: str) -> DataFrame:
+        ids = pairs.select(F.col("resend_id").alias(f"{prefix}resend_id"), F.col(id_col).alias("delivery_id"))
+        return text.join(ids, "delivery_id").select(
+            *[F.col(f"{prefix}resend_id" if k == "resend_id" else k).alias(f"{prefix}{k}") for k in keys],
+            *[F.col(c).alias(f"{prefix}{c}") for c in AMOUNT_FIELDS], F.lit(True).alias(f"{prefix}in"))
+
+    orig, new = side("original_id", "o_"), side("resend_id", "n_")
+    on = None
+    for k in keys:
+        cond = F.col(f"o_{k}").eqNullSafe(F.col(f"n_{k}"))
+        on = cond if on is None else (on & cond)
+    both = orig.join(new, on, "full_outer").select(
+        F.coalesce("o_resend_id", "n_resend_id").alias("resend_id"),
+        F.col("o_in").isNotNull().alias("in_o"), F.col("n_in").isNotNull().alias("in_n"),
+        *[(~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))).alias(f"d_{c}") for c in AMOUNT_FIELDS])
+    changed = None
+    for c in AMOUNT_FIELDS:
+        changed = F.col(f"d_{c}") if changed is None else (changed | F.col(f"d_{c}"))
+    matched = F.col("in_o") & F.col("in_n")
+    counts = both.groupBy("resend_id").agg(
+        F.count_if(F.col("in_o")).cast("long").alias("original_lines"),
+        F.count_if(F.col("in_n")).cast("long").alias("resend_lines"),
+        F.count_if(matched).cast("long").alias("matched_lines"),
+        F.count_if(matched & changed).cast("long").alias("changed_lines"),
+        F.count_if(F.col("in_o") & ~F.col("in_n")).cast("long").alias("missing_lines"),
+        F.count_if(F.col("in_n") & ~F.col("in_o")).cast("long").alias("added_lines"),
+    )
+    return pairs.join(counts, "resend_id", "left").select(
+        F.col("resend_id").alias("delivery_id"), "file_name", F.col("original_id").alias("original_delivery_id"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in (
+            "original_lines", "resend_lines", "matched_lines", "changed_lines", "missing_lines", "added_lines")])

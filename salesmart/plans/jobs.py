@@ -358,3 +358,7 @@ def late_lines(spark, source_dir):
 
 def channel_delivery_health(spark, source_dir):
     return channels.channel_delivery_health(open_feed(spark, source_dir))
+
+
+def resend_changes(spark, source_dir):
+    return channels.resend_changes(open_feed(spark, source_dir))

@@ -494,3 +494,33 @@ SELECT m.sender, CAST(count(*) AS BIGINT) AS deliveries, CAST(sum(m.n) AS BIGINT
        CAST(sum(r.received_lines) AS BIGINT) AS lines_received, CAST(sum(r.corrupt_lines) AS BIGINT) AS lines_corrupt,
        CAST(sum(r.staged_lines) AS BIGINT) AS lines_staged
 FROM rec r JOIN m USING (delivery_id) GROUP BY m.sender"""
+
+RESEND_CHANGES = """
+WITH d AS (SELECT delivery_id, any_value(sender) AS sender, any_value(file_name) AS file_name,
+                  any_value(delivered_at) AS delivered_at FROM feed_deliveries GROUP BY 1),
+r AS (SELECT delivery_id AS resend_id, sender, file_name, delivered_at,
+             regexp_replace(file_name, '_v2(\\.[^/.]*)$', '\\1') AS base
+      FROM d WHERE regexp_matches(file_name, '_v2\\.[^/.]*$')),
+pairs AS (SELECT r.resend_id, r.file_name, arg_min(o.delivery_id, (o.delivered_at, o.delivery_id)) AS original_id
+          FROM r JOIN d o ON o.sender = r.sender AND o.file_name = r.base AND o.delivered_at < r.delivered_at
+          GROUP BY 1, 2),
+t AS (SELECT delivery_id, line_no, """ + ", ".join(f"{_na(c)} AS {c}" for c in ("order_id", "product_id", "sales", "quantity", "discount", "profit")) + """
+      FROM order_feed),
+t2 AS (SELECT *, row_number() OVER (PARTITION BY delivery_id, order_id, product_id ORDER BY line_no) AS occ FROM t),
+o AS (SELECT p.resend_id, t2.* FROM t2 JOIN pairs p ON t2.delivery_id = p.original_id),
+n AS (SELECT p.resend_id, t2.* FROM t2 JOIN pairs p ON t2.delivery_id = p.resend_id),
+b AS (SELECT coalesce(o.resend_id, n.resend_id) AS resend_id, o.line_no IS NOT NULL AS in_o, n.line_no IS NOT NULL AS in_n,
+             (o.sales IS DISTINCT FROM n.sales OR o.quantity IS DISTINCT FROM n.quantity
+              OR o.discount IS DISTINCT FROM n.discount OR o.profit IS DISTINCT FROM n.profit) AS changed
+      FROM o FULL OUTER JOIN n ON o.resend_id = n.resend_id AND o.order_id IS NOT DISTINCT FROM n.order_id
+        AND o.product_id IS NOT DISTINCT FROM n.product_id AND o.occ = n.occ),
+c AS (SELECT resend_id, count(*) FILTER (WHERE in_o) AS original_lines, count(*) FILTER (WHERE in_n) AS resend_lines,
+             count(*) FILTER (WHERE in_o AND in_n) AS matched_lines,
+             count(*) FILTER (WHERE in_o AND in_n AND changed) AS changed_lines,
+             count(*) FILTER (WHERE in_o AND NOT in_n) AS missing_lines,
+             count(*) FILTER (WHERE in_n AND NOT in_o) AS added_lines FROM b GROUP BY 1)
+SELECT p.resend_id AS delivery_id, p.file_name, p.original_id AS original_delivery_id,
+       CAST(coalesce(original_lines, 0) AS BIGINT) AS original_lines, CAST(coalesce(resend_lines, 0) AS BIGINT) AS resend_lines,
+       CAST(coalesce(matched_lines, 0) AS BIGINT) AS matched_lines, CAST(coalesce(changed_lines, 0) AS BIGINT) AS changed_lines,
+       CAST(coalesce(missing_lines, 0) AS BIGINT) AS missing_lines, CAST(coalesce(added_lines, 0) AS BIGINT) AS added_lines
+FROM pairs p LEFT JOIN c USING (resend_id)"""

@@ -59,6 +59,7 @@ CASES = [
     ("init_warehouse", jobs.init_warehouse_job, sq.INIT_WAREHOUSE, {}),
     ("late_lines", jobs.late_lines, sq.LATE_LINES, {}),
     ("channel_delivery_health", jobs.channel_delivery_health, sq.CHANNEL_DELIVERY_HEALTH, {}),
+    ("resend_changes", jobs.resend_changes, sq.RESEND_CHANGES, {}),
 ]
 
 LOADS = [
