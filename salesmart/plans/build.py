@@ -125,10 +125,22 @@ class BuildFrames:
     fact: DataFrame
 
 
-def build_frames(staged: DataFrame, stored: dict[str, DataFrame], run_ts: dt.datetime) -> BuildFrames:
+def _cache(name: str, df: DataFrame) -> DataFrame:
+    """Materialise a dimension-sized frame in the executors' cache."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
+def build_frames(staged: DataFrame, stored: dict[str, DataFrame], run_ts: dt.datetime,
+                 materialize=_cache) -> BuildFrames:
     """Clean the staged lines, extend the stored dimensions, key the facts.
 
-    The cleaned lines feed five consumers, so they are persisted once.
+    The cleaned lines feed five consumers, so they are persisted once.  Each
+    dimension's new members are materialised once by ``materialize(name, df)``
+    (a written segment in a warehouse build, the cache otherwise), so the
+    size check and the key lookups that follow read them instead of
+    re-running their aggregation.
     """
     clean = clean_sales_lines(staged).persist(StorageLevel.MEMORY_AND_DISK)
     new = {
@@ -136,6 +148,7 @@ def build_frames(staged: DataFrame, stored: dict[str, DataFrame], run_ts: dt.dat
         "dim_product": dimops.new_products(stored["dim_product"], clean, run_ts),
         "dim_region": dimops.new_regions(stored["dim_region"], clean),
     }
+    new = {name: materialize(name, df) for name, df in new.items()}
     dims = {name: conform(stored[name], WAREHOUSE_TABLES[name]).unionByName(new[name]) for name in new}
     dims["dim_date"] = dimops.dim_date(clean)
     fact = fact_sales(clean, dims["dim_customer"], dims["dim_product"], dims["dim_region"], run_ts)
@@ -160,13 +173,16 @@ def build_warehouse(wh: Warehouse, run_ts: dt.datetime, audit: bool = True, hook
     hook = hook or (lambda step: None)
     staged = wh.read("stg_sales")
     stored = {name: wh.read(name) for name in ("dim_customer", "dim_product", "dim_region")}
-    frames = build_frames(staged, stored, run_ts)
     run = wh.begin()
     spark = wh.spark
+
+    def append_segment(name: str, df: DataFrame) -> DataFrame:
+        path = run.append(name, df)
+        hook(f"write:{name}")
+        return _read_segments(spark, [path], name)
+
+    frames = build_frames(staged, stored, run_ts, materialize=append_segment)
     try:
-        for name, df in frames.new_members.items():
-            run.append(name, df)
-            hook(f"write:{name}")
         run.write("dim_date", frames.dims["dim_date"])
         hook("write:dim_date")
         run.write("fact_sales", frames.fact, partition_by=["order_year"])
