@@ -133,6 +133,18 @@ class Warehouse:
     def info(self) -> dict:
         return self.snapshot().get("info", {})
 
+    def register_views(self, names=None, prefix: str = "") -> list[str]:
+        """Register the published tables as temporary views for ``spark.sql``.
+
+        The views are pinned to the current snapshot, so a query keeps reading
+        one consistent state while a later load publishes the next.
+        """
+        tables = self.snapshot()["tables"]
+        names = list(names or [n for n in WAREHOUSE_TABLES if n in tables])
+        for name in names:
+            self.read(name).createOrReplaceTempView(prefix + name)
+        return names
+
     # -- writing ---------------------------------------------------------
     def begin(self) -> "WarehouseRun":
         """Start a run that writes into a fresh, unpublished version folder."""
