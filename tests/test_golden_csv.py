@@ -122,3 +122,13 @@ def test_missing_and_reordered_columns(spark, tmp_path):
     assert err.value.missing == ["sub_category"]
     with pytest.raises(FileNotFoundError):
         stage_csv(spark, str(tmp_path / "absent.csv"), RUN)
+
+
+def test_csv_daily_run_end_to_end(spark, golden, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(Exception, match="quality gate failed"):
+        pipeline.load(wh, golden, run_ts=RUN)
+    assert wh.read("fact_sales").count() == 0
+    sizes = {r.table_name: r.row_count for r in pipeline.load(wh, golden, run_ts=RUN, min_rows=1).collect()}
+    assert sizes == {"stg_sales": 6, "dim_customer": 2, "dim_product": 3, "dim_region": 3, "dim_date": 5,
+                     "fact_sales": 5, "agg_sales_summary": 4}
