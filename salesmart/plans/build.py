@@ -185,12 +185,15 @@ def build_warehouse(wh: Warehouse, run_ts: dt.datetime, audit: bool = True, hook
     try:
         run.write("dim_date", frames.dims["dim_date"])
         hook("write:dim_date")
-        run.write("fact_sales", frames.fact, partition_by=["order_year"])
+        # Within each task, rows are sorted by year and date, so every file covers
+        # one year and a narrow date range: date filters skip whole row groups.
+        run.write("fact_sales", frames.fact.sortWithinPartitions("order_year", "order_date"),
+                  partition_by=["order_year"])
         hook("write:fact_sales")
         written = {name: _read_segments(spark, run.tables[name], name) for name in
                    ("dim_customer", "dim_product", "dim_region", "dim_date", "fact_sales")}
         summary = sales_summary(written["fact_sales"], written["dim_region"], written["dim_product"], run_ts)
-        run.write("agg_sales_summary", summary)
+        run.write("agg_sales_summary", summary.sortWithinPartitions("agg_date"))
         hook("write:agg_sales_summary")
         written["agg_sales_summary"] = _read_segments(spark, run.tables["agg_sales_summary"], "agg_sales_summary")
         if audit:
