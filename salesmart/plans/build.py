@@ -20,7 +20,7 @@ from salesmart.operators import dims as dimops
 from salesmart.operators.clean import clean_sales_lines
 from salesmart.operators.facts import fact_sales
 from salesmart.operators.quality import constraint_audit, enforce_constraints
-from salesmart.operators.summary import sales_summary
+from salesmart.operators.summary import sales_summary, summary_upsert
 from salesmart.plans.ingest import stage_lines
 from salesmart.schemas import PUBLISHED_TABLES, WAREHOUSE_TABLES, conform
 from salesmart.sources.feed import Feed
@@ -207,6 +207,21 @@ def build_warehouse(wh: Warehouse, run_ts: dt.datetime, audit: bool = True, hook
     return counts
 
 
+def upsert_summary(wh: Warehouse, incoming: DataFrame, run_ts: dt.datetime) -> int:
+    """Merge newly computed cells into the published summary, as a new version.
+
+    Matching cells take the incoming KPIs and keep their agg_sk, new cells get
+    new keys, and stored cells without an incoming row stay as they are; no
+    stored cell is ever dropped.  Returns the published summary's row count.
+    """
+    merged = summary_upsert(wh.read("agg_sales_summary"), incoming, run_ts)
+    run = wh.begin()
+    run.write("agg_sales_summary", merged.sortWithinPartitions("agg_date"))
+    rows = _read_segments(wh.spark, run.tables["agg_sales_summary"], "agg_sales_summary").count()
+    run.publish({"step": "summary_upsert", "summary_rows": rows, "upserted_at": str(run_ts)})
+    return rows
+
+
 def _read_segments(spark: SparkSession, segments: list[str], name: str) -> DataFrame:
     schema = WAREHOUSE_TABLES[name]
     if not segments:

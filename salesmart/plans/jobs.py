@@ -20,7 +20,6 @@ from salesmart.operators import analytics, audits
 from salesmart.operators.clean import clean_sales_lines
 from salesmart.operators.facts import sales_star_lines
 from salesmart.operators.quality import constraint_audit, quality_check_rows, quality_report
-from salesmart.operators.summary import summary_upsert
 from salesmart.plans import build as buildmod
 from salesmart.plans import channels
 from salesmart.plans import pipeline
@@ -233,8 +232,11 @@ def daily_sales_summary(spark, source_dir):
 
 
 def summary_upsert_job(spark, source_dir):
-    stored = read_table(spark, source_dir, "stored_sales_summary")
-    return summary_upsert(stored, daily_sales_summary(spark, source_dir), buildmod.run_time())
+    """Upsert the daily build's summary into the stored summary; a new version."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse-upsert"))
+    buildmod.init_warehouse(spark, wh, stored=stored_tables(spark, source_dir))
+    buildmod.upsert_summary(wh, daily_sales_summary(spark, source_dir), buildmod.run_time())
+    return wh.read("agg_sales_summary")
 
 
 def replay_deliveries(spark, source_dir):

@@ -137,3 +137,26 @@ def test_audit_failure_publishes_nothing(spark, tmp_path):
     assert wh.snapshot()["info"].get("step") == "ingest"
     assert wh.read("fact_sales").count() == 0
     assert wh.snapshot_version() == before + 1
+
+
+def test_summary_upsert_keeps_every_stored_cell(spark, sf0001, tmp_path):
+    wh = daily_wh(spark, tmp_path, sf0001)
+    stored = {(r.agg_date, r.region, r.category): r for r in wh.read("agg_sales_summary").collect()}
+    incoming = jobs.daily_sales_summary(spark, sf0001)
+    new_cells = {(r.agg_date, r.region, r.category): r for r in incoming.collect()}
+    run = dt.datetime(2025, 1, 1)
+    buildmod.upsert_summary(wh, incoming, run)
+    merged = {(r.agg_date, r.region, r.category): r for r in wh.read("agg_sales_summary").collect()}
+    assert set(stored) | set(new_cells) == set(merged)
+    top = max(r.agg_sk for r in stored.values())
+    for cell, r in merged.items():
+        if cell in stored and cell in new_cells:
+            assert r.agg_sk == stored[cell].agg_sk and r.total_sales == new_cells[cell].total_sales
+        elif cell in stored:
+            assert r == stored[cell]
+        else:
+            assert r.agg_sk > top and r.refreshed_at == run
+    keys = {cell: r.agg_sk for cell, r in merged.items()}
+    buildmod.upsert_summary(wh, incoming, run)
+    again = {(r.agg_date, r.region, r.category): r.agg_sk for r in wh.read("agg_sales_summary").collect()}
+    assert again == keys
