@@ -20,12 +20,13 @@ from salesmart.operators import analytics, audits
 from salesmart.operators.clean import clean_sales_lines
 from salesmart.operators.facts import sales_star_lines
 from salesmart.operators.quality import constraint_audit, quality_check_rows, quality_report
+from salesmart.operators.summary import CELL, KPI
 from salesmart.plans import build as buildmod
 from salesmart.plans import channels
 from salesmart.plans import pipeline
 from salesmart.plans.reconcile import delivery_reconciliation as _delivery_recon
 from salesmart.plans.reconcile import row_reconciliation as _row_recon
-from salesmart.plans.replay import replay_deliveries as _replay
+from salesmart.plans.replay import replay_into
 from salesmart.session import scratch_path
 from salesmart.sources import feed as feedmod
 from salesmart.sources.warehouse import QUARANTINE, Warehouse
@@ -240,7 +241,11 @@ def summary_upsert_job(spark, source_dir):
 
 
 def replay_deliveries(spark, source_dir):
-    return _replay(open_feed(spark, source_dir), stored_tables(spark, source_dir), buildmod.run_time())
+    """Replay the feed over the stored state into a warehouse; the final summary."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse-replay"))
+    buildmod.init_warehouse(spark, wh, stored=stored_tables(spark, source_dir))
+    replay_into(wh, open_feed(spark, source_dir), buildmod.run_time())
+    return wh.read("agg_sales_summary").select(*CELL, *KPI)
 
 
 # -- pipeline runs -----------------------------------------------------------

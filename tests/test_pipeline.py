@@ -160,3 +160,19 @@ def test_summary_upsert_keeps_every_stored_cell(spark, sf0001, tmp_path):
     buildmod.upsert_summary(wh, incoming, run)
     again = {(r.agg_date, r.region, r.category): r.agg_sk for r in wh.read("agg_sales_summary").collect()}
     assert again == keys
+
+
+def test_replay_records_and_skips_failing_delivery(spark, tmp_path):
+    from salesmart.plans.replay import replay_into
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    buildmod.init_warehouse(spark, wh)
+    good = tiny_feed(spark, [row("O1", "P1", "A"), row("O2", "P2", "A"), row("O1", "P1", "B")], delivery=1)
+    bad = tiny_feed(spark, [row("O9", "P9", "Z")], delivery=2)
+    feed = Feed(good.lines.unionByName(bad.lines), good.manifest.unionByName(bad.manifest))
+    counts = replay_into(wh, feed, dt.datetime(2025, 1, 1), min_rows=2)
+    assert counts["skipped_deliveries"] == 1 and counts["fact_sales"] == 2
+    skipped = spark.read.parquet(*wh.snapshot()["tables"]["skipped_deliveries"]).collect()
+    assert [r.delivery_id for r in skipped] == [2]
+    cells = {(r.category, r.total_orders, r.total_sales) for r in wh.read("agg_sales_summary").collect()}
+    assert cells == {("A", 2, 20.0)}
