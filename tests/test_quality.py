@@ -18,6 +18,7 @@ D = dt.date(2021, 1, 1)
 
 
 def lines(spark, n, null_sales=0, null_customer=0, negative=0, same_key=0):
+    # Staged lines made up for the test, with chosen counts of nulls, negatives and repeats.
     rows = []
     for i in range(n):
         rows.append((i + 1, f"O{i}", D, D, None if i < null_customer else f"C{i}", "East", "NY", "Cat", "Sub",
@@ -74,6 +75,7 @@ def test_check_rows(spark):
 
 
 def _tables(spark, fact_customer_sk=1):
+    # A tiny warehouse made up for the test, with one orphan key and one repeated region pair.
     ts = dt.datetime(2024, 1, 1)
     return {
         "dim_customer": spark.createDataFrame([(1, "C1", ts), (2, "C2", ts)], DIM_CUSTOMER),
