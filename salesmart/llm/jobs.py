@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.columns import text_bytes
+from salesmart.llm.columns import id_bucket, text_bytes
 from salesmart.llm.line_dedup import dedup_lines
+from salesmart.llm.minhash_dedup import near_duplicates
 from salesmart.llm.secret_scan import described, find_secrets
 from salesmart.llm.sharding import balanced_shards
+from salesmart.llm.toxicity import learnable, score_toxicity
 from salesmart.llm.url_rules import judge_urls
+from salesmart.llm.vector_dedup import near_vectors
 
 #: Sites to keep and to leave out of a crawl: host, path, verdict.
 URL_RULES = (
@@ -54,3 +57,22 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", of("assign").alias("n_assign"), of("access").alias("n_access"), of("hex").alias("n_hex"),
         F.sha2(described(plain).cast("binary"), 256).alias("base_sha256"), described(F.col("secrets")).alias("spans"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles; the smallest id of each is kept."""
+    found = near_duplicates(_table(spark, folder, "documents"), width=4)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98; the smallest id of each is kept."""
+    found = near_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; one fifth of the labels is held out for tests."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, _table(spark, folder, "labels"), learn=learnable(5))
+    return scored.select("doc_id", (id_bucket(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

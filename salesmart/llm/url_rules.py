@@ -14,7 +14,7 @@ from salesmart.llm.columns import lower_ascii
 
 #: Sorts after every character of a host or path.
 LAST = "\U0010ffff"
-#: Rows read to place the cuts between ranges; they decide the balance only, never a result.
+#: About how many URLs are looked at to place the cuts between ranges; they decide the balance only, never a result.
 CUT_SAMPLE = 20_000
 
 
@@ -83,7 +83,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str, url_column: s
     host, path = host_and_path(F.col(url_column))
     urls = pages.select(F.col(id_column).alias("_id"), host.alias("_host"), path.alias("_path")).withColumn("_key", _host_key(F.col("_host")))
     cuts_wanted = int(spark.conf.get("spark.sql.shuffle.partitions")) - 1
-    sample = urls.select("_key", "_path", F.rand(5).alias("_r")).orderBy("_r").limit(CUT_SAMPLE).select(F.concat("_key", "_path").alias("k")).collect()
+    share = min(1.0, CUT_SAMPLE / max(1, pages.count()))
+    sample = urls.sample(share, 5).select(F.concat("_key", "_path").alias("k")).collect()
     sample = sorted(r.k for r in sample)
     cuts = [sample[len(sample) * i // (cuts_wanted + 1)] for i in range(1, cuts_wanted + 1)] if sample else []
 
