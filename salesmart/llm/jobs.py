@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.columns import id_bucket, text_bytes
+from salesmart.llm.decontaminate import find_leaks
 from salesmart.llm.line_dedup import dedup_lines
 from salesmart.llm.minhash_dedup import near_duplicates
+from salesmart.llm.pieces import decode_pieces, encode_texts
 from salesmart.llm.secret_scan import described, find_secrets
 from salesmart.llm.sharding import balanced_shards
+from salesmart.llm.text_likelihood import text_likelihoods
 from salesmart.llm.toxicity import learnable, score_toxicity
 from salesmart.llm.url_rules import judge_urls
 from salesmart.llm.vector_dedup import near_vectors
@@ -76,3 +82,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     scored = score_toxicity(docs, _table(spark, folder, "labels"), learn=learnable(5))
     return scored.select("doc_id", (id_bucket(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document, and whether decoding them gives the text back."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = piece_model()
+    coded = decode_pieces(encode_texts(docs, model), model)
+    return coded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, whole or slightly edited."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is, learned from six sevenths of the documents."""
+    held_out = id_bucket(F.col("doc_id"), 7) == 2
+    scored = text_likelihoods(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.blocks import key_groups
 from salesmart.llm.components import components
 from salesmart.llm.filters import SeenFilter, build_filter, filter_bits
 from salesmart.llm.scratch import stored
@@ -20,6 +21,8 @@ BANDS, ROWS = 20, 5
 HASHES, BATCH = 128, 32
 #: The chance, at each batch, of giving up a pair that is similar enough.
 MISS = 1e-4
+#: Documents of one band that a task compares at a time.
+BLOCK = 1000
 
 _seeds = np.random.default_rng(11).integers(1, 2**32, (2, HASHES, 1), dtype=np.uint32) | np.uint32(1)
 
@@ -88,9 +91,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Documents with equal shingle sets are first reduced to one.  Every document is
     then compared with the smallest id in each of its MinHash bands, and linked to
     the most similar one once the full sets confirm it.  What these links leave apart
-    within a band is compared pair by pair, again under the Bayesian bound and then
-    exactly.  Members of one component are never paired again, so the work on a group
-    of n copies grows with n, yet no link between components is lost.
+    within a band is compared in blocks, again under the Bayesian bound and then
+    exactly; only links that join two components come out.  So no group is ever
+    spelled out in pairs, yet no link between components is lost.
     """
     similarity = percent / 100
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
@@ -145,17 +148,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     known = shared.join(groups.toDF("rep", "group"), "rep", "left").withColumn("group", F.coalesce("group", "rep"))
     known = stored(known.select("band", "rep", "group"), "groups")
     split = known.groupBy("band").agg(F.min(F.struct("rep", "group")).alias("m"), F.min("group").alias("lo"), F.max("group").alias("hi"))
-    split = split.where("lo < hi").select("band", F.col("m.group").alias("main"))
-    left = known.join(split, "band").join(bits, "rep")
-    x, y = left.where(F.col("group") != F.col("main")).alias("x"), left.alias("y")
-    rest = x.join(
-        y,
-        (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.group") != F.col("y.group"))
-        & ((F.col("y.group") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep")))
-        & _plausible(F.col("x.bits"), F.col("y.bits"), similarity),
-    ).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
-    groups = components(confirmed(rest.distinct()).unionByName(groups.toDF("a", "b")))
+    split = known.join(split.where("lo < hi").select("band", F.col("m.group").alias("main")), "band")
+    rest = _links_between(split, sets.join(bits, F.col("id") == bits.rep).drop("id"), similarity, percent)
+    groups = components(rest.unionByName(groups.toDF("a", "b")))
 
     member = signed.select("id", *same).join(classes.select(*same, "rep"), same, "left").join(groups.toDF("rep", "component"), "rep", "left")
     return member.select(
@@ -163,6 +158,69 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
+def _links_between(members: DataFrame, sets: DataFrame, similarity: float, percent: int) -> DataFrame:
+    """Links that join the components within each band.
+
+    ``members`` has ``band``, ``rep``, its component ``group`` and ``main``, the
+    component of the band's smallest id.  Only members outside ``main`` are compared
+    with the others: each task gets a block of these and a block of all members.
+    """
+    outside = F.col("group") != F.col("main")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = members.groupBy("band").agg(blocks(F.count("*")).alias("all"), blocks(F.count_if(outside)).alias("some"))
+    dealt = members.join(sizes, "band").join(sets, "rep").withColumn("hash", F.xxhash64("rep"))
+    upto = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    task = lambda x, y: F.xxhash64("band", x, y).alias("task")
+    own = lambda n: F.pmod(F.col("hash"), F.col(n)).cast("int")
+    columns = ["rep", "group", "bits", "shingles"]
+    firsts = dealt.where(outside).withColumn("other", upto("all")).select(task(own("some"), F.col("other")), F.lit(True).alias("first"), *columns)
+    seconds = dealt.withColumn("other", upto("some")).select(task(F.col("other"), own("all")), F.lit(False).alias("first"), *columns)
+    bounds = [most_mismatches((i + 1) * BATCH, similarity) for i in range(HASHES // BATCH)]
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in key_groups(batches, "task"):
+            found = _join_groups(members, bounds, percent)
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    return firsts.unionByName(seconds).repartition("task").sortWithinPartitions("task").mapInArrow(link, "a long, b long")
+
+
+def _join_groups(members: pa.Table, bounds: list[int], percent: int) -> list[tuple[int, int]]:
+    """Confirmed links between different groups, the likeliest first, until no pair is left that could join two."""
+    rep, group, first = (members.column(c).to_numpy() for c in ("rep", "group", "first"))
+    bits = members.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rep), -1)
+    a, b = np.flatnonzero(first), np.flatnonzero(~first)
+    i, j = np.nonzero(group[a][:, None] != group[b])
+    i, j = a[i], b[j]
+    apart = np.zeros(len(i), np.int64)
+    for batch, most in enumerate(bounds):
+        x = bits[i, batch] ^ bits[j, batch]
+        apart += np.bitwise_count((x | (x >> np.uint64(32))) & np.uint64(2**32 - 1))
+        alive = apart <= most
+        i, j, apart = i[alive], j[alive], apart[alive]
+    order = np.argsort(apart, kind="stable")
+    parent = {g: g for g in group.tolist()}
+
+    def root(g: int) -> int:
+        while parent[g] != g:
+            parent[g] = g = parent[parent[g]]
+        return g
+
+    sets: dict[int, frozenset[int]] = {}
+    links = []
+    for x, y in zip(i[order].tolist(), j[order].tolist(), strict=True):
+        gx, gy = root(int(group[x])), root(int(group[y]))
+        if gx != gy:
+            for k in (x, y):
+                if k not in sets:
+                    sets[k] = frozenset(members.column("shingles")[k].as_py())
+            common = len(sets[x] & sets[y])
+            if 100 * common >= percent * (len(sets[x]) + len(sets[y]) - common):
+                parent[gx] = gy
+                links.append((int(rep[x]), int(rep[y])))
+    return links
+
+
 def _lists(values: np.ndarray) -> pa.Array:
     n, width = values.shape
     return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * width, pa.int32()), pa.array(np.ascontiguousarray(values).ravel().view(np.int64)))

@@ -14,10 +14,12 @@ from salesmart.llm.columns import id_bucket, lower_ascii
 from salesmart.llm.words import hashed_words, mixed
 
 #: Characters in the longest n-gram; n-grams of up to SHARED characters are counted over both classes.
-ORDER, SHARED = 6, 2
-DISCOUNT = 0.75
+ORDER, SHARED = 5, 2
+DISCOUNT = 0.9
+#: A word counts only as far as its log-likelihood ratio exceeds this; smaller ones are chance.
+CLEAR = 1.0
 #: Labelled documents of each class that the models are fitted on, at most.
-FIT_DOCS = 6000
+FIT_DOCS = 2000
 #: Different words whose scores a task remembers.
 REMEMBERED = 1_000_000
 BEGIN, END = 256, 257
@@ -115,7 +117,7 @@ def word_scores(models: list[Grams], data: np.ndarray, starts: np.ndarray, ends:
 
 
 def _score_texts(docs: DataFrame, models: list[Grams]) -> DataFrame:
-    """Add ``_gain``: the difference of the two log-likelihoods of each text, divided by its number of words."""
+    """Add ``_gain``: how far the toxic log-likelihood of a text's words exceeds the ordinary one, per word."""
     packed = docs.sparkSession.sparkContext.broadcast([tuple(m) for m in models])
     names = docs.columns
 
@@ -134,7 +136,7 @@ def _score_texts(docs: DataFrame, models: list[Grams]) -> DataFrame:
                         new, first = np.unique(words.hashes, return_index=True)
                         new, first = new[new != known[0]], first[new != known[0]]
                     where = np.searchsorted(known, new)
-                    known, gains = np.insert(known, where, new), np.insert(gains, where, word_scores(models, words.data, words.starts[first], words.ends[first]))
+                    known, gains = np.insert(known, where, new), np.insert(gains, where, np.maximum(word_scores(models, words.data, words.starts[first], words.ends[first]) - CLEAR, 0))
                     at = np.searchsorted(known, words.hashes)
                 sums = np.concatenate(([0], np.cumsum(gains[at])))
                 result.append((sums[words.bounds[1:]] - sums[words.bounds[:-1]]) / np.maximum(np.diff(words.bounds), 1))

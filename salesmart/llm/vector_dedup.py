@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.blocks import key_groups
 from salesmart.llm.components import components
 from salesmart.llm.scratch import stored
 
@@ -117,7 +118,7 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, "task"):
+        for group in key_groups(batches, "task"):
             links = _compare_block(group, cosine)
             if links is not None:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in links], names=["rep", "links", "to"])
@@ -130,22 +131,6 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     return of.select("vec_id", (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"), F.coalesce("component", "rep", "vec_id").alias("component_id"))
 
 
-def _groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Runs of equal ``key`` in sorted batches, one at a time."""
-    open_: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column(key).to_numpy()
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
-        for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
-            if hi > lo:
-                if open_ and open_[-1].column(key)[0].as_py() != keys[lo]:
-                    yield pa.Table.from_batches(open_)
-                    open_ = []
-                open_.append(batch.slice(lo, hi - lo))
-    if open_:
-        yield pa.Table.from_batches(open_)
-
-
 def _compare_block(group: pa.Table, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """For each linked vector of a block pair: its new links, and one vector of its component to link to."""
     n = group.num_rows
