@@ -1,4 +1,8 @@
-"""A gated recurrent network over a small vocabulary, in numpy, with a class-factored softmax."""
+"""A gated recurrent network over a small vocabulary, in numpy, with a class-factored softmax.
+
+Arrays hold a column for each word of a window, step by step, and results go to
+arrays made once: allocating them anew would take longer than the arithmetic.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +11,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 #: Output classes, words in each, and units of the hidden state.
-CLASSES, MEMBERS, UNITS = 32, 32, 24
+CLASSES, MEMBERS, UNITS = 32, 32, 8
 ITEMS = CLASSES * MEMBERS
 #: Documents read side by side, and words between updates.  The state goes on from one window to the next.
-LANES, WINDOW = 128, 32
+LANES, WINDOW = 256, 32
 RATE = 0.01
 
 Network = dict[str, np.ndarray]
@@ -19,29 +23,33 @@ Network = dict[str, np.ndarray]
 def new_network(counts: np.ndarray) -> Network:
     """A network that begins by predicting each item in proportion to its count."""
     draw = np.random.default_rng(3)
-    table = np.log(counts.reshape(CLASSES, MEMBERS) + 1e-3)
-    total = np.log(counts.reshape(CLASSES, MEMBERS).sum(axis=1) + 1e-3)
+    share = (counts + 1e-3).reshape(CLASSES, MEMBERS) / (counts + 1e-3).sum()
     small = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
-    return {
-        "input": small(ITEMS, 3 * UNITS), "state": small(UNITS, 3 * UNITS),
-        "class": small(UNITS, CLASSES) / 10, "class_bias": total.astype(np.float32),
-        "word": small(CLASSES, MEMBERS, UNITS) / 10, "word_bias": table.astype(np.float32),
-    }
+    net = {"input": small(3 * UNITS, ITEMS), "state": small(3 * UNITS, UNITS), "class": small(CLASSES, UNITS + 1) / 10, "word": small(CLASSES, MEMBERS, UNITS + 1) / 10}
+    net["class"][:, -1] = np.log(share.sum(axis=1))
+    net["word"][:, :, -1] = np.log(share / share.sum(axis=1, keepdims=True))
+    return net
 
 
-def _windows(texts: Iterable[tuple[object, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list]]:
+def _windows(texts: Iterable[tuple[object, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list, list[int] | None]]:
     """Deal texts to lanes and cut the lanes into windows.
 
     Yields previous items, items (-1 for none), where texts begin, and the pieces of
     texts as (lane, from, to, text's name, whether it ends).  Every text ends with item 0.
+    Once no texts are left and most lanes are empty, the others go on in narrower
+    windows; the last value then says which lanes these are, else it is None.
     """
     texts, lanes, open_ = iter(texts), [None] * LANES, True
     while open_ or any(lanes):
-        items = np.full((LANES, WINDOW), -1)
-        before = np.zeros((LANES, WINDOW), np.int64)
-        begins = np.zeros((LANES, WINDOW), bool)
+        left = None
+        if not open_ and sum(map(bool, lanes)) <= len(lanes) // 2:
+            left = [i for i, x in enumerate(lanes) if x]
+            lanes = [lanes[i] for i in left]
+        items = np.full((len(lanes), WINDOW), -1)
+        before = np.zeros((len(lanes), WINDOW), np.int64)
+        begins = np.zeros((len(lanes), WINDOW), bool)
         pieces = []
-        for lane in range(LANES):
+        for lane in range(len(lanes)):
             at = 0
             while at < WINDOW:
                 if lanes[lane] is None:
@@ -62,94 +70,131 @@ def _windows(texts: Iterable[tuple[object, np.ndarray]]) -> Iterator[tuple[np.nd
                 lanes[lane] = None if ends else (name, text, read + n)
                 at += n
         if pieces:
-            yield before.T, items.T, begins.T, pieces
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
-def _read(net: Network, before: np.ndarray, begins: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Run the gates over a window: old states, update and reset gates, candidates, their recurrent part, new states."""
-    steps = len(before)
-    old, update, reset, new, back, out = (np.empty((steps, LANES, UNITS), np.float32) for _ in range(6))
-    given = net["input"][before]
-    for t in range(steps):
-        old[t] = state
-        old[t][begins[t]] = 0
-        from_state = old[t] @ net["state"]
-        gates = _sigmoid(given[t, :, : 2 * UNITS] + from_state[:, : 2 * UNITS])
-        update[t], reset[t], back[t] = gates[:, :UNITS], gates[:, UNITS:], from_state[:, 2 * UNITS :]
-        new[t] = np.tanh(given[t, :, 2 * UNITS :] + reset[t] * back[t])
-        out[t] = state = new[t] + update[t] * (old[t] - new[t])
-    return old, update, reset, new, back, out
-
-
-def _softmax(x: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the right column in each row, and all probabilities less one for the right one."""
-    x = x - x.max(axis=1, keepdims=True)
-    p = np.exp(x)
-    total = p.sum(axis=1, keepdims=True)
-    rows = np.arange(len(x))
-    log_p = x[rows, right] - np.log(total[:, 0])
-    p /= total
-    p[rows, right] -= 1
-    return log_p, p
-
-
-def _predict(net: Network, states: np.ndarray, items: np.ndarray, grads: Network | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+            yield before.T, items.T, begins.T, pieces, left
+
+
+class _Window:
+    """Space for the values of one window."""
+
+    def __init__(self, lanes: int = LANES) -> None:
+        n = lanes * WINDOW
+        rows = {"old": UNITS, "gates": 2 * UNITS, "back": UNITS, "new": UNITS, "out": UNITS + 1, "to_gates": 3 * UNITS, "to_state": 3 * UNITS, "kind": CLASSES, "member": MEMBERS}
+        for name, height in rows.items():
+            setattr(self, name, np.zeros((height, n), np.float32))
+        self.out[-1] = 1  # the bias of the output layers
+        self.from_state = np.empty((3 * UNITS, lanes), np.float32)
+
+
+def _read(net: Network, before: np.ndarray, begins: np.ndarray, state: np.ndarray, w: _Window) -> np.ndarray:
+    """Run the gates over a window; returns the last state."""
+    given, lanes, fresh = np.take(net["input"], before.ravel(), axis=1), before.shape[1], begins.any(axis=1)
+    for t in range(WINDOW):
+        s = slice(t * lanes, (t + 1) * lanes)
+        old, gates, new, out = w.old[:, s], w.gates[:, s], w.new[:, s], w.out[:-1, s]
+        old[:] = state
+        if fresh[t]:
+            old[:, begins[t]] = 0
+        np.matmul(net["state"], old, out=w.from_state)
+        np.add(given[: 2 * UNITS, s], w.from_state[: 2 * UNITS], out=gates)
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        w.back[:, s] = w.from_state[2 * UNITS :]
+        np.multiply(gates[UNITS:], w.back[:, s], out=new)
+        new += given[2 * UNITS :, s]
+        np.tanh(new, out=new)
+        np.subtract(old, new, out=out)
+        out *= gates[:UNITS]
+        out += new
+        state = out
+    return state.copy()
+
+
+def _softmax(x: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Log-probability of the right row in each column; x becomes all probabilities, less one for the right one."""
+    columns = np.arange(x.shape[1])
+    np.minimum(x, 80, out=x)
+    log_p = x[right, columns]
+    np.exp(x, out=x)
+    total = np.ones(len(x), np.float32) @ x
+    x /= total
+    x[right, columns] -= 1
+    return log_p - np.log(total)
+
+
+def _predict(net: Network, states: np.ndarray, items: np.ndarray, w: _Window, grads: Network | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each item given the state: that of its class times that within the class."""
-    kind, member = items // MEMBERS, items % MEMBERS
-    log_p, error = _softmax(states @ net["class"] + net["class_bias"], kind)
-    down = None
-    if grads is not None:
-        grads["class"], grads["class_bias"], down = states.T @ error, error.sum(axis=0), error @ net["class"].T
-        grads["word"], grads["word_bias"] = np.zeros_like(net["word"]), np.zeros_like(net["word_bias"])
-    order = np.argsort(kind, kind="stable")
-    cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
-        at = order[cuts[c] : cuts[c + 1]]
-        if len(at):
-            inner, error = _softmax(states[at] @ net["word"][c].T + net["word_bias"][c], member[at])
-            log_p[at] += inner
-            if grads is not None:
-                grads["word"][c], grads["word_bias"][c] = error.T @ states[at], error.sum(axis=0)
-                down[at] += error @ net["word"][c]
-    return log_p, down
+    order = np.argsort(items // MEMBERS, kind="stable")
+    items, states, n = items[order], np.take(states, order, axis=1), len(items)
+    kind = items // MEMBERS
+    cuts = np.searchsorted(kind, np.arange(CLASSES + 1))
+    parts = [(c, slice(cuts[c], cuts[c + 1])) for c in range(CLASSES) if cuts[c] < cuts[c + 1]]
+    of_kind, of_member = w.kind.ravel()[: CLASSES * n].reshape(CLASSES, n), w.member.ravel()[: MEMBERS * n].reshape(MEMBERS, n)
+    np.matmul(net["class"], states, out=of_kind)
+    for c, s in parts:
+        np.matmul(net["word"][c], states[:, s], out=of_member[:, s])
+    log_p, back = np.empty(n), np.argsort(order)
+    log_p[order] = _softmax(of_kind, kind) + _softmax(of_member, items % MEMBERS)
+    if grads is None:
+        return log_p, None
+    grads["class"], grads["word"] = of_kind @ states.T, np.zeros_like(net["word"])
+    down = net["class"][:, :-1].T @ of_kind
+    for c, s in parts:
+        grads["word"][c] = of_member[:, s] @ states[:, s].T
+        down[:, s] += net["word"][c][:, :-1].T @ of_member[:, s]
+    return log_p, np.take(down, back, axis=1)
 
 
 def train(net: Network, texts: Iterable[tuple[object, np.ndarray]]) -> int:
     """Improve a network in place by truncated backpropagation through time; returns the number of items read."""
-    state, read = np.zeros((LANES, UNITS), np.float32), 0
+    w, state, read = _Window(), np.zeros((UNITS, LANES), np.float32), 0
     first, second = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
-    for step, (before, items, begins, _) in enumerate(_windows(texts), 1):
-        old, update, reset, new, back, out = _read(net, before, begins, state)
-        state, real = out[-1], items >= 0
+    for step, (before, items, begins, _, left) in enumerate(_windows(texts), 1):
+        lanes = before.shape[1]
+        if left:
+            w, state = _Window(lanes), state[:, left]
+        if step == 1 or left:
+            above, later, spare = (np.zeros((UNITS, n), np.float32) for n in (lanes * WINDOW, lanes, lanes))
+        state = _read(net, before, begins, state, w)
+        flat, real = before.ravel(), np.flatnonzero(items.ravel() >= 0)
         grads: Network = {}
-        _, down = _predict(net, out[real], items[real], grads)
-        later = np.zeros((LANES, UNITS), np.float32)
-        above = np.zeros_like(out)
-        above[real] = down
-        to_gates, to_state = (np.empty((len(items), LANES, 3 * UNITS), np.float32) for _ in range(2))
-        for t in reversed(range(len(items))):
-            d = above[t] + later
-            d_new = d * (1 - update[t]) * (1 - new[t] ** 2)
-            to_gates[t, :, :UNITS] = d * (old[t] - new[t]) * update[t] * (1 - update[t])
-            to_gates[t, :, UNITS : 2 * UNITS] = d_new * back[t] * reset[t] * (1 - reset[t])
-            to_gates[t, :, 2 * UNITS :] = d_new
-            to_state[t] = to_gates[t]
-            to_state[t, :, 2 * UNITS :] *= reset[t]
-            later = d * update[t] + to_state[t] @ net["state"].T
-            later[begins[t]] = 0
-        grads["state"] = old.reshape(-1, UNITS).T @ to_state.reshape(-1, 3 * UNITS)
-        flat = before.ravel()
+        _, down = _predict(net, np.take(w.out, real, axis=1), items.ravel()[real], w, grads)
+        above[:] = 0
+        above[:, real] = down
+        later[:] = 0
+        for t in reversed(range(WINDOW)):
+            s = slice(t * lanes, (t + 1) * lanes)
+            error, keep, reset, new, old = above[:, s], w.gates[:UNITS, s], w.gates[UNITS:, s], w.new[:, s], w.old[:, s]
+            to_keep, to_reset, to_new = (w.to_gates[i * UNITS : (i + 1) * UNITS, s] for i in range(3))
+            error += later
+            np.subtract(1, keep, out=spare)
+            np.multiply(new, new, out=to_new)
+            np.subtract(1, to_new, out=to_new)
+            to_new *= spare
+            to_new *= error
+            np.subtract(old, new, out=to_keep)
+            to_keep *= error
+            to_keep *= keep
+            to_keep *= spare
+            np.subtract(1, reset, out=spare)
+            np.multiply(to_new, w.back[:, s], out=to_reset)
+            to_reset *= reset
+            to_reset *= spare
+            w.to_state[: 2 * UNITS, s] = w.to_gates[: 2 * UNITS, s]
+            np.multiply(to_new, reset, out=w.to_state[2 * UNITS :, s])
+            np.matmul(net["state"].T, w.to_state[:, s], out=later)
+            np.multiply(error, keep, out=spare)
+            later += spare
+            later[:, begins[t]] = 0
+        grads["state"] = w.to_state @ w.old.T
         order = np.argsort(flat, kind="stable")
         starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
         grads["input"] = np.zeros_like(net["input"])
-        grads["input"][flat[order][starts]] = np.add.reduceat(to_gates.reshape(-1, 3 * UNITS)[order], starts)
-        read += len(down)
+        grads["input"][:, flat[order][starts]] = np.add.reduceat(np.take(w.to_gates, order, axis=1), starts, axis=1)
+        read += len(real)
         for k, g in grads.items():
-            g = g / len(down)
+            g /= len(real)
             first[k] += 0.1 * (g - first[k])
             second[k] += 0.01 * (g * g - second[k])
             net[k] -= RATE * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
@@ -158,13 +203,16 @@ def train(net: Network, texts: Iterable[tuple[object, np.ndarray]]) -> int:
 
 def score(net: Network, texts: Iterable[tuple[object, np.ndarray]]) -> Iterator[tuple[object, float]]:
     """The natural log-likelihood of each whole text, in the order in which they end."""
-    state, sums = np.zeros((LANES, UNITS), np.float32), {}
-    for before, items, begins, pieces in _windows(texts):
-        out = _read(net, before, begins, state)[-1]
-        state, real = out[-1], items >= 0
-        log_p = np.zeros(items.shape)
-        log_p[real] = _predict(net, out[real], items[real])[0]
-        total = np.concatenate((np.zeros((1, LANES)), np.cumsum(log_p, axis=0)))
+    w, state, sums = _Window(), np.zeros((UNITS, LANES), np.float32), {}
+    for before, items, begins, pieces, left in _windows(texts):
+        if left:
+            w, state = _Window(len(left)), state[:, left]
+        state = _read(net, before, begins, state, w)
+        real = np.flatnonzero(items.ravel() >= 0)
+        log_p = np.zeros(items.size)
+        log_p[real] = _predict(net, np.take(w.out, real, axis=1), items.ravel()[real], w)[0]
+        log_p = log_p.reshape(items.shape)
+        total = np.concatenate((np.zeros((1, items.shape[1])), np.cumsum(log_p, axis=0)))
         for lane, start, end, name, ends in pieces:
             gained = sums.pop(name, 0.0) + total[end, lane] - total[start, lane]
             if ends:
