@@ -44,9 +44,9 @@ def walk_places(hashes: np.ndarray, walk: int, steps: int) -> list[np.ndarray]:
 
 
 def edit_distance(item: np.ndarray, region: np.ndarray) -> int:
-    """The fewest words to insert, delete or replace to turn ``item`` into a beginning of ``region``."""
+    """The fewest words to insert, delete or replace to turn ``item`` into some run of words in ``region``."""
     along = np.arange(len(region) + 1)
-    row = along.copy()
+    row = np.zeros_like(along)
     for i, word in enumerate(item, 1):
         step = np.minimum(row[1:] + 1, row[:-1] + (region != word))
         row = np.minimum.accumulate(np.concatenate(([i], step)) - along) + along
@@ -113,9 +113,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
                                 found.append((at, _key(np.stack([h[places[s][at]] for s in steps]), w, size, sample), int(longest[size] * (1 + tolerance)) + 1))
                 at = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int64)
                 doc = np.searchsorted(words.bounds, at, "right") - 1
-                upto = np.minimum(at + np.repeat([f[2] for f in found], [len(f[0]) for f in found]).astype(np.int64), words.bounds[doc + 1])
+                reach = np.repeat([f[2] for f in found], [len(f[0]) for f in found]).astype(np.int64)
+                since, upto = np.maximum(at - (reach * tolerance).astype(np.int64), words.bounds[doc]), np.minimum(at + reach, words.bounds[doc + 1])
                 ids = batch.column("doc")[words.first : words.last].take(pa.array(doc))
-                regions = pa.array([h[a:b].view(np.int64) for a, b in zip(at, upto, strict=True)], pa.list_(pa.int64()))
+                regions = pa.array([h[a:b].view(np.int64) for a, b in zip(since, upto, strict=True)], pa.list_(pa.int64()))
                 key = np.concatenate([f[1] for f in found]).view(np.int64) if found else at
                 yield pa.RecordBatch.from_arrays([ids, pa.array(at - words.bounds[doc]), pa.array(key), regions], names=["doc", "start", "key", "region"])
 

@@ -66,6 +66,8 @@ class PieceCoder(dict):
         best: list[tuple[float, int, int, str] | None] = [(0.0, 0, -1, "")] + [None] * len(word)
         for end, (length, i, score, piece) in self.automaton.iter(word):
             before = best[end + 1 - length]
+            if best[end + 1] and not self.unigram:
+                continue
             if before and (self.unigram or not before[3] or self._stand(before[3], piece)):
                 total = before[0] + score
                 if best[end + 1] is None or total > best[end + 1][0]:

@@ -19,7 +19,7 @@ DISCOUNT = 0.9
 #: A word counts only as far as its log-likelihood ratio exceeds this; smaller ones are chance.
 CLEAR = 1.0
 #: Labelled documents of each class that the models are fitted on, at most.
-FIT_DOCS = 2000
+FIT_DOCS = 1500
 #: Different words whose scores a task remembers.
 REMEMBERED = 1_000_000
 BEGIN, END = 256, 257
@@ -37,8 +37,8 @@ def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     """The characters of words with a begin and an end mark, each with its place in its word and its word's number."""
     size = ends - starts + 2
     first = np.concatenate(([0], np.cumsum(size)))
-    word = np.repeat(np.arange(len(starts)), size)
-    place = np.arange(first[-1]) - first[word]
+    word = np.repeat(np.arange(len(starts), dtype=np.int32), size)
+    place = (np.arange(first[-1]) - first[word]).astype(np.int32)
     letter = data[np.clip(starts[word] + place - 1, 0, max(len(data) - 1, 0))].astype(np.uint64)
     letter = np.where((letter >= 65) & (letter <= 90), letter + np.uint64(32), letter)
     return np.where(place == 0, BEGIN, np.where(place == size[word] - 1, END, letter)).astype(np.uint64), place, word
@@ -63,8 +63,9 @@ def fit_models(words: list[bytes], counts: np.ndarray) -> list[Grams]:
     data = np.frombuffer(b"".join(words), np.uint8)
     ends = np.cumsum([len(w) for w in words])
     letters, place, word = _spell(data, np.concatenate(([0], ends[:-1])), ends)
-    levels, models, longer = dict(_hashes(letters)), [], None
+    models, longer = [], None
     for n in range(ORDER, 0, -1):
+        levels = {m: grams for m, grams in _hashes(letters) if m in (n - 1, n)}
         fits = place >= n - 1
         keys, at, back = np.unique(levels[n][fits], return_index=True, return_inverse=True)
         at = np.flatnonzero(fits)[at]
