@@ -18,5 +18,5 @@ def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     split skewed keys.  The mark also fixes the build side, so the large side
     is never the one copied to every task.
     """
-    n = side.limit(max_rows + 1).count()
+    n = side.count()
     return F.broadcast(side) if n <= max_rows else side

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import analytics, audits
 from salesmart.operators.clean import clean_sales_lines
 from salesmart.operators.facts import sales_star_lines
-from salesmart.operators.quality import constraint_audit, quality_check_rows, quality_report
+from salesmart.operators.quality import constraint_audit, enforce, quality_check_rows, quality_report
 from salesmart.operators.summary import CELL, KPI
 from salesmart.plans import build as buildmod
 from salesmart.plans import channels
@@ -150,11 +150,14 @@ def row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- quality -----------------------------------------------------------------
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_report(_fresh(spark, source_dir).read("stg_sales"))
+    """The report over the staged lines; raises ``QualityGateError`` with it when a blocking check fails."""
+    report = quality_report(_fresh(spark, source_dir).read("stg_sales"))
+    enforce(report)
+    return report
 
 
 def quality_check_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_check_rows(quality_gate(spark, source_dir))
+    return quality_check_rows(quality_report(_fresh(spark, source_dir).read("stg_sales")))
 
 
 def constraint_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -59,6 +59,16 @@ class FileStore:
         finally:
             out.close()
 
+    def write_whole(self, p: str, text: str) -> None:
+        """Write a new file under another name, then rename it: readers see all of it or nothing."""
+        folder, name = p.rsplit("/", 1)
+        aside = f"{folder.rsplit('/', 1)[0]}/_writing-{uuid.uuid4().hex}-{name}"
+        self.write_text(aside, text, overwrite=False)
+        target = self._path(p)
+        if self._fs(target).exists(target) or not self._fs(target).rename(self._path(aside), target):
+            self.delete(aside)
+            raise FileExistsError(p)
+
     def read_text(self, p: str) -> str:
         jp = self._path(p)
         stream = self._fs(jp).open(jp)
@@ -196,7 +206,7 @@ class WarehouseRun:
         if info:
             self.info.update(info)
         doc = {"version": self.version, "tables": self.tables, "info": self.info, "published_at": time.time()}
-        self.wh.fs.write_text(f"{self.wh.root}/snapshots/{self.version:08d}.json", json.dumps(doc, default=str), overwrite=False)
+        self.wh.fs.write_whole(f"{self.wh.root}/snapshots/{self.version:08d}.json", json.dumps(doc, default=str))
         return self.version
 
 
@@ -221,8 +231,11 @@ class RunLock:
                 held = {"expires": 0}
             if held.get("expires", 0) > time.time() and held.get("owner") != self.owner:
                 raise RunLockedError(f"warehouse {self.wh.root} is locked by run {held.get('owner')}")
-        # A missing or expired lease is taken over by writing our own.
-        fs.write_text(self.path, json.dumps({"owner": self.owner, "expires": time.time() + self.ttl}), overwrite=True)
+            fs.delete(self.path)
+        try:  # creating the file fails for all but one of the runs that start together
+            fs.write_text(self.path, json.dumps({"owner": self.owner, "expires": time.time() + self.ttl}), overwrite=False)
+        except Exception as e:
+            raise RunLockedError(f"warehouse {self.wh.root} was locked by another run just now") from e
         return self
 
     def __exit__(self, *exc):
