@@ -183,7 +183,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     part = F.pmod(F.xxhash64("_id"), F.lit(1_000_003)) / 1_000_003
     share = F.when(F.col("_toxic") == 1, min(1.0, fit_docs / sizes[1])).otherwise(min(1.0, fit_docs / sizes[0]))
     chosen = labelled.where(part < share).withColumn("_fold", F.pmod(F.xxhash64("_id", F.lit(5)), F.lit(3)))
-    fitting = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(chosen, "_id")
+    fitting = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(F.broadcast(chosen), "_id")  # about 2 * fit_docs rows at most
 
     word = F.explode(F.split(lower_ascii(F.col("_text")), r"[\x20\x09-\x0D]+")).alias("word")
     count = lambda c: F.sum((F.col("_toxic") == c).cast("long"))
