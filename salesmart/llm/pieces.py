@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -17,6 +18,30 @@ REMEMBERED = 300_000
 SPACE = "▁"
 
 
+class _Neighbours(dict):
+    """Whether merging the characters of two neighbouring pieces gives these two pieces again."""
+
+    def __init__(self, scores: dict[str, float]):
+        super().__init__()
+        self.scores = scores
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= 4 * REMEMBERED:
+            self.clear()
+        if pair[0] and pair[0] + pair[1] in self.scores:  # these two would merge with each other
+            self[pair] = False
+            return False
+        parts = [*pair[0], *pair[1]]
+        while True:
+            merges = [(-self.scores[x + y], k) for k, (x, y) in enumerate(zip(parts, parts[1:], strict=False)) if x + y in self.scores]
+            if not merges:
+                break
+            k = min(merges)[1]
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        self[pair] = parts == [p for p in pair if p]
+        return self[pair]
+
+
 class PieceCoder(dict):
     """Pieces of a model, and the encoded form of each word met so far.
 
@@ -33,29 +58,39 @@ class PieceCoder(dict):
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(sp.get_piece_size())
         text = {i: sp.id_to_piece(i).replace(SPACE, " ") for i in ids if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))}
-        self.scores = {t: sp.get_score(i) for i, t in text.items()}
+        scores = {t: sp.get_score(i) for i, t in text.items()}
         self.ids = {t: i for i, t in text.items()}
+        self.letters = {t for t in self.ids if len(t) == 1}
         self.byte_ids = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.unigram = any(s != round(s) for s in self.scores.values())
+        self.unigram = any(s != round(s) for s in scores.values())
         if any(" " in t.lstrip(" ") for t in text.values()):
             raise ValueError("pieces that span several words are not supported")
         self.spelled = [bytes([self.byte_ids.index(i)]) if i in self.byte_ids else text.get(i, "").encode() for i in ids]
         self.automaton = ahocorasick.Automaton()
-        for t, i in self.ids.items():
-            self.automaton.add_word(t, (len(t), i, self.scores[t], t))
+        for t in self.ids:
+            self.automaton.add_word(t, (len(t), t, scores[t]))
         self.automaton.make_automaton()
-        self.stands: dict[tuple[str, str], bool] = {}
+        self.stand = _Neighbours(scores)
+        # No piece crosses these places, so that texts can be cut there into words that recur more often.
+        alphabet = "".join(c for c in self.letters if c.isalpha())
+        inside = set(re.findall(f"(?<=[{alphabet}])[^{alphabet}]", "\n".join(self.ids)))
+        apart = "".join(c for c in ",.;:!?" if c not in inside)
+        line = "" if any("\n" in t for t in self.ids) else "\n"
+        self.words = re.compile(f" *[{alphabet}]++(?=[ {apart}{line}]|$)|{line or '(?!)'}| *[^ {line}]+| +")
 
     def __missing__(self, word: str) -> bytes:
-        ids: list[int] = []
-        known = ""
-        for letter in word:
-            if letter in self.ids:
-                known += letter
-            else:  # a character without a piece is spelled in bytes
-                ids += self._best(known) + [self.byte_ids[b] for b in letter.encode()]
-                known = ""
-        packed = np.array(ids + self._best(known), np.int32).tobytes()
+        if self.letters.issuperset(word):
+            ids = self._best(word)
+        else:  # a character without a piece is spelled in bytes
+            ids, known = [], ""
+            for letter in word:
+                if letter in self.letters:
+                    known += letter
+                else:
+                    ids += self._best(known) + [self.byte_ids[b] for b in letter.encode()]
+                    known = ""
+            ids += self._best(known)
+        packed = array("i", ids).tobytes()
         if len(word) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -63,39 +98,31 @@ class PieceCoder(dict):
         return packed
 
     def _best(self, word: str) -> list[int]:
-        best: list[tuple[float, int, int, str] | None] = [(0.0, 0, -1, "")] + [None] * len(word)
-        for end, (length, i, score, piece) in self.automaton.iter(word):
-            before = best[end + 1 - length]
-            if best[end + 1] and not self.unigram:
-                continue
-            if before and (self.unigram or not before[3] or self._stand(before[3], piece)):
-                total = before[0] + score
-                if best[end + 1] is None or total > best[end + 1][0]:
-                    best[end + 1] = (total, end + 1 - length, i, piece)
+        """Piece ids of the best path through a word, of which each step is kept by its last piece."""
+        last: list[str | None] = ["", *[None] * len(word)]
+        if self.unigram:
+            total = [0.0] * len(last)
+            for end, (length, piece, score) in self.automaton.iter(word):
+                begin = end + 1 - length
+                if last[begin] is not None and (last[end + 1] is None or total[begin] + score > total[end + 1]):
+                    last[end + 1], total[end + 1] = piece, total[begin] + score
+        else:
+            stand = self.stand
+            for end, (length, piece, _) in self.automaton.iter(word):
+                if last[end + 1] is None:
+                    before = last[end + 1 - length]
+                    if before is not None and stand[before, piece]:
+                        last[end + 1] = piece
         ids, at = [], len(word)
         while at:
-            _, at, i, _ = best[at]
-            ids.append(i)
+            piece = last[at]
+            ids.append(self.ids[piece])
+            at -= len(piece)
         return ids[::-1]
 
-    def _stand(self, a: str, b: str) -> bool:
-        """Whether merging the characters of two neighbouring pieces gives these two pieces again."""
-        if (a, b) not in self.stands:
-            if len(self.stands) >= 4 * REMEMBERED:
-                self.stands.clear()
-            parts = list(a + b)
-            while True:
-                merges = [(-self.scores[x + y], k) for k, (x, y) in enumerate(zip(parts, parts[1:], strict=False)) if x + y in self.scores]
-                if not merges:
-                    break
-                k = min(merges)[1]
-                parts[k : k + 2] = [parts[k] + parts[k + 1]]
-            self.stands[a, b] = parts == [a, b]
-        return self.stands[a, b]
-
     def encode(self, text: str) -> bytes:
         """Piece ids of a text, as packed 32-bit numbers."""
-        return b"".join(map(self.__getitem__, re.findall(" *[^ ]+| +", " " + text))) if text else b""
+        return b"".join(map(self.__getitem__, self.words.findall(" " + text))) if text else b""
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8", "replace")
