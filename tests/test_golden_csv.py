@@ -132,3 +132,22 @@ def test_csv_daily_run_end_to_end(spark, golden, tmp_path):
     sizes = {r.table_name: r.row_count for r in pipeline.load(wh, golden, run_ts=RUN, min_rows=1).collect()}
     assert sizes == {"stg_sales": 6, "dim_customer": 2, "dim_product": 3, "dim_region": 3, "dim_date": 5,
                      "fact_sales": 5, "agg_sales_summary": 4}
+
+
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    # Order lines made up for the test.
+    names = ["Order ID", "Order Date", "Ship Date", "Customer ID", "Region", "State", "Product ID", "Category",
+             "Sub Category", "Sales", "Quantity", "Discount", "Profit"]
+    values = ["O1", "2022-01-01", "2022-01-02", "C1", "East", "Ohio", "P1", "A, b", "S", "10.5", "2", "0.1", "3.25"]
+    quote = lambda fields: ",".join(f'"{f}"' for f in fields) + "\n"
+    folder = tmp_path / "in box"
+    folder.mkdir()
+    (folder / "a.csv").write_text(quote(names) + quote(values))
+    (folder / "b.csv").write_text(quote([n.upper().replace(" ", "_") for n in names[::-1]]) + quote(values[::-1]))
+    staged, corrupt = stage_csv(spark, str(folder), dt.datetime(2025, 1, 1))
+    rows = sorted(staged.drop("ingested_at").collect())
+    assert [r.row_id for r in rows] == [1, 2] and corrupt.count() == 0
+    assert rows[0][1:] == rows[1][1:] and (rows[0].region, rows[0].state, rows[0].sales, rows[0].profit) == ("East", "Ohio", 10.5, 3.25)
+    (folder / "c.csv").write_text(quote(names[:-1]) + quote(values[:-1]))
+    with pytest.raises(MissingColumnsError, match=r"profit.*c\.csv"):
+        stage_csv(spark, str(folder), dt.datetime(2025, 1, 1))
