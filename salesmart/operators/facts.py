@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,23 +43,22 @@ def fact_sales(
     dim_product: DataFrame,
     dim_region: DataFrame,
     run_ts: dt.datetime,
+    start: int = 1,
 ) -> DataFrame:
-    """One fact per cleaned line, numbered 1..n by row_id, natural ids dropped."""
-    numbered = number_rows(clean, ["row_id"], "sale_sk", buckets=[int_bucket("row_id")])
+    """One fact per cleaned line, numbered from ``start`` by row_id, natural ids dropped."""
+    numbered = number_rows(clean, ["row_id"], "sale_sk", start=start, buckets=[int_bucket("row_id")])
     numbered = lookup_keys(numbered, dim_customer, dim_product, dim_region)
     return conform(numbered.withColumn("loaded_at", F.lit(run_ts).cast("timestamp_ntz")), FACT_SALES)
 
 
-def star_join(fact: DataFrame, dims: dict[str, DataFrame], names: Sequence[str]) -> DataFrame:
-    """Inner-join facts to the named dimensions on their surrogate keys.
+def not_yet_loaded(clean: DataFrame, fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Cleaned lines whose (order_id, product_id) no stored fact has; nulls match nulls.
 
-    A fact whose key is null, or matches no row, is left out.
+    Both sides hold a pair at most once, so no join key is hot.
     """
-    keys = {"dim_customer": "customer_sk", "dim_product": "product_sk", "dim_region": "region_sk", "dim_date": "date_sk"}
-    out = fact
-    for name in names:
-        out = out.join(dims[name], keys[name], "inner")
-    return out
+    p = bounded_broadcast(dim_product.select("product_sk", F.col("product_id").alias("_p_id")))
+    held = fact.select(F.col("order_id").alias("_o_id"), "product_sk").join(p, "product_sk", "left")
+    return clean.join(held, clean["order_id"].eqNullSafe(held["_o_id"]) & clean["product_id"].eqNullSafe(held["_p_id"]), "left_anti")
 
 
 def sales_star_lines(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

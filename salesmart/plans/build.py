@@ -18,13 +18,13 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from salesmart.operators import dims as dimops
 from salesmart.operators.clean import clean_sales_lines
-from salesmart.operators.facts import fact_sales
+from salesmart.operators.facts import fact_sales, not_yet_loaded
 from salesmart.operators.quality import constraint_audit, enforce_constraints
 from salesmart.operators.summary import sales_summary, summary_upsert
 from salesmart.plans.ingest import stage_lines
 from salesmart.schemas import PUBLISHED_TABLES, WAREHOUSE_TABLES, conform
 from salesmart.sources.feed import Feed
-from salesmart.sources.warehouse import QUARANTINE, Warehouse
+from salesmart.sources.warehouse import QUARANTINE, Warehouse, read_segments
 
 COLUMN_LISTING = StructType([
     StructField("table_name", StringType()),
@@ -141,8 +141,16 @@ def build_frames(staged: DataFrame, stored: dict[str, DataFrame], run_ts: dt.dat
     (a written segment in a warehouse build, the cache otherwise), so the
     size check and the key lookups that follow read them instead of
     re-running their aggregation.
+
+    With ``fact_sales`` among the stored tables, the new facts add to them: lines
+    that repeat a stored fact's order and product drop out, and keys go on from
+    the highest stored one.
     """
-    clean = clean_sales_lines(staged).persist(StorageLevel.MEMORY_AND_DISK)
+    clean, start = clean_sales_lines(staged), 1
+    if "fact_sales" in stored:
+        clean = not_yet_loaded(clean, stored["fact_sales"], stored["dim_product"])
+        start += stored["fact_sales"].agg(F.max("sale_sk")).first()[0] or 0
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     new = {
         "dim_customer": dimops.new_customers(stored["dim_customer"], clean, run_ts),
         "dim_product": dimops.new_products(stored["dim_product"], clean, run_ts),
@@ -151,7 +159,7 @@ def build_frames(staged: DataFrame, stored: dict[str, DataFrame], run_ts: dt.dat
     new = {name: materialize(name, df) for name, df in new.items()}
     dims = {name: conform(stored[name], WAREHOUSE_TABLES[name]).unionByName(new[name]) for name in new}
     dims["dim_date"] = dimops.dim_date(clean)
-    fact = fact_sales(clean, dims["dim_customer"], dims["dim_product"], dims["dim_region"], run_ts)
+    fact = fact_sales(clean, dims["dim_customer"], dims["dim_product"], dims["dim_region"], run_ts, start)
     return BuildFrames(clean, new, dims, fact)
 
 
@@ -223,10 +231,7 @@ def upsert_summary(wh: Warehouse, incoming: DataFrame, run_ts: dt.datetime) -> i
 
 
 def _read_segments(spark: SparkSession, segments: list[str], name: str) -> DataFrame:
-    schema = WAREHOUSE_TABLES[name]
-    if not segments:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*segments).select(*schema.fieldNames())
+    return read_segments(spark, segments, WAREHOUSE_TABLES[name])
 
 
 def table_sizes(wh: Warehouse, names=("stg_sales",) + PUBLISHED_TABLES) -> DataFrame:

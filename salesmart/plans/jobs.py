@@ -244,10 +244,13 @@ def summary_upsert_job(spark, source_dir):
 
 
 def replay_deliveries(spark, source_dir):
-    """Replay the feed over the stored state into a warehouse; the final summary."""
+    """Replay the feed over the stored state into a warehouse; the final summary.
+
+    As for the reports, the audit is not enforced, so that dirty feeds can be looked into.
+    """
     wh = Warehouse(spark, scratch_path(spark, "warehouse-replay"))
     buildmod.init_warehouse(spark, wh, stored=stored_tables(spark, source_dir))
-    replay_into(wh, open_feed(spark, source_dir), buildmod.run_time())
+    replay_into(wh, open_feed(spark, source_dir), buildmod.run_time(), audit=False)
     return wh.read("agg_sales_summary").select(*CELL, *KPI)
 
 

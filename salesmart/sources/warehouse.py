@@ -18,9 +18,11 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from salesmart.schemas import WAREHOUSE_TABLES
 
@@ -92,6 +94,18 @@ class RunLockedError(RuntimeError):
     """Another run holds the warehouse's run lock."""
 
 
+def read_segments(spark: SparkSession, segments: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of a table's segments; an empty typed table if there are none."""
+    if not segments:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
+    if "order_year" in schema.fieldNames():  # folders by year can't be scanned under several roots at once
+        df = reduce(DataFrame.unionByName, [reader.parquet(s).select(*schema.fieldNames()) for s in segments])
+    else:
+        df = reader.parquet(*segments)
+    return df.select(*schema.fieldNames())
+
+
 class Warehouse:
     """Versioned tables under ``root``; see the module docstring."""
 
@@ -128,17 +142,11 @@ class Warehouse:
         """The published table ``name``; an empty typed table if it has no rows."""
         segments = self.snapshot()["tables"].get(name)
         schema = schema or WAREHOUSE_TABLES.get(name)
-        if not segments:
-            if schema is None:
-                raise KeyError(f"table {name} is not in the warehouse")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
         if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(*segments)
-        if schema is not None:
-            df = df.select(*schema.fieldNames())
-        return df
+            return read_segments(self.spark, segments or [], schema)
+        if not segments:
+            raise KeyError(f"table {name} is not in the warehouse")
+        return self.spark.read.parquet(*segments)
 
     def info(self) -> dict:
         return self.snapshot().get("info", {})
@@ -191,16 +199,13 @@ class WarehouseRun:
         self.tables[name] = [path]
         return path
 
-    def append(self, name: str, df: DataFrame) -> str:
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Add ``df``'s rows to table ``name`` as a new segment."""
         path = self._segment(name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         self.tables[name] = list(self.tables.get(name, [])) + [path]
         return path
 
-    def set_segments(self, name: str, segments: Iterable[str]) -> None:
-        self.tables[name] = list(segments)
-
     def publish(self, info: dict | None = None) -> int:
         """Make this run's tables the warehouse's current state, atomically."""
         if info:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.quality import QualityGateError
@@ -176,3 +178,30 @@ def test_replay_records_and_skips_failing_delivery(spark, tmp_path):
     assert [r.delivery_id for r in skipped] == [2]
     cells = {(r.category, r.total_orders, r.total_sales) for r in wh.read("agg_sales_summary").collect()}
     assert cells == {("A", 2, 20.0)}
+
+
+def test_successive_replays_equal_one(spark, tmp_path):
+    from salesmart.plans.replay import replay_into
+
+    # Order lines made up for the test: the second delivery repeats an order line and adds to a cell of the first.
+    feeds = [
+        tiny_feed(spark, [row("O1", "P1", "A"), row("O2", "P2", "B", region="West"), row(None, None, "A")], 1),
+        tiny_feed(spark, [row("O1", "P1", "A", sales="99.00"), row("O3", "P1", "A", sales="5.00"), row(None, None, "A"), row("O4", "P4", "C")], 2),
+        tiny_feed(spark, [row("O5", "P1", "A", sales="no number")], 3),
+    ]
+    lacking = tiny_feed(spark, [row("O6", "P1", "A")], 4)
+    feeds.append(Feed(lacking.lines, lacking.manifest.withColumn("header", F.lit("Order ID,Sales"))))
+    joined = lambda some: Feed(reduce(DataFrame.unionByName, [f.lines for f in some]), reduce(DataFrame.unionByName, [f.manifest for f in some]))
+    run, found = dt.datetime(2025, 1, 1), []
+    for name, steps in (("one", [feeds]), ("many", [feeds[:1], feeds[:2], feeds])):
+        wh = Warehouse(spark, str(tmp_path / name))
+        buildmod.init_warehouse(spark, wh)
+        for some in steps:
+            counts = replay_into(wh, joined(some), run, min_rows=1, threshold=1.0, audit=False)
+        assert counts["fact_sales"] == 5 and counts["loaded_deliveries"] == 2
+        tables = ("dim_customer", "dim_product", "dim_region", "dim_date", "fact_sales", "skipped_deliveries")
+        found.append({t: sorted(map(str, wh.read(t).collect())) for t in tables})
+        found[-1]["cells"] = sorted(map(str, wh.read("agg_sales_summary").drop("agg_sk").collect()))
+        assert {r.delivery_id: r.reason for r in wh.read("skipped_deliveries").collect()} == {3: "no valid line", 4: "missing columns"}
+        assert {r.total_sales for r in wh.read("agg_sales_summary").where("category = 'A'").collect()} == {15.0}
+    assert found[0] == found[1]
