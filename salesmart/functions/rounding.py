@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
 # Four-place money value, and the width its sums are held at.
 MONEY4 = DecimalType(28, 4)
@@ -18,6 +18,8 @@ SUM4 = DecimalType(38, 4)
 INT38 = DecimalType(38, 0)
 # Wide decimal used to round a double at its shortest decimal representation.
 WIDE = DecimalType(38, 18)
+# A sum of money: exact, and beside it the sum of amounts too large for that.
+MONEY_TOTAL = StructType([StructField("large", DoubleType()), StructField("exact", SUM4)])
 # Largest quotient, and largest operand, handled by the integer path of
 # ratio_half_up; beyond them decimal division is used.
 _EXACT_LIMIT = 1e14
@@ -33,9 +35,42 @@ def money4(col: Column | str) -> Column:
     return c.try_cast(MONEY4)
 
 
-def half_up_double(dec: Column, places: int) -> Column:
-    """Round a decimal half away from zero to ``places`` and return a double."""
-    return F.round(dec, places).cast("double")
+def money(col: str) -> Column:
+    """An amount as a total of one: its exact part, and its value where that can't hold it.
+
+    Totals order as the amounts do, because ``large`` comes first.
+    """
+    c, exact = F.col(col), money4(col)
+    return F.struct(
+        F.when(exact.isNull(), c).otherwise(0.0).alias("large"),
+        F.when(exact.isNull() & c.isNotNull(), F.lit(0).cast(MONEY4)).otherwise(exact).alias("exact"),
+    )
+
+
+def money_sum(total: Column) -> Column:
+    """Aggregate: the total of totals.  No amount is left out, however large."""
+    return F.struct(F.coalesce(F.sum(total["large"]), F.lit(0.0)).alias("large"), F.sum(total["exact"]).alias("exact"))
+
+
+def half_up_double(total: Column, places: int = 4) -> Column:
+    """A total rounded half away from zero to ``places``, as a double.
+
+    A total that holds amounts beyond the exact part has no such places; it is their plain sum.
+    """
+    exact = total["exact"]
+    return F.when(total["large"] == 0, F.round(exact, places).cast("double")).otherwise(exact.cast("double") + total["large"])
+
+
+def money_ratio(total: Column, other: Column, places: int = 4) -> Column:
+    """A total over another one, rounded like :func:`ratio_half_up`."""
+    plain = F.round(F.try_divide(half_up_double(total), half_up_double(other)), places)
+    exact = (total["large"] == 0) & (other["large"] == 0)
+    return F.when(exact, ratio_half_up(total["exact"], other["exact"], places)).otherwise(plain)
+
+
+def money_mean(total: Column, count: Column, places: int = 4) -> Column:
+    """A total over a count, rounded like :func:`ratio_half_up`."""
+    return money_ratio(total, F.struct(F.lit(0.0).alias("large"), count.cast(SUM4).alias("exact")), places)
 
 
 def ratio_half_up(num: Column, den: Column, places: int = 4) -> Column:

@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.rounding import half_up_double, money4, ratio_half_up
+from salesmart.functions.rounding import half_up_double, money, money_mean, money_sum
 from salesmart.operators.joins import bounded_broadcast
 
 
 def _money_total(col: str):
-    return F.sum(money4(col))
+    return money_sum(money(col))
 
 
 def _by_key(fact: DataFrame, key: str, **aggs) -> DataFrame:
@@ -36,7 +36,7 @@ def category_revenue(summary: DataFrame) -> DataFrame:
     """Sum of the cells' (already rounded) total_sales per category."""
     return (
         summary.groupBy("category")
-        .agg(_money_total("total_sales").cast("double").alias("revenue"))
+        .agg(half_up_double(_money_total("total_sales")).alias("revenue"))
         .orderBy(F.desc("revenue"), F.asc("category"))
     )
 
@@ -48,7 +48,7 @@ def top_customers(fact: DataFrame, dim_customer: DataFrame, n: int = 20) -> Data
     return (
         per_key.join(c, "customer_sk")
         .groupBy("customer_id")
-        .agg(F.sum("_n").cast("long").alias("orders"), F.sum("_s").cast("double").alias("total"))
+        .agg(F.sum("_n").cast("long").alias("orders"), half_up_double(money_sum(F.col("_s"))).alias("total"))
         .orderBy(F.desc("total"), F.asc("customer_id"))
         .limit(n)
     )
@@ -60,7 +60,7 @@ def kpi_totals(fact: DataFrame) -> DataFrame:
         half_up_double(_money_total("sales"), 2).alias("total_revenue"),
         half_up_double(_money_total("profit"), 2).alias("total_profit"),
         F.count_distinct("order_id").cast("long").alias("total_orders"),
-        ratio_half_up(_money_total("discount"), F.count(F.lit(1))).alias("avg_discount"),
+        money_mean(_money_total("discount"), F.count(F.lit(1))).alias("avg_discount"),
     )
 
 
@@ -91,7 +91,7 @@ def category_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     return (
         per_key.join(p, "product_sk")
         .groupBy("category")
-        .agg(F.sum("_s").alias("_rev"), F.sum("_p").alias("_profit"))
+        .agg(money_sum(F.col("_s")).alias("_rev"), money_sum(F.col("_p")).alias("_profit"))
         .select("category", half_up_double(F.col("_rev"), 2).alias("revenue"),
                 half_up_double(F.col("_profit"), 2).alias("profit"), "_rev")
         .orderBy(F.desc("_rev"), F.asc("category"))
@@ -106,7 +106,7 @@ def region_revenue(fact: DataFrame, dim_region: DataFrame) -> DataFrame:
     return (
         per_key.join(r, "region_sk")
         .groupBy("region")
-        .agg(half_up_double(F.sum("_s"), 2).alias("revenue"))
+        .agg(half_up_double(money_sum(F.col("_s")), 2).alias("revenue"))
         .orderBy(F.col("region").asc())
     )
 
@@ -118,7 +118,7 @@ def top_subcategories(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> D
     return (
         per_key.join(p, "product_sk")
         .groupBy("sub_category")
-        .agg(F.sum("_s").alias("_rev"))
+        .agg(money_sum(F.col("_s")).alias("_rev"))
         .orderBy(F.desc("_rev"), F.asc_nulls_last("sub_category"))
         .limit(n)
         .select("sub_category", half_up_double(F.col("_rev"), 2).alias("revenue"))
@@ -133,7 +133,7 @@ def top_products(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFr
     return (
         per_key.join(p, "product_sk")
         .groupBy("product_id", "category")
-        .agg(F.sum("_s").alias("_rev"), F.sum("_p").alias("_profit"),
+        .agg(money_sum(F.col("_s")).alias("_rev"), money_sum(F.col("_p")).alias("_profit"),
              F.sum("_u").cast("long").alias("units"))
         .orderBy(F.desc("_rev"), F.asc("product_id"))
         .limit(n)
@@ -160,8 +160,8 @@ def customer_purchase_profile(fact: DataFrame, dim_customer: DataFrame) -> DataF
     per_customer = per_order.groupBy("customer_sk").agg(
         F.sum("n").cast("long").alias("lines"),
         F.count("order_id").cast("long").alias("orders"),
-        F.sum("s").alias("_rev"),
-        F.sum("p").alias("_profit"),
+        money_sum(F.col("s")).alias("_rev"),
+        money_sum(F.col("p")).alias("_profit"),
         F.min("d0").alias("first_order_date"),
         F.max("d1").alias("last_order_date"),
     ).join(c, "customer_sk")
@@ -170,7 +170,7 @@ def customer_purchase_profile(fact: DataFrame, dim_customer: DataFrame) -> DataF
         half_up_double(F.col("_rev"), 2).alias("revenue"),
         half_up_double(F.col("_profit"), 2).alias("profit"),
         "first_order_date", "last_order_date",
-        ratio_half_up(F.col("_rev"), F.col("orders"), 2).alias("avg_order_value"),
+        money_mean(F.col("_rev"), F.col("orders"), 2).alias("avg_order_value"),
     )
 
 

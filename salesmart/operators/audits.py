@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.rounding import SUM4, half_up_double, money4
+from salesmart.functions.rounding import SUM4, half_up_double, money, money_sum
 from salesmart.operators.clean import LINE_KEY
 
 COMPARED = ("order_date", "ship_date", "customer_id", "region", "state", "category", "sub_category",
@@ -93,7 +93,7 @@ def _breakdown(name: str, grouped: DataFrame) -> DataFrame:
         F.lit(name).alias("breakdown"),
         F.count(F.lit(1)).cast("long").alias("groups"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("lines"),
-        F.sum("t").cast(SUM4).alias("total"),
+        money_sum(F.col("t")).alias("total"),
     )
 
 
@@ -105,21 +105,19 @@ def revenue_reconciliation(fact: DataFrame, dim_product: DataFrame, dim_region:
     matches_facts (unrounded total within 0.005 per group of the fact total).
     Each breakdown is a pre-aggregated group-by; only five rows are combined.
     """
-    s4 = money4("sales")
-
     def grouped(df, *keys):
-        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(s4).alias("t"))
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), money_sum(money("sales")).alias("t"))
 
     by_product = fact.join(dim_product.select("product_sk", "category"), "product_sk")
     by_region = fact.join(dim_region.select("region_sk", "region"), "region_sk")
     behind = by_product.join(dim_region.select("region_sk"), "region_sk")
-    cells = summary.select(F.lit(0).alias("n"), money4("total_sales").alias("t"))
+    cells = summary.select(F.lit(0).alias("n"), money("total_sales").alias("t"))
     summary_lines = behind.agg(F.count(F.lit(1)).alias("lines"))
     summary_row = _breakdown("summary", cells).select("breakdown", "groups", "total").join(
         summary_lines.select("lines", F.lit("summary").alias("breakdown")), "breakdown")
     rows = (
-        _breakdown("facts", fact.select(F.lit(1).alias("n"), s4.alias("t")).groupBy().agg(
-            F.sum("n").alias("n"), F.sum("t").alias("t")))
+        _breakdown("facts", fact.select(F.lit(1).alias("n"), money("sales").alias("t")).groupBy().agg(
+            F.sum("n").alias("n"), money_sum(F.col("t")).alias("t")))
         .unionByName(_breakdown("month", grouped(fact, F.date_format("order_date", "yyyy-MM"))))
         .unionByName(_breakdown("category", grouped(by_product, "category")))
         .unionByName(_breakdown("region", grouped(by_region, "region")))
@@ -127,10 +125,14 @@ def revenue_reconciliation(fact: DataFrame, dim_product: DataFrame, dim_region:
     )
     everything = Window.partitionBy(F.lit(1))
     fact_total = F.max(F.when(F.col("breakdown") == "facts", F.col("total"))).over(everything)
+    exact = lambda total: F.coalesce(total["exact"], F.lit(0).cast(SUM4))
+    amount, fact_amount = half_up_double(F.col("total")), half_up_double(fact_total)
+    only_exact = (F.col("total")["large"] == 0) & (fact_total["large"] == 0)
+    # Plain sums of very large amounts depend on their order in the last digits.
+    nearly = (amount == fact_amount) | (F.abs(amount - fact_amount) <= F.abs(fact_amount) * 1e-9)
     tolerance = F.lit(0.005).cast(SUM4) * F.col("groups")
     return rows.select(
         "breakdown", "groups", "lines",
         half_up_double(F.col("total"), 2).alias("total_sales"),
-        (F.abs(F.coalesce(F.col("total"), F.lit(0).cast(SUM4)) - F.coalesce(fact_total, F.lit(0).cast(SUM4)))
-         <= tolerance).alias("matches_facts"),
+        F.when(only_exact, F.abs(exact(F.col("total")) - exact(fact_total)) <= tolerance).otherwise(nearly).alias("matches_facts"),
     )

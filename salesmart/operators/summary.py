@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.rounding import half_up_double, money4, ratio_half_up
+from salesmart.functions.rounding import half_up_double, money, money_mean, money_ratio, money_sum
 from salesmart.operators.joins import bounded_broadcast
 from salesmart.operators.keys import number_rows
 from salesmart.schemas import AGG_SALES_SUMMARY, conform
@@ -36,13 +36,12 @@ def cell_lines(fact: DataFrame, dim_region: DataFrame, dim_product: DataFrame) -
 def cell_partials(lines: DataFrame) -> DataFrame:
     """Exact additive partial sums per (cell, order_id).
 
-    Columns: the cell, order_id, s_sales, s_profit, s_discount (DECIMAL sums of
-    four-place values) and n_lines.
+    Columns: the cell, order_id, s_sales, s_profit, s_discount (money totals) and n_lines.
     """
     return lines.groupBy(*CELL, "order_id").agg(
-        F.sum(money4("sales")).alias("s_sales"),
-        F.sum(money4("profit")).alias("s_profit"),
-        F.sum(money4("discount")).alias("s_discount"),
+        money_sum(money("sales")).alias("s_sales"),
+        money_sum(money("profit")).alias("s_profit"),
+        money_sum(money("discount")).alias("s_discount"),
         F.count(F.lit(1)).alias("n_lines"),
     )
 
@@ -50,9 +49,9 @@ def cell_partials(lines: DataFrame) -> DataFrame:
 def cell_totals(partials: DataFrame) -> DataFrame:
     """Per cell: exact sums, line count and distinct (non-null) order count."""
     return partials.groupBy(*CELL).agg(
-        F.sum("s_sales").alias("s_sales"),
-        F.sum("s_profit").alias("s_profit"),
-        F.sum("s_discount").alias("s_discount"),
+        money_sum(F.col("s_sales")).alias("s_sales"),
+        money_sum(F.col("s_profit")).alias("s_profit"),
+        money_sum(F.col("s_discount")).alias("s_discount"),
         F.sum("n_lines").alias("n_lines"),
         F.count("order_id").alias("n_orders"),
     )
@@ -60,13 +59,13 @@ def cell_totals(partials: DataFrame) -> DataFrame:
 
 def kpis(totals: DataFrame) -> DataFrame:
     """The five rounded KPIs of each cell from its exact totals."""
-    margin = F.when(F.col("s_sales") == 0, F.lit(0.0)).otherwise(ratio_half_up(F.col("s_profit"), F.col("s_sales")))
+    margin = F.when(half_up_double(F.col("s_sales")) == 0, F.lit(0.0)).otherwise(money_ratio(F.col("s_profit"), F.col("s_sales")))
     return totals.select(
         *CELL,
         half_up_double(F.col("s_sales"), 2).alias("total_sales"),
         half_up_double(F.col("s_profit"), 2).alias("total_profit"),
         F.col("n_orders").cast("long").alias("total_orders"),
-        ratio_half_up(F.col("s_discount"), F.col("n_lines")).alias("avg_discount"),
+        money_mean(F.col("s_discount"), F.col("n_lines")).alias("avg_discount"),
         margin.alias("profit_margin"),
     )
 
