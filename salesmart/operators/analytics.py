@@ -11,10 +11,10 @@ planned as a per-partition top-k before a single small merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.rounding import half_up_double, money, money_mean, money_sum
+from salesmart.functions.rounding import SUM4, half_up_double, money, money_mean, money_sum, ratio_half_up
 from salesmart.operators.joins import bounded_broadcast
 
 
@@ -189,3 +189,62 @@ def approx_monthly_orders(fact: DataFrame, dim_region: DataFrame, rsd: float = 0
         .agg(F.count(F.lit(1)).cast("long").alias("exact_lines"),
              F.approx_count_distinct("order_id", rsd).cast("long").alias("approx_orders"))
     )
+
+
+def _month_number(date: str):
+    """Calendar months since year 0."""
+    return F.year(date) * 12 + F.month(date)
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first order, followed month by month.
+
+    One row per cohort and number of months since with at least one fact: the
+    cohort's size, its customers still buying, their distinct orders and revenue,
+    and the share still buying.  Facts without a customer are left out.
+    """
+    known = fact.where(F.col("customer_sk").isNotNull())
+    first = known.groupBy("customer_sk").agg(F.min("order_date").alias("_first"))
+    cells = (
+        known.join(bounded_broadcast(first), "customer_sk")
+        .groupBy(F.date_format("_first", "yyyy-MM").alias("cohort_month"),
+                 (_month_number("order_date") - _month_number("_first")).cast("int").alias("months_since"))
+        .agg(F.count_distinct("customer_sk").alias("active_customers"), F.count_distinct("order_id").alias("orders"),
+             half_up_double(_money_total("sales"), 2).alias("revenue"))
+    )
+    # Everyone buys in the month of their first order, so that month's row has the cohort's size.
+    start = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_customers", start).select(
+        "cohort_month", "months_since", "cohort_customers", "active_customers", "orders", "revenue",
+        ratio_half_up(F.col("active_customers").cast(SUM4), F.col("cohort_customers").cast(SUM4)).alias("retention"),
+    )
+
+
+def products_bought_together(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, how often, and how much more often than by chance.
+
+    Orders are joined with themselves on their id alone, so the work follows the
+    number of pairs within orders; both sides use the same shuffle.  Names and
+    per-product counts are added after the pairs are counted.
+    """
+    bought = fact.where("order_id IS NOT NULL AND product_sk IS NOT NULL").select("order_id", "product_sk").distinct()
+    n_orders = bought.select(F.count_distinct("order_id")).first()[0]
+    pairs = (
+        bought.withColumnRenamed("product_sk", "_a").join(bought.withColumnRenamed("product_sk", "_b"), "order_id")
+        .where("_a < _b").groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    products = bounded_broadcast(
+        bought.groupBy("product_sk").agg(F.count(F.lit(1)).alias("orders"))
+        .join(dim_product.select("product_sk", "product_id"), "product_sk"))
+
+    def described(side: str) -> DataFrame:
+        return products.select(F.col("product_sk").alias(side), F.struct("product_id", "orders").alias(f"{side}_product"))
+
+    named = pairs.join(described("_a"), "_a").join(described("_b"), "_b").select(
+        "orders_together", F.array_sort(F.array("_a_product", "_b_product")).alias("p"))
+    a, b = F.col("p")[0], F.col("p")[1]
+    return named.select(
+        a["product_id"].alias("product_a"), b["product_id"].alias("product_b"), "orders_together",
+        a["orders"].alias("orders_a"), b["orders"].alias("orders_b"),
+        (F.col("orders_together") * F.lit(float(n_orders)) / (a["orders"].cast("double") * b["orders"])).alias("lift"),
+    )

@@ -70,5 +70,5 @@ CLEAN_COLUMNS = (
 
 
 def clean_sales_lines(staged: DataFrame) -> DataFrame:
-    """clean_sales, projected to the cleaned-line columns."""
-    return clean_sales(staged).select(*CLEAN_COLUMNS)
+    """clean_sales, projected to the cleaned-line columns and, where lines carry it, their delivery_id."""
+    return clean_sales(staged).select(*CLEAN_COLUMNS, *[c for c in staged.columns if c == "delivery_id"])

@@ -9,6 +9,8 @@ report row.  No check runs as a separate scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -179,6 +181,15 @@ def enforce_constraints(audit: DataFrame) -> list[dict]:
     return rows
 
 
+def require_cell_keys(summary: DataFrame) -> DataFrame:
+    """The summary, or ConstraintViolation if a cell lacks its date, region or category."""
+    _, _, not_null = TABLE_KEYS["agg_sales_summary"]
+    broken = summary.where(reduce(or_, [F.col(c).isNull() for c in not_null])).count()
+    if broken:
+        raise ConstraintViolation([{"table_name": "agg_sales_summary", "check": "null_key", "violations": broken, "passed": False}])
+    return summary
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count per table, as (table_name, row_count)."""
     parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

@@ -79,13 +79,14 @@ def init_warehouse(
 class Staged:
     rows: int
     version: int
+    corrupt_rows: int
 
 
 def ingest_to_warehouse(wh: Warehouse, feed: Feed, run_ts: dt.datetime) -> Staged:
     """Replace staging with the feed's typed lines; quarantine the rest.
 
     Writes stg_sales, the corrupt lines and the rejected deliveries in one
-    published version and returns the staged row count.
+    published version and returns how many lines were staged and how many were corrupt.
     """
     ing = stage_lines(feed, run_ts)
     try:
@@ -103,15 +104,16 @@ def publish_staging(wh: Warehouse, staged: DataFrame, corrupt: DataFrame, run_ts
     if rejected is not None:
         run.write("rejected_deliveries", rejected)
     rows = wh.spark.read.parquet(run.tables["stg_sales"][0]).count()
-    version = run.publish({"step": "ingest", "staged_rows": rows, "ingested_at": str(run_ts)})
-    return Staged(rows, version)
+    corrupt_rows = wh.spark.read.parquet(run.tables[QUARANTINE][0]).count()
+    version = run.publish({"step": "ingest", "staged_rows": rows, "corrupt_rows": corrupt_rows, "ingested_at": str(run_ts)})
+    return Staged(rows, version, corrupt_rows)
 
 
-def ingest_csv_to_warehouse(wh: Warehouse, path, run_ts: dt.datetime) -> Staged:
-    """Replace staging with the typed lines of headed CSV files."""
+def ingest_csv_to_warehouse(wh: Warehouse, path, run_ts: dt.datetime, multi_line: bool = False) -> Staged:
+    """Replace staging with the typed lines of headed CSV files; ``multi_line`` allows quoted line breaks."""
     from salesmart.sources.csv import stage_csv
 
-    staged, corrupt = stage_csv(wh.spark, path, run_ts)
+    staged, corrupt = stage_csv(wh.spark, path, run_ts, multi_line)
     return publish_staging(wh, staged, corrupt, run_ts)
 
 

@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from salesmart.operators import analytics, audits
 from salesmart.operators.clean import clean_sales_lines
 from salesmart.operators.facts import sales_star_lines
-from salesmart.operators.quality import constraint_audit, enforce, quality_check_rows, quality_report
+from salesmart.operators.quality import constraint_audit, enforce, quality_check_rows, quality_report, require_cell_keys
 from salesmart.operators.summary import CELL, KPI
 from salesmart.plans import build as buildmod
 from salesmart.plans import channels
 from salesmart.plans import pipeline
 from salesmart.plans.reconcile import delivery_reconciliation as _delivery_recon
 from salesmart.plans.reconcile import row_reconciliation as _row_recon
-from salesmart.plans.replay import replay_into
+from salesmart.plans.replay import LOG, replay_into
+from salesmart.plans.restate import changed_cells, restate
 from salesmart.session import scratch_path
 from salesmart.sources import feed as feedmod
 from salesmart.sources.warehouse import QUARANTINE, Warehouse
@@ -228,7 +229,8 @@ def sales_star_lines_job(spark, source_dir):
 # -- summaries ---------------------------------------------------------------
 
 def sales_summary(spark, source_dir):
-    return _fresh(spark, source_dir).read("agg_sales_summary")
+    """The summary of a first load; an error if a cell has no category."""
+    return require_cell_keys(_fresh(spark, source_dir).read("agg_sales_summary"))
 
 
 def daily_sales_summary(spark, source_dir):
@@ -243,15 +245,34 @@ def summary_upsert_job(spark, source_dir):
     return wh.read("agg_sales_summary")
 
 
-def replay_deliveries(spark, source_dir):
-    """Replay the feed over the stored state into a warehouse; the final summary.
+def _replayed(spark, source_dir) -> Warehouse:
+    """The feed replayed over the stored state.
 
     As for the reports, the audit is not enforced, so that dirty feeds can be looked into.
     """
     wh = Warehouse(spark, scratch_path(spark, "warehouse-replay"))
     buildmod.init_warehouse(spark, wh, stored=stored_tables(spark, source_dir))
     replay_into(wh, open_feed(spark, source_dir), buildmod.run_time(), audit=False)
-    return wh.read("agg_sales_summary").select(*CELL, *KPI)
+    return wh
+
+
+def replay_deliveries(spark, source_dir):
+    """The summary after loading deliveries one by one."""
+    return _replayed(spark, source_dir).read("agg_sales_summary").select(*CELL, *KPI)
+
+
+def delivery_load_log(spark, source_dir):
+    """What became of each delivery when they are loaded one by one, and what it added."""
+    return _replayed(spark, source_dir).read(LOG).select(
+        "load_no", "delivery_id", "file_name", "outcome", "staged_lines", "new_facts", "new_customers", "new_products", "new_regions")
+
+
+def restate_corrected_files(spark, source_dir):
+    """Summary cells that change when corrected re-sends replace the files they correct."""
+    old = sales_summary(spark, source_dir)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse-restated"))
+    restate(wh, open_feed(spark, source_dir), buildmod.run_time())
+    return changed_cells(old, require_cell_keys(wh.read("agg_sales_summary")))
 
 
 # -- pipeline runs -----------------------------------------------------------
@@ -303,11 +324,11 @@ def daily_load_restart(spark, source_dir, stop_at: str = "write:fact_sales"):
 # -- BI queries ----------------------------------------------------------------
 
 def daily_revenue_by_region(spark, source_dir):
-    return analytics.daily_revenue_by_region(sales_summary(spark, source_dir))
+    return analytics.daily_revenue_by_region(_fresh(spark, source_dir).read("agg_sales_summary"))
 
 
 def category_revenue(spark, source_dir):
-    return analytics.category_revenue(sales_summary(spark, source_dir))
+    return analytics.category_revenue(_fresh(spark, source_dir).read("agg_sales_summary"))
 
 
 def top_customers(spark, source_dir):
@@ -352,6 +373,15 @@ def customer_purchase_profile(spark, source_dir):
     return analytics.customer_purchase_profile(wh.read("fact_sales"), wh.read("dim_customer"))
 
 
+def customer_cohorts(spark, source_dir):
+    return analytics.customer_cohorts(_fresh(spark, source_dir).read("fact_sales"))
+
+
+def products_bought_together(spark, source_dir):
+    wh = _fresh(spark, source_dir)
+    return analytics.products_bought_together(wh.read("fact_sales"), wh.read("dim_product"))
+
+
 def approx_monthly_orders(spark, source_dir):
     wh = _fresh(spark, source_dir)
     return analytics.approx_monthly_orders(wh.read("fact_sales"), wh.read("dim_region"))

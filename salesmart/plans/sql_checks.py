@@ -524,3 +524,63 @@ SELECT p.resend_id AS delivery_id, p.file_name, p.original_id AS original_delive
        CAST(coalesce(matched_lines, 0) AS BIGINT) AS matched_lines, CAST(coalesce(changed_lines, 0) AS BIGINT) AS changed_lines,
        CAST(coalesce(missing_lines, 0) AS BIGINT) AS missing_lines, CAST(coalesce(added_lines, 0) AS BIGINT) AS added_lines
 FROM pairs p LEFT JOIN c USING (resend_id)"""
+
+
+CUSTOMER_COHORTS = FRESH + """
+, known AS (SELECT * FROM fact WHERE customer_sk IS NOT NULL),
+born AS (SELECT customer_sk, min(order_date) AS d0 FROM known GROUP BY 1),
+size AS (SELECT strftime(d0, '%Y-%m') AS cohort_month, count(*) AS cohort_customers FROM born GROUP BY 1),
+cell AS (
+  SELECT strftime(d0, '%Y-%m') AS cohort_month, CAST(date_diff('month', d0, order_date) AS INTEGER) AS months_since,
+         count(DISTINCT customer_sk) AS active_customers, count(DISTINCT order_id) AS orders,
+         CAST(round(sum(CAST(sales AS DECIMAL(28,4))), 2) AS DOUBLE) AS revenue
+  FROM known JOIN born USING (customer_sk) GROUP BY 1, 2)
+SELECT cohort_month, months_since, cohort_customers, active_customers, orders, revenue,
+       """ + _ratio("active_customers", "cohort_customers") + """ AS retention
+FROM cell JOIN size USING (cohort_month)"""
+
+PRODUCTS_BOUGHT_TOGETHER = FRESH + """
+, b AS (SELECT DISTINCT order_id, product_id FROM fact JOIN dim_product USING (product_sk) WHERE order_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY 1),
+pair AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS together
+         FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT a AS product_a, b AS product_b, together AS orders_together, na.orders AS orders_a, nb.orders AS orders_b,
+       together * CAST((SELECT count(DISTINCT order_id) FROM b) AS DOUBLE) / (CAST(na.orders AS DOUBLE) * nb.orders) AS lift
+FROM pair JOIN n na ON na.product_id = a JOIN n nb ON nb.product_id = b"""
+
+DELIVERY_LOAD_LOG = _with(_REPLAY_FEED) + """
+, src AS (SELECT delivery_id, row_number() OVER (ORDER BY delivered_at, delivery_id, line_no) AS row_id
+          FROM good WHERE delivery_id IN (SELECT delivery_id FROM gate)),
+won AS (SELECT c.*, s.delivery_id FROM clean c JOIN src s USING (row_id)),
+cust AS (SELECT arg_min(delivery_id, row_id) AS delivery_id FROM won WHERE customer_id IS NOT NULL
+           AND customer_id NOT IN (SELECT customer_id FROM stored_dim_customer) GROUP BY customer_id),
+prod AS (SELECT arg_min(delivery_id, row_id) AS delivery_id FROM won WHERE product_id IS NOT NULL
+           AND product_id NOT IN (SELECT product_id FROM stored_dim_product) GROUP BY product_id),
+reg AS (SELECT arg_min(delivery_id, row_id) AS delivery_id FROM won w WHERE region IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM stored_dim_region s WHERE s.region = w.region AND s.state IS NOT DISTINCT FROM w.state)
+        GROUP BY region, state)
+SELECT row_number() OVER (ORDER BY d.delivered_at, d.delivery_id) AS load_no, d.delivery_id, d.file_name,
+       CASE WHEN NOT c.accepted THEN 'header_rejected'
+            WHEN d.delivery_id NOT IN (SELECT delivery_id FROM gate) THEN 'gate_failed' ELSE 'loaded' END AS outcome,
+       (SELECT count(*) FROM good g WHERE g.delivery_id = d.delivery_id) AS staged_lines,
+       (SELECT count(*) FROM won g WHERE g.delivery_id = d.delivery_id) AS new_facts,
+       (SELECT count(*) FROM cust g WHERE g.delivery_id = d.delivery_id) AS new_customers,
+       (SELECT count(*) FROM prod g WHERE g.delivery_id = d.delivery_id) AS new_products,
+       (SELECT count(*) FROM reg g WHERE g.delivery_id = d.delivery_id) AS new_regions
+FROM deliv d JOIN chk2 c USING (delivery_id)"""
+
+_KPIS = ("total_sales", "total_profit", "total_orders", "avg_discount", "profit_margin")
+_STAYING = FRESH.replace("JOIN chk2 c USING (delivery_id) WHERE c.accepted)", """JOIN chk2 c USING (delivery_id)
+  WHERE c.accepted AND f.delivery_id NOT IN (SELECT delivery_id FROM withdrawn))""").replace("txt AS (", """sent AS (
+  SELECT d.delivery_id, d.file_name, d.delivered_at,
+         CASE WHEN d.file_name LIKE '%\\_v2.csv' ESCAPE '\\' THEN regexp_replace(d.file_name, '_v2[.]csv$', '.csv') END AS corrects
+  FROM deliv d JOIN chk2 c USING (delivery_id) WHERE c.accepted),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY corrects ORDER BY delivered_at DESC, delivery_id DESC) AS r
+           FROM sent WHERE corrects IS NOT NULL),
+withdrawn AS (SELECT delivery_id FROM ranked WHERE r > 1
+              UNION SELECT delivery_id FROM sent WHERE file_name IN (SELECT corrects FROM ranked)),
+txt AS (""", 1)
+RESTATE_CORRECTED_FILES = f"""
+SELECT agg_date, region, category, {", ".join(f"o.{k} AS old_{k}" for k in _KPIS)}, {", ".join(f"n.{k} AS new_{k}" for k in _KPIS)}
+FROM ({SALES_SUMMARY}) o FULL JOIN ({_STAYING}SELECT * FROM summary) n USING (agg_date, region, category)
+WHERE {" OR ".join(f"o.{k} IS DISTINCT FROM n.{k}" for k in _KPIS)}"""

@@ -57,6 +57,10 @@ CASES = [
     ("replay_deliveries", jobs.replay_deliveries, sq.REPLAY_DELIVERIES, {}),
     ("constraint_audit", jobs.constraint_audit_job, sq.CONSTRAINT_AUDIT, {}),
     ("init_warehouse", jobs.init_warehouse_job, sq.INIT_WAREHOUSE, {}),
+    ("customer_cohorts", jobs.customer_cohorts, sq.CUSTOMER_COHORTS, {}),
+    ("products_bought_together", jobs.products_bought_together, sq.PRODUCTS_BOUGHT_TOGETHER, {}),
+    ("delivery_load_log", jobs.delivery_load_log, sq.DELIVERY_LOAD_LOG, {}),
+    ("restate_corrected_files", jobs.restate_corrected_files, sq.RESTATE_CORRECTED_FILES, {}),
     ("late_lines", jobs.late_lines, sq.LATE_LINES, {}),
     ("channel_delivery_health", jobs.channel_delivery_health, sq.CHANNEL_DELIVERY_HEALTH, {}),
     ("resend_changes", jobs.resend_changes, sq.RESEND_CHANGES, {}),
@@ -68,6 +72,9 @@ LOADS = [
     ("daily_load", jobs.daily_load, sq.DAILY_LOAD),
 ]
 
+# The dirty tables have a product without a category, which no summary cell may lack.
+NEED_CATEGORIES = {"sales_summary", "restate_corrected_files"}
+
 ORDERED = {"category_revenue", "top_customers", "monthly_trend", "daily_trend", "category_performance",
            "region_revenue", "top_subcategories", "top_products"}
 
@@ -92,6 +99,10 @@ def test_job_matches_sql(spark, sf001, duck001, name, job, sql, tol):
 @pytest.mark.parametrize("name,job,sql,tol", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql_on_dirty_tables(spark, odd, duck_odd, name, job, sql, tol):
     """The same statements over a copy of the tables with nulls, repeated rows and keys."""
+    if name in NEED_CATEGORIES:
+        with pytest.raises(ConstraintViolation, match="agg_sales_summary"):
+            job(spark, odd)
+        return
     expected = duck_odd.execute(sql).df()
     actual = job(spark, odd).toPandas()
     assert_same_rows(actual, expected, tol=tol, ordered=name in ORDERED)
