@@ -2,55 +2,53 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.scratch import stored
-from salesmart.llm.words import hashed_words, mixed
+from salesmart.llm.words import hashed_words
 
-#: Random walks, and samples of SAMPLED steps taken from each.
-WALKS, SAMPLES, SAMPLED = 2, 6, 4
-#: Items are looked up by size class; a class starts at each of these numbers of words.
-CLASSES = (8, 16, 32)
-SLOTS = 1 << 16
+#: Items of fewer words are ignored.
+SHORTEST = 8
+#: A piece of an item is looked up by this many of its words at most.
+WIDEST = 8
+#: Cells of the tables in which edit distances are computed at once.
+CELLS = 1 << 19
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-_draw = np.random.default_rng(17)
-#: Steps read by each sample.  A walk needs about two steps a word, so these stay within the class's smallest item.
-STEPS = {
-    (walk, size, sample): np.sort(_draw.choice(size * 3 // 2, SAMPLED, replace=False))
-    for walk in range(WALKS) for size in CLASSES for sample in range(SAMPLES)
-}
 
+def pieces(length: int, edits: int) -> list[tuple[int, int]]:
+    """Start and width of the pieces of an item, one of which outlasts any ``edits`` edits.
 
-def walk_places(hashes: np.ndarray, walk: int, steps: int) -> list[np.ndarray]:
-    """Where a walk that starts at each word stands at each step.
-
-    A walk reads the word where it stands, then stays or moves on by one; the word and
-    the step's number decide.  Two texts that differ by an inserted or missing word
-    fall into step again soon, so a small edit distance becomes a small number of
-    steps at which the words read differ.
+    An edit changes one piece at most, so one piece more than there are edits suffices.
     """
-    coin = mixed(hashes + np.uint64(walk + 1))
-    at, places = np.arange(len(hashes)), []
-    for step in range(steps):
-        places.append(at)
-        at = np.minimum(at + ((coin[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64), len(hashes) - 1)
-    return places
+    cuts = [i * length // (edits + 1) for i in range(edits + 2)]
+    return [(a, min(b - a, WIDEST)) for a, b in zip(cuts, cuts[1:])]
+
 
+def edit_distances(items: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """The fewest words to insert, delete or replace to turn each item into some run of words in its region.
 
-def edit_distance(item: np.ndarray, region: np.ndarray) -> int:
-    """The fewest words to insert, delete or replace to turn ``item`` into some run of words in ``region``."""
-    along = np.arange(len(region) + 1)
-    row = np.zeros_like(along)
-    for i, word in enumerate(item, 1):
-        step = np.minimum(row[1:] + 1, row[:-1] + (region != word))
-        row = np.minimum.accumulate(np.concatenate(([i], step)) - along) + along
-    return int(row.min())
+    Items and regions are columns.  ``lengths`` are those of the items; what follows in
+    a column is not read.  Shorter regions end in zeros, which equal no word.
+    """
+    along = np.arange(len(regions) + 1, dtype=np.int32)[:, None]
+    row = np.zeros((len(regions) + 1, len(lengths)), np.int32)
+    best = np.zeros(len(lengths), np.int32)
+    for i in range(1, int(lengths.max(initial=0)) + 1):
+        step = np.minimum(row[1:] + 1, row[:-1] + (regions != items[i - 1]))
+        row[0], row[1:] = i, step
+        row -= along
+        np.minimum.accumulate(row, axis=0, out=row)
+        row += along
+        ends = np.flatnonzero(lengths == i)
+        best[ends] = row[:, ends].min(axis=0)
+    return best
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text", tolerance: float = 0.2) -> DataFrame:
@@ -62,10 +60,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     common to prove a leak and are ignored.  Null texts hold nothing; rows without an
     id are not reported.
 
-    Random walks turn edit distance into the number of differing steps.  At every word
-    of every document a few steps of each walk are compared with those of all items;
-    where one sample agrees in full, the exact edit distance decides.  What tasks get
-    to know of the items is a set of flags of fixed size, however many items there are.
+    No such pair is missed: an item is cut along its whole length into one piece more
+    than it may have edits, so each leak holds a piece unchanged.  Documents are looked
+    up by all pieces, and around each one found the exact edit distance decides.  What
+    tasks get to know of the items is a filter of bounded size, however many there are.
     """
     spark = docs.sparkSession
 
@@ -75,69 +73,89 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
                 rows = []
                 for i in range(words.last - words.first):
                     h = words.hashes[words.bounds[i] : words.bounds[i + 1]]
-                    if len(h) < CLASSES[0]:
+                    if len(h) < SHORTEST:
                         continue
-                    size = max(c for c in CLASSES if c <= len(h))
-                    for walk in range(WALKS):
-                        places = walk_places(h, walk, size * 3 // 2)
-                        for sample in range(SAMPLES):
-                            read = np.array([h[places[s][0]] for s in STEPS[walk, size, sample]])
-                            rows.append((batch.column("item")[words.first + i].as_py(), walk, size, sample, int(_key(read[:, None], walk, size, sample)[0].view(np.int64)), (read % np.uint64(SLOTS)).tolist(), h.view(np.int64).tolist()))
-                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())))], names=["item", "walk", "size", "sample", "key", "slots", "words"])
+                    edits = math.floor(tolerance * len(h))
+                    for start, width in pieces(len(h), edits):
+                        key = _keys(h[start : start + width], width)[0]
+                        rows.append((batch.column("item")[words.first + i].as_py(), int(key.view(np.int64)), width, start + edits, len(h) - start + edits, edits, h.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(fields)], schema=fields)
 
+    fields = pa.schema([("item", pa.int64()), ("key", pa.int64()), *((k, pa.int32()) for k in ("width", "before", "after", "edits")), ("words", pa.list_(pa.int64()))])
     wanted = items.select(F.col(item_column).cast("long").alias("item"), F.col(item_text).cast("binary").alias("text"))
-    keys = stored(wanted.mapInArrow(item_keys, "item long, walk int, size int, sample int, key long, slots array<long>, words array<long>"), "items")
-    flags = {k: np.zeros((SAMPLED, SLOTS), bool) for k in STEPS}
-    for r in keys.select("walk", "size", "sample", F.posexplode("slots").alias("n", "slot")).distinct().collect():
-        flags[r.walk, r.size, r.sample][r.n, r.slot] = True
-    longest = {r["size"]: r.longest for r in keys.groupBy("size").agg(F.max(F.size("words")).alias("longest")).collect()}
-    shared = spark.sparkContext.broadcast({k: v for k, v in flags.items() if v.any()})
+    keys = stored(wanted.mapInArrow(item_keys, "item long, key long, width int, before int, after int, edits int, words array<long>"), "items")
+    known = keys.groupBy("width").count().collect()
+    widths = {r.width for r in known}
+    slots = 1 << min(24, max(16, (256 * sum(r["count"] for r in known)).bit_length()))
+    # how many words around a piece may belong to its item, as the number's bits; no bits after it: no such piece
+    reach = np.zeros((2, slots), np.uint8)
+    places = F.explode(F.array(F.col("key").bitwiseAND(slots - 1), F.shiftrightunsigned("key", 40).bitwiseAND(slots - 1))).alias("slot")
+    marked = keys.select(places, "before", "after").groupBy("slot").agg(F.max("before").alias("before"), F.max("after").alias("after")).toPandas()
+    reach[:, marked["slot"].to_numpy(np.int64)] = np.frexp(marked[["before", "after"]].to_numpy(float).T)[1]
+    shared = spark.sparkContext.broadcast(reach)
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        before, after = shared.value
+        last = np.uint64(slots - 1)
         for batch in batches:
             for words in hashed_words(batch.column("text")):
-                h = words.hashes
-                found: list[tuple[np.ndarray, np.ndarray, int]] = []
-                slots = (h % np.uint64(SLOTS)).astype(np.int64)
-                for walk in range(WALKS if len(h) else 0):
-                    places = walk_places(h, walk, max((s for w, s, _ in known if w == walk), default=0) * 3 // 2)
-                    for (w, size, sample), seen in known.items():
-                        if w == walk:
-                            steps, at = STEPS[w, size, sample], None
-                            for k in reversed(range(SAMPLED)):  # few windows are left after the first step
-                                read = slots[places[steps[k]]] if at is None else slots[places[steps[k]][at]]
-                                hit = np.flatnonzero(seen[k][read])
-                                at = hit if at is None else at[hit]
-                            if len(at):
-                                found.append((at, _key(np.stack([h[places[s][at]] for s in steps]), w, size, sample), int(longest[size] * (1 + tolerance)) + 1))
-                at = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int64)
-                doc = np.searchsorted(words.bounds, at, "right") - 1
-                reach = np.repeat([f[2] for f in found], [len(f[0]) for f in found]).astype(np.int64)
-                since, upto = np.maximum(at - (reach * tolerance).astype(np.int64), words.bounds[doc]), np.minimum(at + reach, words.bounds[doc + 1])
-                ids = batch.column("doc")[words.first : words.last].take(pa.array(doc))
-                regions = pa.array([h[a:b].view(np.int64) for a, b in zip(since, upto, strict=True)], pa.list_(pa.int64()))
-                key = np.concatenate([f[1] for f in found]).view(np.int64) if found else at
-                yield pa.RecordBatch.from_arrays([ids, pa.array(at - words.bounds[doc]), pa.array(key), regions], names=["doc", "start", "key", "region"])
+                h, found = words.hashes, []
+                for width in widths:
+                    key = _keys(h, width)
+                    at = np.flatnonzero(after[key & last])
+                    at = at[after[key[at] >> np.uint64(40) & last] > 0]
+                    doc = np.searchsorted(words.bounds, at, "right") - 1
+                    whole = at + width <= words.bounds[doc + 1]
+                    found.append((at[whole], doc[whole], key[at[whole]]))
+                at, doc, key = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
+                for i in range(0, len(at), 4096):
+                    a, d, k = (x[i : i + 4096] for x in (at, doc, key))
+                    one, two = k & last, k >> np.uint64(40) & last
+                    since = np.maximum(a - (1 << np.minimum(before[one], before[two]).astype(np.int64)), words.bounds[d])
+                    upto = np.minimum(a + (1 << np.minimum(after[one], after[two]).astype(np.int64)), words.bounds[d + 1])
+                    ends = np.concatenate(([0], np.cumsum(upto - since)))
+                    region = h[np.arange(ends[-1]) + np.repeat(since - ends[:-1], upto - since)].view(np.int64)
+                    ids = batch.column("doc")[words.first : words.last].take(pa.array(d))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(k.view(np.int64)), pa.array((a - since).astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(region))], names=["doc", "key", "at", "region"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, before, after, edits = (batch.column(k).to_numpy() for k in ("at", "before", "after", "edits"))
+            words, first = _lists(batch.column("words"))
+            region, begin = _lists(batch.column("region"))
+            lengths = np.diff(first)
+            since, upto = begin[:-1] + np.maximum(at - before, 0), np.minimum(begin[:-1] + at + after, begin[1:])
+            distance, order, i = np.zeros(len(at), np.int32), np.argsort(lengths, kind="stable"), 0
+            while i < len(order):
+                longest = int(lengths[order[min(i + 4096, len(order)) - 1]])
+                some = order[i : i + min(4096, max(1, CELLS // (2 * longest)))]
+                distance[some] = edit_distances(_columns(words, first[some], first[some + 1]), lengths[some], _columns(region, since[some], upto[some]))
+                i += len(some)
+            near = np.flatnonzero(distance <= edits)
+            yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(near)), batch.column("item").take(pa.array(near)), pa.array(distance[near]), pa.array(lengths[near].astype(np.int32))], names=["doc_id", "item_id", "distance", "item_words"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("binary").alias("text")).where("doc is not null")
-    pairs = texts.mapInArrow(candidates, "doc long, start long, key long, region array<long>").join(keys.select("key", "item", "words"), "key")
-
-    @F.pandas_udf("int")
-    def distance(words: pd.Series, region: pd.Series) -> pd.Series:
-        return words.combine(region, edit_distance)
-
-    near = pairs.dropDuplicates(["doc", "start", "item"]).withColumn("distance", distance("words", "region"))
-    return (
-        near.where(F.col("distance") <= F.floor(tolerance * F.size("words")))
-        .groupBy(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"))
-        .agg(F.min("distance").alias("distance"), F.first(F.size("words")).alias("item_words"))
-    )
-
-
-def _key(read: np.ndarray, walk: int, size: int, sample: int) -> np.ndarray:
-    """One hash for the words read at the steps of a sample."""
-    key = np.full(read.shape[1], walk * 1000 + size * 10 + sample, np.uint64)
-    for words in read:
-        key = mixed(key + words)
-    return key
+    pairs = texts.mapInArrow(candidates, "doc long, key long, at int, region array<long>").join(keys.drop("width"), "key")
+    near = pairs.mapInArrow(compare, "doc_id long, item_id long, distance int, item_words int")
+    return near.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"), F.first("item_words").alias("item_words"))
+
+
+def _keys(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash for each run of ``width`` words."""
+    n = max(0, len(words) - width + 1)
+    key = np.zeros(n, np.uint64)
+    for i in range(width):
+        key *= _FACTOR
+        key += words[i : i + n]
+    return key ^ (key >> np.uint64(29))
+
+
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and where each list begins in them."""
+    return column.values.to_numpy(), column.offsets.to_numpy().astype(np.int64)
+
+
+def _columns(values: np.ndarray, since: np.ndarray, upto: np.ndarray) -> np.ndarray:
+    """Runs of values side by side as columns, filled up with zeros."""
+    at = since + np.arange(int((upto - since).max(initial=0)))[:, None]
+    return np.where(at < upto, values[np.minimum(at, len(values) - 1)], 0)
