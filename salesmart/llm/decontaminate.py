@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.scratch import stored
-from salesmart.llm.words import hashed_words
+from salesmart.llm.words import hashed_words, mixed
 
-#: Items of fewer words are ignored.
+#: Items of fewer words are found only if nothing is changed.
 SHORTEST = 8
 #: A piece of an item is looked up by this many of its words at most.
 WIDEST = 8
@@ -56,9 +56,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
 
     An item is found if a run of the document's words turns into it with at most
     ``tolerance`` times its length in inserted, missing or replaced words.  Words end
-    at white space, and A-Z is lower-cased.  Items of fewer than 8 words are too
-    common to prove a leak and are ignored.  Null texts hold nothing; rows without an
-    id are not reported.
+    at white space, and A-Z is lower-cased.  Items of fewer than 8 words must
+    occur unchanged, as a few edits would make them any common phrase.  Null texts hold
+    nothing; rows without an id are not reported.
 
     No such pair is missed: an item is cut along its whole length into one piece more
     than it may have edits, so each leak holds a piece unchanged.  Documents are looked
@@ -73,9 +73,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
                 rows = []
                 for i in range(words.last - words.first):
                     h = words.hashes[words.bounds[i] : words.bounds[i + 1]]
-                    if len(h) < SHORTEST:
+                    if not len(h):
                         continue
-                    edits = math.floor(tolerance * len(h))
+                    edits = math.floor(tolerance * len(h)) if len(h) >= SHORTEST else 0
                     for start, width in pieces(len(h), edits):
                         key = _keys(h[start : start + width], width)[0]
                         rows.append((batch.column("item")[words.first + i].as_py(), int(key.view(np.int64)), width, start + edits, len(h) - start + edits, edits, h.view(np.int64)))
@@ -106,7 +106,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
                     at = at[after[key[at] >> np.uint64(40) & last] > 0]
                     doc = np.searchsorted(words.bounds, at, "right") - 1
                     whole = at + width <= words.bounds[doc + 1]
-                    found.append((at[whole], doc[whole], key[at[whole]]))
+                    at, doc, key = at[whole], doc[whole], key[at[whole]]
+                    if width < SHORTEST:  # a piece that is a short item in full proves it at once, and further copies add nothing
+                        full = np.minimum(before[key & last], before[key >> np.uint64(40) & last]) == 0
+                        once = np.unique(mixed(key[full] + doc[full].astype(np.uint64)), return_index=True)[1]
+                        some = np.concatenate((np.flatnonzero(~full), np.flatnonzero(full)[once]))
+                        at, doc, key = at[some], doc[some], key[some]
+                    found.append((at, doc, key))
                 at, doc, key = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
                 for i in range(0, len(at), 4096):
                     a, d, k = (x[i : i + 4096] for x in (at, doc, key))
