@@ -1,4 +1,4 @@
-"""A gated recurrent network over a small vocabulary, in numpy, with a class-factored softmax.
+"""A gated recurrent network over a vocabulary of any size, in numpy, with a class-factored softmax.
 
 Arrays hold a column for each word of a window, step by step, and results go to
 arrays made once: allocating them anew would take longer than the arithmetic.
@@ -6,13 +6,13 @@ arrays made once: allocating them anew would take longer than the arithmetic.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-#: Output classes, words in each, and units of the hidden state.
-CLASSES, MEMBERS, UNITS = 32, 32, 8
-ITEMS = CLASSES * MEMBERS
+#: Units of the hidden state.
+UNITS = 24
 #: Documents read side by side, and words between updates.  The state goes on from one window to the next.
 LANES, WINDOW = 256, 32
 RATE = 0.01
@@ -21,11 +21,15 @@ Network = dict[str, np.ndarray]
 
 
 def new_network(counts: np.ndarray) -> Network:
-    """A network that begins by predicting each item in proportion to its count."""
-    draw = np.random.default_rng(3)
-    share = (counts + 1e-3).reshape(CLASSES, MEMBERS) / (counts + 1e-3).sum()
+    """A network that begins by predicting each item in proportion to its count.
+
+    Items are dealt to as many classes as each has members: the fewest outputs for a word.
+    """
+    draw, side = np.random.default_rng(3), math.isqrt(len(counts) - 1) + 1
+    counts = np.pad(counts, (0, side * side - len(counts))) + 1e-3
+    share = counts.reshape(side, side) / counts.sum()
     small = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
-    net = {"input": small(3 * UNITS, ITEMS), "state": small(3 * UNITS, UNITS), "class": small(CLASSES, UNITS + 1) / 10, "word": small(CLASSES, MEMBERS, UNITS + 1) / 10}
+    net = {"input": small(3 * UNITS, side * side), "state": small(3 * UNITS, UNITS), "class": small(side, UNITS + 1) / 10, "word": small(side, side, UNITS + 1) / 10}
     net["class"][:, -1] = np.log(share.sum(axis=1))
     net["word"][:, :, -1] = np.log(share / share.sum(axis=1, keepdims=True))
     return net
@@ -76,9 +80,9 @@ def _windows(texts: Iterable[tuple[object, np.ndarray]]) -> Iterator[tuple[np.nd
 class _Window:
     """Space for the values of one window."""
 
-    def __init__(self, lanes: int = LANES) -> None:
-        n = lanes * WINDOW
-        rows = {"old": UNITS, "gates": 2 * UNITS, "back": UNITS, "new": UNITS, "out": UNITS + 1, "to_gates": 3 * UNITS, "to_state": 3 * UNITS, "kind": CLASSES, "member": MEMBERS}
+    def __init__(self, net: Network, lanes: int = LANES) -> None:
+        n, (classes, members, _) = lanes * WINDOW, net["word"].shape
+        rows = {"old": UNITS, "gates": 2 * UNITS, "back": UNITS, "new": UNITS, "out": UNITS + 1, "to_gates": 3 * UNITS, "to_state": 3 * UNITS, "kind": classes, "member": members}
         for name, height in rows.items():
             setattr(self, name, np.zeros((height, n), np.float32))
         self.out[-1] = 1  # the bias of the output layers
@@ -125,17 +129,18 @@ def _softmax(x: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _predict(net: Network, states: np.ndarray, items: np.ndarray, w: _Window, grads: Network | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each item given the state: that of its class times that within the class."""
-    order = np.argsort(items // MEMBERS, kind="stable")
+    classes, members, _ = net["word"].shape
+    order = np.argsort(items // members, kind="stable")
     items, states, n = items[order], np.take(states, order, axis=1), len(items)
-    kind = items // MEMBERS
-    cuts = np.searchsorted(kind, np.arange(CLASSES + 1))
-    parts = [(c, slice(cuts[c], cuts[c + 1])) for c in range(CLASSES) if cuts[c] < cuts[c + 1]]
-    of_kind, of_member = w.kind.ravel()[: CLASSES * n].reshape(CLASSES, n), w.member.ravel()[: MEMBERS * n].reshape(MEMBERS, n)
+    kind = items // members
+    cuts = np.searchsorted(kind, np.arange(classes + 1))
+    parts = [(c, slice(cuts[c], cuts[c + 1])) for c in range(classes) if cuts[c] < cuts[c + 1]]
+    of_kind, of_member = w.kind.ravel()[: classes * n].reshape(classes, n), w.member.ravel()[: members * n].reshape(members, n)
     np.matmul(net["class"], states, out=of_kind)
     for c, s in parts:
         np.matmul(net["word"][c], states[:, s], out=of_member[:, s])
     log_p, back = np.empty(n), np.argsort(order)
-    log_p[order] = _softmax(of_kind, kind) + _softmax(of_member, items % MEMBERS)
+    log_p[order] = _softmax(of_kind, kind) + _softmax(of_member, items % members)
     if grads is None:
         return log_p, None
     grads["class"], grads["word"] = of_kind @ states.T, np.zeros_like(net["word"])
@@ -148,12 +153,12 @@ def _predict(net: Network, states: np.ndarray, items: np.ndarray, w: _Window, gr
 
 def train(net: Network, texts: Iterable[tuple[object, np.ndarray]]) -> int:
     """Improve a network in place by truncated backpropagation through time; returns the number of items read."""
-    w, state, read = _Window(), np.zeros((UNITS, LANES), np.float32), 0
+    w, state, read = _Window(net), np.zeros((UNITS, LANES), np.float32), 0
     first, second = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
     for step, (before, items, begins, _, left) in enumerate(_windows(texts), 1):
         lanes = before.shape[1]
         if left:
-            w, state = _Window(lanes), state[:, left]
+            w, state = _Window(net, lanes), state[:, left]
         if step == 1 or left:
             above, later, spare = (np.zeros((UNITS, n), np.float32) for n in (lanes * WINDOW, lanes, lanes))
         state = _read(net, before, begins, state, w)
@@ -203,10 +208,10 @@ def train(net: Network, texts: Iterable[tuple[object, np.ndarray]]) -> int:
 
 def score(net: Network, texts: Iterable[tuple[object, np.ndarray]]) -> Iterator[tuple[object, float]]:
     """The natural log-likelihood of each whole text, in the order in which they end."""
-    w, state, sums = _Window(), np.zeros((UNITS, LANES), np.float32), {}
+    w, state, sums = _Window(net), np.zeros((UNITS, LANES), np.float32), {}
     for before, items, begins, pieces, left in _windows(texts):
         if left:
-            w, state = _Window(len(left)), state[:, left]
+            w, state = _Window(net, len(left)), state[:, left]
         state = _read(net, before, begins, state, w)
         real = np.flatnonzero(items.ravel() >= 0)
         log_p = np.zeros(items.size)

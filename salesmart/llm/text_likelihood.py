@@ -10,12 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.gated_network import ITEMS, Network, new_network, score, train
+from salesmart.llm.gated_network import Network, new_network, score, train
 from salesmart.llm.scratch import stored
 from salesmart.llm.words import Words, hashed_words
 
 #: Words of at least this share of all tokens are known to every task: a million at most.
 COMMON = 1e-6
+#: The network's own words grow with the square root of the corpus: so many times the root, within what a task can hold.
+OWN, MOST_OWN = 2, 1 << 18
+#: A network is trained on so many tokens for each of its items at least, so that all networks to be averaged stay smaller than the corpus.
+READ = 200
 #: Times that the networks trained on separate parts of the corpus are averaged; each time reads another part of the texts.
 ROUNDS = 2
 SHAPES = 18
@@ -36,15 +40,14 @@ class Lexicon:
     """What tasks know of words: log counts of common words, and the network's item for each word.
 
     Item 0 is a text's end and the next ones are shapes of rarer words; the most
-    frequent words have items of their own.
+    ``own`` most frequent words have items of their own.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
-        order = np.argsort(-counts, kind="stable")
-        item = np.full(len(words), -1)
-        item[order[: ITEMS - SHAPES - 1]] = np.arange(SHAPES + 1, SHAPES + 1 + min(len(words), ITEMS - SHAPES - 1))
+    def __init__(self, words: np.ndarray, counts: np.ndarray, own: int):
         by_hash = np.argsort(words)
-        self.words, self.counts, self.item = words[by_hash], counts[by_hash], item[by_hash]
+        self.words, self.counts, self.own = words[by_hash], counts[by_hash], min(own, len(words))
+        self.item = np.full(len(words), -1)
+        self.item[np.argsort(-self.counts, kind="stable")[: self.own]] = np.arange(SHAPES + 1, SHAPES + 1 + self.own)
         self.logs = np.log10(self.counts + 1)
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,7 +76,7 @@ def text_likelihoods(docs: DataFrame, learn: Column, id_column: str = "doc_id",
     texts for which ``learn`` holds.  Tokens are a text's words (A-Z lower-cased) and
     its end.  ``base_score`` is the log10 likelihood of independent words with one added
     to each count; ``score`` is the network's.  The network predicts the most frequent
-    words and the shapes of all others; a rarer word's probability within its shape
+    words, the more the larger the corpus, and the shapes of all others; a rarer word's probability within its shape
     follows from its count, with one added.  ``n_known`` counts tokens met in learning.
 
     Networks are trained in parallel on the parts of the corpus, and their weights are
@@ -98,25 +101,30 @@ def text_likelihoods(docs: DataFrame, learn: Column, id_column: str = "doc_id",
     counts = stored(counts.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("n").alias("n")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = counts.where((F.col("n") >= COMMON * tokens) & (F.col("word") != END)).toPandas()
-    lexicon = Lexicon(common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(float))
-    own = F.col("word").isin([int(w) for w in lexicon.words[lexicon.item >= 0].view(np.int64)])
-    rarer = {r["shape"]: (r.n, r.types) for r in counts.where((F.col("word") != END) & ~own).groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect()}
-    shape_logs = np.array([np.log10(sum(rarer.get(k, (0, 0))) + 1) for k in range(SHAPES)])
+    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
+    lexicon = Lexicon(hashes, common["n"].to_numpy(float), min(MOST_OWN, int(OWN * tokens**0.5)))
+    own = lexicon.item >= 0
+    rarer = np.zeros((2, SHAPES))  # tokens and distinct words of each shape, without words that have their own item
+    for r in counts.where(F.col("word") != END).groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
+        rarer[:, r["shape"]] = r.n, r.types
+    shapes = common["shape"].to_numpy(np.int64)[np.argsort(hashes)][own]
+    rarer -= np.bincount(shapes, lexicon.counts[own], SHAPES), np.bincount(shapes, minlength=SHAPES)
+    shape_logs = np.log10(rarer.sum(axis=0) + 1)
     ends = counts.where(F.col("word") == END).select("n").first()
 
-    begin = np.zeros(ITEMS)
+    begin = np.zeros(1 + SHAPES + lexicon.own)
     begin[0] = ends[0] if ends else 1
-    begin[1 : SHAPES + 1] = [rarer.get(k, (0, 0))[0] + 1 for k in range(SHAPES)]
-    begin[lexicon.item[lexicon.item >= 0]] = lexicon.counts[lexicon.item >= 0]
+    begin[1 : SHAPES + 1] = rarer[0] + 1
+    begin[lexicon.item[own]] = lexicon.counts[own]
     net = new_network(begin)
     for i in range(ROUNDS):
         part = F.pmod(F.xxhash64("key"), F.lit(ROUNDS)) == i
-        net = _trained(texts.where(F.col("learn") & part).select("text"), net, lexicon)
-    shared = spark.sparkContext.broadcast((lexicon.words, lexicon.counts, net))
+        net = _trained(texts.where(F.col("learn") & part).select("text").coalesce(max(1, tokens // (ROUNDS * READ * len(begin)))), net, lexicon)
+    shared = spark.sparkContext.broadcast((lexicon.words, lexicon.counts, lexicon.own, net))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_, counts_, net = shared.value
-        lexicon, done, facts, names = Lexicon(words_, counts_), [], {}, itertools.count()
+        *known_words, net = shared.value
+        lexicon, done, facts, names = Lexicon(*known_words), [], {}, itertools.count()
 
         def read() -> Iterator[tuple[int, np.ndarray]]:
             for batch in batches:
@@ -143,7 +151,7 @@ def text_likelihoods(docs: DataFrame, learn: Column, id_column: str = "doc_id",
     judged = texts.select("id", "key", "text").mapInArrow(judge, schema)
 
     def rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(*shared.value[:2])
+        lexicon = Lexicon(*shared.value[:3])
         for batch in batches:
             for words in hashed_words(batch.column("text"), 1 << 20):
                 left = np.flatnonzero(~lexicon.find(words)[1])
@@ -180,11 +188,11 @@ def _rows(done: list[tuple]) -> pa.RecordBatch:
 
 def _trained(texts: DataFrame, net: Network, lexicon: Lexicon) -> Network:
     """The mean of the networks that all partitions of the texts make of ``net``, weighted by their words."""
-    shared = texts.sparkSession.sparkContext.broadcast((lexicon.words, lexicon.counts, net))
+    shared = texts.sparkSession.sparkContext.broadcast((lexicon.words, lexicon.counts, lexicon.own, net))
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_, counts_, given = shared.value
-        lexicon, net = Lexicon(words_, counts_), {k: v.copy() for k, v in given.items()}
+        *known_words, given = shared.value
+        lexicon, net = Lexicon(*known_words), {k: v.copy() for k, v in given.items()}
         read = train(net, ((0, t) for b in batches for w in hashed_words(b.column("text")) for t in _texts_of_items(lexicon, w)[0]))
         if read:
             flat = np.concatenate([v.ravel() for v in net.values()])
