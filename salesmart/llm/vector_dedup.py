@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from math import acos, ceil, log, log2, pi
+from math import ceil, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,9 @@ from salesmart.llm.scratch import stored
 FIT_ROWS = 20_000
 #: The share of links at the threshold that the tables are made to find; closer pairs are found more surely.
 RECALL = 0.995
+#: Vectors are coded around their mean, which evens out the buckets, unless some lie so near to it (in squared distances
+#: of a pair at the threshold, halved) that near pairs would need too many tables; then they are coded around zero.
+NARROW = 12
 #: Vectors of one bucket that a task compares at a time.
 BLOCK = 1500
 
@@ -35,15 +38,21 @@ def fit_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray
     return turn
 
 
-def table_shape(rows: int, dims: int, cosine: float, recall: float = RECALL) -> tuple[int, int]:
+def table_shape(rows: int, dims: int, cosine: float, spread: np.ndarray, recall: float = RECALL) -> tuple[int, int]:
     """Bits for each Hamming table and the number of tables.
 
+    ``spread`` has squared distances of unit vectors from the point that codes are taken
+    around: the closer a pair is to it, the wider its angle there and the more tables it takes.
+
     The bits grow with the logarithm of the rows, so unrelated vectors rarely share a
     bucket at any size; the tables make up for near pairs that a longer code splits.
     """
     bits = min(dims, 62, max(8, ceil(log2(max(2, rows)))))
-    together = (1 - acos(cosine) / pi) ** bits
-    return bits, max(1, ceil(log(1 - recall) / log(1 - together)))
+    together = (1 - np.arccos(np.maximum(1 - (1 - cosine) / np.maximum(spread, 1e-9), -1)) / pi) ** bits
+    tables = 1
+    while ((1 - together) ** tables).mean() > 1 - recall:
+        tables += 1
+    return bits, tables
 
 
 def _linked(x: np.ndarray, y: np.ndarray, cosine: float, codes_x: np.ndarray, codes_y: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +95,10 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     fit = np.array([v for v in fit if len(v) == dims]).reshape(-1, dims)
     fit /= np.linalg.norm(fit, axis=1, keepdims=True)
     middle = fit.mean(axis=0) if len(fit) else np.zeros(dims)
-    bits, tables = table_shape(n, dims, cosine)
+    spread = ((fit - middle) ** 2).sum(axis=1)
+    if not len(fit) or np.quantile(spread, (1 - RECALL) / 2) < NARROW * (1 - cosine):
+        middle, spread = np.zeros(dims), np.ones(1)
+    bits, tables = table_shape(n, dims, cosine, spread)
     each = dims // bits
     turns = np.concatenate([fit_rotation(fit - middle, seed)[:, : each * bits] for seed in range(ceil(tables / each))], axis=1)[:, : tables * bits]
 
