@@ -5,17 +5,20 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.columns import id_bucket, text_bytes
 from salesmart.llm.decontaminate import find_leaks
+from salesmart.llm.filter_audit import audit_filters, failure_mask, measure_texts
 from salesmart.llm.line_dedup import dedup_lines
 from salesmart.llm.minhash_dedup import near_duplicates
 from salesmart.llm.pieces import decode_pieces, encode_texts
 from salesmart.llm.secret_scan import described, find_secrets
 from salesmart.llm.sharding import balanced_shards
+from salesmart.llm.source_mix import mix_sources
 from salesmart.llm.text_likelihood import text_likelihoods
+from salesmart.llm.text_tries import mark_repeats
 from salesmart.llm.toxicity import learnable, score_toxicity
 from salesmart.llm.url_rules import judge_urls
 from salesmart.llm.vector_dedup import near_vectors
@@ -107,3 +110,29 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_bucket(F.col("doc_id"), 7) == 2
     scored = text_likelihoods(_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order.
+
+    A: fewer than 200 words.  B: under half of the words are distinct.  C: over 3 % of the
+    characters are capitals A-Z.  D: marks of code or markup.  E: a text seen before.
+    """
+    docs = measure_texts(_table(spark, folder, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part")))
+    of_text = failure_mask([
+        F.col("n_words") < 200, 100 * F.col("n_distinct") < 50 * F.col("n_words"), 100 * F.col("n_upper") > 3 * F.col("n_chars"), F.col("n_marks") > 0,
+    ])
+    marked = mark_repeats(docs.select("doc_id", "text", "part", of_text.alias("mask")))
+    labels = _table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    failed = marked.withColumn("mask", F.col("mask") + F.when(F.col("repeated"), 16).otherwise(0)).join(labels, "doc_id", "left")
+    return audit_filters(failed)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the sources in the proportions 5, 2, 1, repeating by name; no document counts more than three times."""
+    docs = _table(spark, folder, "documents")
+    docs = docs.select("doc_id", "source", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("size"))
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))  # over one row for each source
+    weights = docs.select("source").distinct().select("source", F.get(F.array(*map(F.lit, (5, 2, 1))), (place - 1) % 3).alias("weight"))
+    mix = mix_sources(docs, weights, most=3)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

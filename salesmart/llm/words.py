@@ -1,8 +1,9 @@
 """Words of texts, hashed for whole Arrow batches at once.
 
 A word is a run of bytes other than space and the control characters 9 to 13,
-with A-Z lower-cased.  Its hash is a polynomial over random byte values modulo
-2**64, taken from one running sum over the bytes, so no text is split in Python.
+with A-Z lower-cased unless told otherwise.  Its hash is a polynomial over random
+byte values modulo 2**64, taken from one running sum over the bytes, so no text is
+split in Python.
 """
 
 from __future__ import annotations
@@ -17,12 +18,16 @@ BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_CASED = _VALUES.copy()
 _VALUES[65:91] = _VALUES[97:123]
 _powers: list[np.ndarray] = []
 
 
 class Words(NamedTuple):
-    """Words of the texts ``first`` to ``last``; those of text i are ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """Words of the texts ``first`` to ``last``; those of text i are ``hashes[bounds[i]:bounds[i + 1]]``.
+
+    Its bytes are ``data[texts[i]:texts[i + 1]]``; ``starts`` and ``ends`` count within ``data``.
+    """
 
     first: int
     last: int
@@ -31,6 +36,7 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    texts: np.ndarray
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -64,17 +70,20 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), bounds
 
 
-def hashed_words(texts: pa.Array, chunk: int = 1 << 18) -> Iterator[Words]:
-    """Hash all words of a binary column, in runs of whole texts of about ``chunk`` bytes."""
+def hashed_words(texts: pa.Array, chunk: int = 1 << 18, cased: bool = False) -> Iterator[Words]:
+    """Hash all words of a binary column, in runs of whole texts of about ``chunk`` bytes.
+
+    With ``cased``, words that differ in A-Z and a-z only are different words.
+    """
     data, at = buffers(texts)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(at, at[first] + chunk, "right")) - 1)
-        yield _hash(data[at[first] : at[last]], at[first : last + 1] - at[first], first, last)
+        yield _hash(data[at[first] : at[last]], at[first : last + 1] - at[first], first, last, _CASED if cased else _VALUES)
         first = last
 
 
-def _hash(data: np.ndarray, at: np.ndarray, first: int, last: int) -> Words:
+def _hash(data: np.ndarray, at: np.ndarray, first: int, last: int, values: np.ndarray) -> Words:
     n = len(data)
     full = ~BLANK[data]
     edge = np.zeros(n + 1, bool)
@@ -85,9 +94,9 @@ def _hash(data: np.ndarray, at: np.ndarray, first: int, last: int) -> Words:
     ends = np.flatnonzero(full & (~after | edge[1:])) + 1
     up, down = powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_VALUES[data] * up[:n], out=sums[1:])
+    np.cumsum(values[data] * up[:n], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts])
-    return Words(first, last, hashes, np.searchsorted(starts, at), starts, ends, data)
+    return Words(first, last, hashes, np.searchsorted(starts, at), starts, ends, data, at)
 
 
 def word_hash(word: bytes) -> int:
