@@ -21,7 +21,7 @@ from salesmart.llm.scratch import stored
 from salesmart.operators.joins import bounded_broadcast
 
 #: Documents of one source whose chances move together in one task, on average.
-BLOCK = 20_000
+BLOCK = 2_000
 #: Draws for the last block of a source, of which the one nearest to its number of words counts.
 DRAWS = 16
 #: Chances so near to 0 or 1 count as settled.
