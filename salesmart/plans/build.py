@@ -24,7 +24,7 @@ from salesmart.operators.summary import sales_summary, summary_upsert
 from salesmart.plans.ingest import stage_lines
 from salesmart.schemas import PUBLISHED_TABLES, WAREHOUSE_TABLES, conform
 from salesmart.sources.feed import Feed
-from salesmart.sources.warehouse import QUARANTINE, Warehouse, read_segments
+from salesmart.sources.warehouse import QUARANTINE, Warehouse, exclusive, read_segments
 
 COLUMN_LISTING = StructType([
     StructField("table_name", StringType()),
@@ -40,14 +40,20 @@ def run_time() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
-def column_listing(spark: SparkSession) -> DataFrame:
-    """One row per column of the seven warehouse tables, positions from 1."""
-    rows = [
-        (table, f.name, i + 1, f.dataType.simpleString(), f.nullable)
-        for table, schema in WAREHOUSE_TABLES.items()
-        for i, f in enumerate(schema.fields)
-    ]
-    return spark.createDataFrame(rows, COLUMN_LISTING)
+def column_listing(wh: Warehouse) -> DataFrame:
+    """One row per column of the seven warehouse tables, positions from 1.
+
+    Columns and types are those found in the stored files.  Files keep neither the place
+    of a column that a table is laid out by nor which columns may be null; both follow
+    the declared schema.
+    """
+    rows = []
+    for table, schema in WAREHOUSE_TABLES.items():
+        declared = {f.name: (i, f.nullable) for i, f in enumerate(schema)}
+        unknown = (len(declared), True)
+        found = sorted(wh.stored_schema(table), key=lambda f: declared.get(f.name, unknown)[0])
+        rows += [(table, f.name, i, f.dataType.simpleString(), declared.get(f.name, unknown)[1]) for i, f in enumerate(found, 1)]
+    return wh.spark.createDataFrame(rows, COLUMN_LISTING)
 
 
 def init_warehouse(
@@ -62,17 +68,16 @@ def init_warehouse(
     the others start empty.  An existing warehouse is left as it is unless
     ``reset`` is asked for, which publishes a new, empty state.
     """
-    if wh.snapshot_version() is None or reset:
-        run = wh.begin()
-        for name, schema in WAREHOUSE_TABLES.items():
-            source = (stored or {}).get(name)
-            df = conform(source, schema) if source is not None else spark.createDataFrame([], schema)
-            if name == "fact_sales":
-                run.write(name, df, partition_by=["order_year"])
-            else:
-                run.write(name, df)
-        run.publish({"step": "init"})
-    return column_listing(spark)
+    with wh.lock():
+        if wh.snapshot_version() is None or reset:
+            run = wh.begin()
+            for name, schema in WAREHOUSE_TABLES.items():
+                source = (stored or {}).get(name)
+                df = conform(source, schema) if source is not None else spark.createDataFrame([], schema)
+                by_year = ["order_year"] if name == "fact_sales" and source is not None else []
+                run.write(name, df, partition_by=by_year)
+            run.publish({"step": "init"})
+    return column_listing(wh)
 
 
 @dataclass
@@ -82,27 +87,29 @@ class Staged:
     corrupt_rows: int
 
 
-def ingest_to_warehouse(wh: Warehouse, feed: Feed, run_ts: dt.datetime) -> Staged:
+def ingest_to_warehouse(wh: Warehouse, feed: Feed, run_ts: dt.datetime, beside: dict[str, DataFrame] | None = None) -> Staged:
     """Replace staging with the feed's typed lines; quarantine the rest.
 
-    Writes stg_sales, the corrupt lines and the rejected deliveries in one
-    published version and returns how many lines were staged and how many were corrupt.
+    Writes stg_sales, the corrupt lines, the rejected deliveries and the tables in
+    ``beside`` in one published version and returns how many lines were staged and
+    how many were corrupt.
     """
     ing = stage_lines(feed, run_ts)
     try:
-        return publish_staging(wh, ing.staged, ing.corrupt, run_ts, rejected=ing.rejected)
+        return publish_staging(wh, ing.staged, ing.corrupt, run_ts, {"rejected_deliveries": ing.rejected} | (beside or {}))
     finally:
         ing.release()
 
 
+@exclusive
 def publish_staging(wh: Warehouse, staged: DataFrame, corrupt: DataFrame, run_ts: dt.datetime,
-                    rejected: DataFrame | None = None) -> Staged:
+                    beside: dict[str, DataFrame] | None = None) -> Staged:
     """Replace staging (and its quarantine) in one published version."""
     run = wh.begin()
     run.write("stg_sales", staged)
     run.write(QUARANTINE, corrupt)
-    if rejected is not None:
-        run.write("rejected_deliveries", rejected)
+    for name, df in (beside or {}).items():
+        run.write(name, df)
     rows = wh.spark.read.parquet(run.tables["stg_sales"][0]).count()
     corrupt_rows = wh.spark.read.parquet(run.tables[QUARANTINE][0]).count()
     version = run.publish({"step": "ingest", "staged_rows": rows, "corrupt_rows": corrupt_rows, "ingested_at": str(run_ts)})
@@ -171,6 +178,7 @@ def empty_dimensions(spark: SparkSession) -> dict[str, DataFrame]:
             for name in ("dim_customer", "dim_product", "dim_region")}
 
 
+@exclusive
 def build_warehouse(wh: Warehouse, run_ts: dt.datetime, audit: bool = True, hook=None) -> dict[str, int]:
     """Build dimensions, facts and summary from staging; publish all or nothing.
 
@@ -217,6 +225,7 @@ def build_warehouse(wh: Warehouse, run_ts: dt.datetime, audit: bool = True, hook
     return counts
 
 
+@exclusive
 def upsert_summary(wh: Warehouse, incoming: DataFrame, run_ts: dt.datetime) -> int:
     """Merge newly computed cells into the published summary, as a new version.
 

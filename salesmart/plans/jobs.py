@@ -321,6 +321,21 @@ def daily_load_restart(spark, source_dir, stop_at: str = "write:fact_sales"):
     return pipeline.load(wh, feed)
 
 
+def warehouse_cleanup(spark, source_dir):
+    """Two daily loads, then the removal of all that the newest complete warehouse doesn't need.
+
+    Tells for each table how many rows it still has, and how many files are left over.
+    """
+    wh = Warehouse(spark, scratch_path(spark, "warehouse-cleanup"))
+    buildmod.init_warehouse(spark, wh, stored=stored_tables(spark, source_dir))
+    feed = open_feed(spark, source_dir)
+    pipeline.load(wh, feed)
+    pipeline.load(wh, feed)
+    wh.clean_up()
+    rows = [(name, wh.read(name).count(), wh.leftovers(name)) for name in ("stg_sales", *buildmod.PUBLISHED_TABLES)]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, leftover_files bigint")
+
+
 # -- BI queries ----------------------------------------------------------------
 
 def daily_revenue_by_region(spark, source_dir):

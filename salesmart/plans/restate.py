@@ -38,14 +38,15 @@ def withdrawn_deliveries(manifest: DataFrame) -> DataFrame:
 def restate(wh: Warehouse, feed: Feed, run_ts: dt.datetime) -> DataFrame:
     """Build ``wh``, a new warehouse, from the deliveries that stay; return those withdrawn.
 
-    Facts and summary are published together, by one manifest.
+    Facts and summary are published together, by one manifest.  The warehouse keeps the
+    list of withdrawn deliveries, with the one that replaces each, as ``withdrawn_deliveries``.
     """
     withdrawn = withdrawn_deliveries(feed.manifest)
     staying = feed.manifest.join(withdrawn, "delivery_id", "left_anti")
     init_warehouse(wh.spark, wh)
-    ingest_to_warehouse(wh, Feed(feed.lines, staying), run_ts)
+    ingest_to_warehouse(wh, Feed(feed.lines, staying), run_ts, {"withdrawn_deliveries": withdrawn})
     build_warehouse(wh, run_ts, audit=False)
-    return withdrawn
+    return wh.read("withdrawn_deliveries")
 
 
 def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:

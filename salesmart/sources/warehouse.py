@@ -11,20 +11,23 @@ a run writes its manifest -- the last, single-file write of a run.  A run that
 stops before that leaves only an unreferenced ``data/<version>`` folder, and a
 restart simply starts a new version.  Insert-only dimensions are published as
 the stored segments plus one new segment, so stored rows are never rewritten.
+:meth:`Warehouse.clean_up` removes what the newest snapshot no longer needs.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import time
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesmart.schemas import WAREHOUSE_TABLES
+from salesmart.sources.run_lock import RunLock, RunLockedError
 
 QUARANTINE = "corrupt_lines"
 
@@ -71,6 +74,45 @@ class FileStore:
             self.delete(aside)
             raise FileExistsError(p)
 
+    def create_new(self, p: str, text: str) -> bool:
+        """Create a file; False if it exists.  Of several that try at once, one succeeds.
+
+        Local files are created exclusively by the operating system; other stores must
+        support that themselves, as HDFS does.
+        """
+        jp = self._path(p)
+        fs = self._fs(jp)
+        if fs.getUri().getScheme() == "file":
+            local = jp.toUri().getPath()
+            os.makedirs(os.path.dirname(local), exist_ok=True)
+            try:
+                with open(local, "x", encoding="utf-8") as f:
+                    f.write(text)
+            except FileExistsError:
+                return False
+            return True
+        try:
+            self.write_text(p, text, overwrite=False)
+        except Exception:
+            if self.exists(p):
+                return False
+            raise
+        return True
+
+    def modified(self, p: str) -> float:
+        """When a file was last written, in seconds since 1970."""
+        jp = self._path(p)
+        return self._fs(jp).getFileStatus(jp).getModificationTime() / 1000
+
+    def count_data_files(self, p: str) -> int:
+        """Files below ``p`` that hold table data: neither markers nor checksums."""
+        jp = self._path(p)
+        fs, n = self._fs(jp), 0
+        found = fs.listFiles(jp, True) if fs.exists(jp) else None
+        while found is not None and found.hasNext():
+            n += not found.next().getPath().getName().startswith(("_", "."))
+        return n
+
     def read_text(self, p: str) -> str:
         jp = self._path(p)
         stream = self._fs(jp).open(jp)
@@ -90,8 +132,12 @@ class FileStore:
         self._fs(jp).delete(jp, True)
 
 
-class RunLockedError(RuntimeError):
-    """Another run holds the warehouse's run lock."""
+#: By warehouse root: the files and folders that runs of this process wrote, and may so remove.
+_written: dict[str, set[str]] = {}
+
+
+class StaleRunError(RuntimeError):
+    """Another run has published since this one began, so its tables no longer build on the newest ones."""
 
 
 def read_segments(spark: SparkSession, segments: Sequence[str], schema: StructType) -> DataFrame:
@@ -113,6 +159,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileStore(spark)
+        self.held: RunLock | None = None
+        self.written = _written.setdefault(self.root, set())
 
     # -- reading ---------------------------------------------------------
     def _versions(self, sub: str, suffix: str = "") -> list[int]:
@@ -148,6 +196,10 @@ class Warehouse:
             raise KeyError(f"table {name} is not in the warehouse")
         return self.spark.read.parquet(*segments)
 
+    def stored_schema(self, name: str) -> StructType:
+        """Names and types of the columns in the newest segment of a published table."""
+        return self.spark.read.parquet(self.snapshot()["tables"][name][-1]).schema
+
     def info(self) -> dict:
         return self.snapshot().get("info", {})
 
@@ -170,9 +222,64 @@ class Warehouse:
         version = (max(used) if used else 0) + 1
         return WarehouseRun(self, version)
 
-    def lock(self, owner: str | None = None, ttl_seconds: int = 6 * 3600) -> "RunLock":
-        """The warehouse's single-writer lock; see :class:`RunLock`."""
-        return RunLock(self, owner or uuid.uuid4().hex, ttl_seconds)
+    def lock(self, owner: str | None = None, ttl_seconds: float = 600) -> RunLock:
+        """The warehouse's single-writer lock; see :class:`RunLock`.
+
+        Jobs that write take it themselves.  Within a ``with wh.lock():`` they share
+        the one already held through this object.
+        """
+        return self.held or RunLock(self, owner or uuid.uuid4().hex, ttl_seconds)
+
+    # -- removing --------------------------------------------------------
+    def _stored_segments(self) -> list[str]:
+        versions = [f"{self.root}/data/{v:08d}" for v in self._versions("data")]
+        return [f"{v}/{name}" for v in versions for name in self.fs.list_names(v)]
+
+    def leftovers(self, name: str) -> int:
+        """Data files stored for table ``name`` that readers of the newest snapshot don't need."""
+        used = set(self.snapshot()["tables"].get(name, []))
+        return sum(self.fs.count_data_files(p) for p in self._stored_segments() if p.endswith(f"/{name}") and p not in used)
+
+    def clean_up(self, hook=None) -> list[str]:
+        """Remove what the newest snapshot doesn't need; return the removed paths.
+
+        That is: earlier snapshots, the segments that only they use, and what stopped
+        runs have left.  Only files and folders that runs of this process wrote are
+        removed.  The run lock keeps loads out meanwhile.  Old snapshots go first, so a
+        stop at any point leaves the newest one whole and the rest to the next call.
+        ``hook(path)`` is called before each removal.
+        """
+        with self.lock():
+            newest = self.snapshot()
+            if newest["version"] is None:
+                return []
+            used = {path for paths in newest["tables"].values() for path in paths}
+            current = f"{self.root}/snapshots/{newest['version']:08d}.json"
+            snapshots = sorted(p for p in self.written if p.endswith(".json") and p != current)
+            segments = sorted(p for p in self.written if not p.endswith(".json") and p not in used)
+            removed = []
+            for path in snapshots + segments:
+                if self.fs.exists(path):
+                    if hook is not None:
+                        hook(path)
+                    self.fs.delete(path)
+                    removed.append(path)
+                self.written.discard(path)
+                version = path.rsplit("/", 1)[0]
+                if version.startswith(f"{self.root}/data/") and not self.fs.list_names(version):
+                    self.fs.delete(version)  # this process made the version's folder with the segment
+            return removed
+
+
+def exclusive(write: Callable) -> Callable:
+    """Run a function that writes to a warehouse, its first argument, under the run lock."""
+
+    @wraps(write)
+    def locked(wh: Warehouse, *args, **kwargs):
+        with wh.lock():
+            return write(wh, *args, **kwargs)
+
+    return locked
 
 
 class WarehouseRun:
@@ -187,7 +294,9 @@ class WarehouseRun:
         self.base_version = base["version"]
 
     def _segment(self, name: str) -> str:
-        return f"{self.wh.root}/data/{self.version:08d}/{name}"
+        path = f"{self.wh.root}/data/{self.version:08d}/{name}"
+        self.wh.written.add(path)
+        return path
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Replace table ``name`` with ``df``'s rows (one new segment)."""
@@ -207,46 +316,18 @@ class WarehouseRun:
         return path
 
     def publish(self, info: dict | None = None) -> int:
-        """Make this run's tables the warehouse's current state, atomically."""
+        """Make this run's tables the warehouse's current state, atomically.
+
+        Nothing is published if another run has taken the lock or published since this one began.
+        """
+        if self.wh.held is not None:
+            self.wh.held.check()
+        if self.wh.snapshot_version() != self.base_version:
+            raise StaleRunError(f"warehouse {self.wh.root} is at version {self.wh.snapshot_version()}, not at {self.base_version} any more")
         if info:
             self.info.update(info)
         doc = {"version": self.version, "tables": self.tables, "info": self.info, "published_at": time.time()}
-        self.wh.fs.write_whole(f"{self.wh.root}/snapshots/{self.version:08d}.json", json.dumps(doc, default=str))
+        path = f"{self.wh.root}/snapshots/{self.version:08d}.json"
+        self.wh.fs.write_whole(path, json.dumps(doc, default=str))
+        self.wh.written.add(path)
         return self.version
-
-
-class RunLock:
-    """A lease file that admits one active run per warehouse.
-
-    A crashed run's lease expires after ``ttl_seconds``.
-    """
-
-    def __init__(self, wh: Warehouse, owner: str, ttl_seconds: int):
-        self.wh = wh
-        self.owner = owner
-        self.ttl = ttl_seconds
-        self.path = f"{wh.root}/_run.lock"
-
-    def __enter__(self):
-        fs = self.wh.fs
-        if fs.exists(self.path):
-            try:
-                held = json.loads(fs.read_text(self.path))
-            except Exception:
-                held = {"expires": 0}
-            if held.get("expires", 0) > time.time() and held.get("owner") != self.owner:
-                raise RunLockedError(f"warehouse {self.wh.root} is locked by run {held.get('owner')}")
-            fs.delete(self.path)
-        try:  # creating the file fails for all but one of the runs that start together
-            fs.write_text(self.path, json.dumps({"owner": self.owner, "expires": time.time() + self.ttl}), overwrite=False)
-        except Exception as e:
-            raise RunLockedError(f"warehouse {self.wh.root} was locked by another run just now") from e
-        return self
-
-    def __exit__(self, *exc):
-        fs = self.wh.fs
-        if fs.exists(self.path):
-            held = json.loads(fs.read_text(self.path))
-            if held.get("owner") == self.owner:
-                fs.delete(self.path)
-        return False
