@@ -248,3 +248,24 @@ def products_bought_together(fact: DataFrame, dim_product: DataFrame) -> DataFra
         a["orders"].alias("orders_a"), b["orders"].alias("orders_b"),
         (F.col("orders_together") * F.lit(float(n_orders)) / (a["orders"].cast("double") * b["orders"])).alias("lift"),
     )
+
+
+def shipping_times(fact: DataFrame, dim_region: DataFrame) -> DataFrame:
+    """How many days lines waited for shipping, per month of the order, region and state.
+
+    Lines shipped before their order date are counted as impossible and left out of the
+    other figures.  Facts are first counted by waiting time, so each place has one row per
+    number of days when the middle and the 90 % mark are looked up.
+    """
+    days = F.date_diff("ship_date", "order_date").alias("days")
+    month = F.date_format("order_date", "yyyy-MM").alias("month")
+    counted = fact.where(F.col("region_sk").isNotNull()).groupBy("region_sk", month, days).agg(F.count(F.lit(1)).alias("n"))
+    place = ["month", "region", "state"]
+    waits = counted.join(bounded_broadcast(dim_region.select("region_sk", "region", "state")), "region_sk").groupBy(*place, "days").agg(F.sum("n").alias("n"))
+    possible = F.when(F.col("days") >= 0, F.col("n"))
+    so_far = F.sum(possible).over(Window.partitionBy(*place).orderBy("days"))
+    waits = waits.withColumn("_mark", 10 * so_far >= 9 * F.sum(possible).over(Window.partitionBy(*place)))
+    waited = F.when(F.col("days") >= 0, F.col("days"))
+    return waits.groupBy(*place).agg(
+        F.sum("n").alias("lines"), F.coalesce(F.sum(F.when(F.col("days") < 0, F.col("n"))), F.lit(0)).alias("impossible_lines"),
+        F.percentile(waited, F.lit(0.5), F.col("n")).alias("median_days"), F.min(F.when(F.col("_mark"), waited)).alias("p90_days"), F.max(waited).alias("max_days"))

@@ -19,7 +19,10 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from salesmart.operators import dims as dimops
 from salesmart.operators.clean import clean_sales_lines
 from salesmart.operators.facts import fact_sales, not_yet_loaded
+from salesmart.operators.history import lines_by_version, product_versions, version_sales
+from salesmart.operators.keys import number_rows
 from salesmart.operators.quality import constraint_audit, enforce_constraints
+from salesmart.operators.sketches import order_counters
 from salesmart.operators.summary import sales_summary, summary_upsert
 from salesmart.plans.ingest import stage_lines
 from salesmart.schemas import PUBLISHED_TABLES, WAREHOUSE_TABLES, conform
@@ -241,6 +244,31 @@ def upsert_summary(wh: Warehouse, incoming: DataFrame, run_ts: dt.datetime) -> i
     return rows
 
 
+@exclusive
+def store_order_counters(wh: Warehouse) -> DataFrame:
+    """Store one order counter per date, region and category of the published facts, as ``order_counters``."""
+    run = wh.begin()
+    run.write("order_counters", order_counters(wh.read("fact_sales"), wh.read("dim_region"), wh.read("dim_product")))
+    run.publish()
+    return wh.read("order_counters")
+
+
+@exclusive
+def store_product_history(wh: Warehouse, stored_products: DataFrame, clean: DataFrame) -> DataFrame:
+    """Store the products' category history and the lines keyed by it; return each version with its sales.
+
+    ``dim_product_history`` has one key per version, and ``fact_product_versions`` the cleaned
+    lines with the key of the version valid on their order date.  Both are published together.
+    """
+    run = wh.begin()
+    versions = number_rows(product_versions(stored_products, clean), ["product_id", "version_no"], "product_version_sk")
+    run.write("dim_product_history", versions)
+    versions = wh.spark.read.parquet(run.tables["dim_product_history"][0])
+    run.write("fact_product_versions", lines_by_version(clean, versions))
+    run.publish()
+    return version_sales(versions, wh.read("fact_product_versions"))
+
+
 def _read_segments(spark: SparkSession, segments: list[str], name: str) -> DataFrame:
     return read_segments(spark, segments, WAREHOUSE_TABLES[name])
 

@@ -16,7 +16,8 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import analytics, audits
+from salesmart.operators import analytics, audits, product_sets, sketches
+from salesmart.operators import revenue_breaks as breaks
 from salesmart.operators.clean import clean_sales_lines
 from salesmart.operators.facts import sales_star_lines
 from salesmart.operators.quality import constraint_audit, enforce, quality_check_rows, quality_report, require_cell_keys
@@ -402,6 +403,45 @@ def approx_monthly_orders(spark, source_dir):
     return analytics.approx_monthly_orders(wh.read("fact_sales"), wh.read("dim_region"))
 
 
+def shipping_times(spark, source_dir):
+    wh = _fresh(spark, source_dir)
+    return analytics.shipping_times(wh.read("fact_sales"), wh.read("dim_region"))
+
+
+def order_count_rollups(spark, source_dir):
+    """Distinct orders of any period, region and category, from the stored order counters alone."""
+    wh = _fresh(spark, source_dir)
+    counters = wh.read("order_counters") if wh.exists("order_counters") else buildmod.store_order_counters(wh)
+    return sketches.order_count_rollups(counters)
+
+
+def customer_overlap(spark, source_dir):
+    wh = _fresh(spark, source_dir)
+    return sketches.customer_overlap(wh.read("fact_sales"), wh.read("dim_region"), wh.read("dim_product"))
+
+
+def frequent_product_sets(spark, source_dir):
+    wh = _fresh(spark, source_dir)
+    return product_sets.frequent_product_sets(wh.read("fact_sales"), wh.read("dim_product"))
+
+
+def revenue_breaks(spark, source_dir):
+    wh = _fresh(spark, source_dir)
+    return breaks.revenue_breaks(wh.read("fact_sales"), wh.read("dim_region"), wh.read("dim_product"))
+
+
+def product_history_load(spark, source_dir):
+    """The category versions of every product, with what was sold under each."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse-history"))
+    return buildmod.store_product_history(wh, read_table(spark, source_dir, "stored_dim_product"), clean_sales_lines_job(spark, source_dir))
+
+
+def delivery_drift(spark, source_dir):
+    """Deliveries whose amounts are spread unlike those of the sender's ten deliveries before."""
+    feed = open_feed(spark, source_dir)
+    return sketches.delivery_drift(feedmod.clean_typed_lines(feedmod.typed_lines(feed)), feed.manifest)
+
+
 def revenue_reconciliation(spark, source_dir):
     wh = _fresh(spark, source_dir)
     return audits.revenue_reconciliation(wh.read("fact_sales"), wh.read("dim_product"), wh.read("dim_region"),

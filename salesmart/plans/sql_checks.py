@@ -584,3 +584,42 @@ RESTATE_CORRECTED_FILES = f"""
 SELECT agg_date, region, category, {", ".join(f"o.{k} AS old_{k}" for k in _KPIS)}, {", ".join(f"n.{k} AS new_{k}" for k in _KPIS)}
 FROM ({SALES_SUMMARY}) o FULL JOIN ({_STAYING}SELECT * FROM summary) n USING (agg_date, region, category)
 WHERE {" OR ".join(f"o.{k} IS DISTINCT FROM n.{k}" for k in _KPIS)}"""
+
+
+_CELL_FACTS = """
+, cell_facts AS (SELECT f.*, r.region, p.category FROM fact f JOIN dim_region r USING (region_sk) JOIN dim_product p USING (product_sk))"""
+
+#: The exact counts that the stored order counters estimate.
+ORDER_COUNT_ROLLUPS = FRESH + _CELL_FACTS + """,
+spread AS (SELECT unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'all']) AS period, region, category, order_id FROM cell_facts)
+SELECT period, grouping(region) = 1 AS all_regions, region, grouping(category) = 1 AS all_categories, category,
+       count(*) AS lines, count(DISTINCT order_id) AS orders
+FROM spread GROUP BY GROUPING SETS ((period, region, category), (period, region), (period, category), (period))"""
+
+#: The exact numbers of customers that the overlap report estimates, and those in either group.
+CUSTOMER_OVERLAP = FRESH + """
+, g AS (
+  SELECT DISTINCT 'region' AS kind, region AS name, customer_sk FROM fact JOIN dim_region USING (region_sk) WHERE customer_sk IS NOT NULL
+  UNION SELECT 'category', category, customer_sk FROM fact JOIN dim_product USING (product_sk) WHERE customer_sk IS NOT NULL AND category IS NOT NULL
+  UNION SELECT 'month', strftime(order_date, '%Y-%m'), customer_sk FROM fact WHERE customer_sk IS NOT NULL),
+n AS (SELECT kind, name, count(*) AS n FROM g GROUP BY ALL),
+shared AS (SELECT a.kind, a.name AS a, b.name AS b, count(*) AS common FROM g a JOIN g b ON a.kind = b.kind AND a.customer_sk = b.customer_sk AND a.name < b.name GROUP BY ALL)
+SELECT a.kind, a.name AS group_a, b.name AS group_b, a.n AS customers_a, b.n AS customers_b, coalesce(common, 0) AS common
+FROM n a JOIN n b ON a.kind = b.kind AND a.name < b.name LEFT JOIN shared s ON s.kind = a.kind AND s.a = a.name AND s.b = b.name"""
+
+#: Products and orders of the facts from which frequent sets are counted.
+BASKETS = FRESH + "SELECT DISTINCT order_id, product_id FROM fact JOIN dim_product USING (product_sk) WHERE order_id IS NOT NULL"
+
+#: Weekly revenue by region and category, in which breaks are searched.
+WEEKLY_REVENUE = FRESH + _CELL_FACTS + """
+SELECT region, category, date_trunc('week', order_date)::DATE AS week, sum(CAST(sales AS DECIMAL(28,4)))::DOUBLE AS revenue
+FROM cell_facts GROUP BY ALL ORDER BY ALL"""
+
+
+SHIPPING_TIMES = FRESH + """
+, waits AS (SELECT strftime(order_date, '%Y-%m') AS month, region, state, date_diff('day', order_date, ship_date) AS days
+            FROM fact JOIN dim_region USING (region_sk))
+SELECT month, region, state, count(*) AS lines, count(*) FILTER (days < 0) AS impossible_lines,
+       CAST(quantile_cont(days, 0.5) FILTER (days >= 0) AS DOUBLE) AS median_days,
+       CAST(quantile_disc(days, 0.9) FILTER (days >= 0) AS INTEGER) AS p90_days, CAST(max(days) FILTER (days >= 0) AS INTEGER) AS max_days
+FROM waits GROUP BY month, region, state"""

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,6 +41,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return root.rstrip("/") + f"/salesmart-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def work_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new shared work table and read it back, so that its lineage ends there."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None for remote stores."""
     if path.startswith("file:"):

@@ -59,6 +59,7 @@ CASES = [
     ("init_warehouse", jobs.init_warehouse_job, sq.INIT_WAREHOUSE, {}),
     ("customer_cohorts", jobs.customer_cohorts, sq.CUSTOMER_COHORTS, {}),
     ("products_bought_together", jobs.products_bought_together, sq.PRODUCTS_BOUGHT_TOGETHER, {}),
+    ("shipping_times", jobs.shipping_times, sq.SHIPPING_TIMES, {}),
     ("delivery_load_log", jobs.delivery_load_log, sq.DELIVERY_LOAD_LOG, {}),
     ("restate_corrected_files", jobs.restate_corrected_files, sq.RESTATE_CORRECTED_FILES, {}),
     ("late_lines", jobs.late_lines, sq.LATE_LINES, {}),
