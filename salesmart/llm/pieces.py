@@ -42,6 +42,47 @@ class _Neighbours(dict):
         return self[pair]
 
 
+def _is_text(sp: sentencepiece.SentencePieceProcessor, i: int) -> bool:
+    return not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))
+
+
+def piece_bytes(sp: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """What each piece id of a model spells; control, unknown and unused pieces spell nothing."""
+    letters = {sp.piece_to_id(f"<0x{b:02X}>"): bytes([b]) for b in range(256)}
+    return [letters[i] if sp.is_byte(i) else sp.id_to_piece(i).replace(SPACE, " ").encode() if _is_text(sp, i) else b"" for i in range(sp.get_piece_size())]
+
+
+class PieceDecoder:
+    """Spells whole columns of piece ids at once, from one table of the pieces' bytes."""
+
+    def __init__(self, model: bytes):
+        spelled = piece_bytes(sentencepiece.SentencePieceProcessor(model_proto=model))
+        self.spelled = spelled
+        self.table = np.frombuffer(b"".join(spelled), np.uint8)
+        self.sizes = np.array([len(s) for s in spelled], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, pieces: pa.ListArray) -> pa.Array:
+        """The texts, without the space that every encoded text begins with; invalid bytes become U+FFFD."""
+        ids = pieces.flatten().to_numpy(zero_copy_only=False)
+        counts = pieces.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        bounds = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
+        starts, sizes = self.starts[ids], self.sizes[ids]
+        first = bounds[:-1][counts > 0]
+        if (sizes[first] > 0).all():
+            starts[first] += 1
+            sizes[first] -= 1
+            ends = np.concatenate(([0], np.cumsum(sizes)))
+            data = self.table[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+            texts = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends[bounds]), pa.py_buffer(data)])
+            try:
+                return texts.cast(pa.large_string()).cast(pa.string())
+            except pa.ArrowInvalid:  # ids that no text was encoded to
+                pass
+        whole = (b"".join(map(self.spelled.__getitem__, ids[a:b].tolist()))[1:] for a, b in zip(bounds[:-1], bounds[1:], strict=True))
+        return pa.array([t.decode("utf-8", "replace") for t in whole], pa.string())
+
+
 class PieceCoder(dict):
     """Pieces of a model, and the encoded form of each word met so far.
 
@@ -57,7 +98,7 @@ class PieceCoder(dict):
         super().__init__()
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(sp.get_piece_size())
-        text = {i: sp.id_to_piece(i).replace(SPACE, " ") for i in ids if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))}
+        text = {i: sp.id_to_piece(i).replace(SPACE, " ") for i in ids if _is_text(sp, i)}
         scores = {t: sp.get_score(i) for i, t in text.items()}
         self.ids = {t: i for i, t in text.items()}
         self.letters = {t for t in self.ids if len(t) == 1}
@@ -65,7 +106,6 @@ class PieceCoder(dict):
         self.unigram = any(s != round(s) for s in scores.values())
         if any(" " in t.lstrip(" ") for t in text.values()):
             raise ValueError("pieces that span several words are not supported")
-        self.spelled = [bytes([self.byte_ids.index(i)]) if i in self.byte_ids else text.get(i, "").encode() for i in ids]
         self.automaton = ahocorasick.Automaton()
         for t in self.ids:
             self.automaton.add_word(t, (len(t), t, scores[t]))
@@ -124,9 +164,6 @@ class PieceCoder(dict):
         """Piece ids of a text, as packed 32-bit numbers."""
         return b"".join(map(self.__getitem__, self.words.findall(" " + text))) if text else b""
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8", "replace")
-
 
 def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", to: str = "pieces") -> DataFrame:
     """Add the piece ids of each text, as an array of integers.
@@ -156,9 +193,9 @@ def decode_pieces(docs: DataFrame, model: bytes, pieces: str = "pieces", to: str
     names = docs.columns
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(model)
+        decoder = PieceDecoder(model)
         for batch in batches:
-            texts = [coder.decode(ids or ()) for i in range(0, batch.num_rows, 200) for ids in batch.column(pieces).slice(i, 200).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*names, to])
+            for some in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
+                yield pa.RecordBatch.from_arrays([*some.columns, decoder.decode(some.column(pieces))], names=[*names, to])
 
     return docs.mapInArrow(decode, StructType([*docs.schema.fields]).add(to, StringType()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
+#: Matches whose positions are summed together.
+BLOCK = 256
+
 #: Strings that look random to the entropy test but are harmless.
 ALLOWED = (
     r"^[0-9_=+/-]+$",  # numbers, rulers
@@ -23,19 +28,37 @@ ALLOWED = (
 HEX_BITS, MIXED_BITS = 2.8, 3.7
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` or a function within it reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _found(text: Column, pattern: str) -> Column:
-    """Matches of ``pattern``, leftmost first: their start, end and text, in code points."""
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
+    """Matches of ``pattern``, leftmost first: their start, end and text, in code points.
+
+    Positions are summed within blocks of matches and over the blocks, so that a list
+    is never copied for each match that a long text adds to it.
+    """
     empty = F.expr("cast(array() as array<struct<start:int,end:int,hit:string>>)")
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
+    length = lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0))
+
+    def listed(pairs: Column) -> Column:
+        block = lambda b: F.slice(pairs, b * BLOCK + 1, F.lit(BLOCK))
+        blocks = F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK).cast("int"))
+
+        def add(done: Column, x: Column) -> Column:
+            start = done["at"] + F.length(x["gap"])
+            end = start + F.coalesce(F.length(x["hit"]), F.lit(0))
+            return F.struct(end.alias("at"), F.concat(done["found"], F.array(F.struct(start.alias("start"), end.alias("end"), x["hit"].alias("hit")))).alias("found"))
 
-    def add(done: Column, i: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(F.get(gaps, i))
-        hit = F.get(hits, i)
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(hit)).alias("end"), hit.alias("hit"))))
+        sums = F.transform(blocks, lambda b: F.aggregate(block(b), F.lit(0), lambda n, x: n + length(x)))
+        starts = F.aggregate(sums, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+        within = lambda at, b: F.aggregate(block(b), F.struct(at.alias("at"), empty.alias("found")), add, lambda done: done["found"])
+        return _once(starts, lambda starts: F.flatten(F.transform(blocks, lambda b: within(F.get(starts, b), b))))
 
-    listed = F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), empty, add)
-    return F.when(text.rlike(pattern), listed).otherwise(empty)
+    # The text after the last match is a pair without one.
+    return F.when(text.rlike(pattern), F.filter(_once(pairs, listed), lambda x: x["hit"].isNotNull())).otherwise(empty)
 
 
 def _random_part(hit: Column, window: int) -> Column:
@@ -45,7 +68,10 @@ def _random_part(hit: Column, window: int) -> Column:
     characters.  As the window moves, only the terms of the character that leaves
     and of the one that enters change.
     """
-    chars = F.split(hit, "")
+    return _once(F.split(hit, ""), lambda chars: _random_window(hit, chars, window))
+
+
+def _random_window(hit: Column, chars: Column, window: int) -> Column:
     bits = F.when(hit.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(MIXED_BITS))
     term = lambda c: F.when(c > 1, c * F.log2(F.greatest(c, F.lit(1)).cast("double"))).otherwise(F.lit(0.0))
 
@@ -86,7 +112,8 @@ def find_secrets(docs: DataFrame, text: str = "text", window: int = 20, allowed:
     that an ``allowed`` pattern fits give no entropy span; the other kinds are never
     suppressed.  Spans of different kinds may overlap.
 
-    A null or empty text gives an empty list.  All other columns stay.
+    A null or empty text gives an empty list, and an empty table an empty one.  Very long
+    texts and strings take time in proportion to their length.  All other columns stay.
     """
     body = F.coalesce(F.col(text), F.lit(""))
 

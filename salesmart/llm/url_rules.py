@@ -26,8 +26,8 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _host_key(host: Column) -> Column:
-    """Labels in reverse, each ended by a space: a host's key begins those of all its subdomains."""
-    return F.when(host == "", F.lit("")).otherwise(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), " "), F.lit(" ")))
+    """Labels in reverse, each ended by ``/``, which no host holds: a host's key begins those of all its subdomains."""
+    return F.when(host == "", F.lit("")).otherwise(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/")))
 
 
 def _sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
