@@ -1,9 +1,13 @@
-"""Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary text."""
+"""Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary text.
+
+As in Kneser-Ney smoothing, a word counts by the number of different contexts that hold it,
+here documents, and something is taken off each count.  What is taken off is shared out by
+the counts of both classes together, so a rare word gets the same probability from both.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,138 +15,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.columns import id_bucket, lower_ascii
-from salesmart.llm.words import hashed_words, mixed
+from salesmart.llm.words import hashed_words
 
-#: Characters in the longest n-gram; n-grams of up to SHARED characters are counted over both classes.
-ORDER, SHARED = 5, 2
-DISCOUNT = 0.9
+#: Taken off a word's count in each class; so much is no more than chance.
+WORD_DISCOUNT = 2.0
 #: A word counts only as far as its log-likelihood ratio exceeds this; smaller ones are chance.
 CLEAR = 1.0
 #: Labelled documents of each class that the models are fitted on, at most.
 FIT_DOCS = 1500
-#: Different words whose scores a task remembers.
-REMEMBERED = 1_000_000
-BEGIN, END = 256, 257
-
-
-class Grams(NamedTuple):
-    """Sorted n-grams of one length, each with its discounted share after its context, and its weight as a context, by class."""
-
-    keys: np.ndarray
-    share: np.ndarray
-    weight: np.ndarray
 
 
-def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The characters of words with a begin and an end mark, each with its place in its word and its word's number."""
-    size = ends - starts + 2
-    first = np.concatenate(([0], np.cumsum(size)))
-    word = np.repeat(np.arange(len(starts), dtype=np.int32), size)
-    place = (np.arange(first[-1]) - first[word]).astype(np.int32)
-    letter = data[np.clip(starts[word] + place - 1, 0, max(len(data) - 1, 0))].astype(np.uint64)
-    letter = np.where((letter >= 65) & (letter <= 90), letter + np.uint64(32), letter)
-    return np.where(place == 0, BEGIN, np.where(place == size[word] - 1, END, letter)).astype(np.uint64), place, word
+def known_words(words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of counted words, and the log of how much likelier each is in toxic text than in ordinary text."""
+    hashes = np.concatenate([w.hashes for w in hashed_words(pa.array(words, pa.binary()))])
+    left = np.maximum(counts - WORD_DISCOUNT, 0)
+    both = counts.sum(axis=1, keepdims=True) / counts.sum()
+    off = 1 - left.sum() / counts.sum()  # the same part of either class, though the smaller one has more rare words
+    share = (1 - off) * left / np.maximum(left.sum(axis=0), 1) + off * both
+    order = np.argsort(hashes)
+    return hashes[order], np.log(share[order, 1] / share[order, 0])
 
 
-def _hashes(letters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The n-gram that ends at each character, for n from 1."""
-    own = mixed(letters + np.uint64(1))
-    grams = own
-    for n in range(1, ORDER + 1):
-        yield n, grams
-        grams = mixed(np.concatenate(([np.uint64(0)], grams[:-1])) * np.uint64(3) + own)
-
-
-def fit_models(words: list[bytes], counts: np.ndarray) -> list[Grams]:
-    """Interpolated Kneser-Ney models of the characters in words, from each word's count in (ordinary, toxic) text.
-
-    Below the longest n-grams, counts are numbers of different preceding characters.
-    The shortest n-grams are counted over both classes together, so an expression that
-    neither class knows well gets nearly the same probability from both.
-    """
-    data = np.frombuffer(b"".join(words), np.uint8)
-    ends = np.cumsum([len(w) for w in words])
-    letters, place, word = _spell(data, np.concatenate(([0], ends[:-1])), ends)
-    models, longer = [], None
-    for n in range(ORDER, 0, -1):
-        levels = {m: grams for m, grams in _hashes(letters) if m in (n - 1, n)}
-        fits = place >= n - 1
-        keys, at, back = np.unique(levels[n][fits], return_index=True, return_inverse=True)
-        at = np.flatnonzero(fits)[at]
-        seen = np.stack([np.bincount(back, counts[word[fits], c], len(keys)) for c in (0, 1)], axis=1)
-        used = seen
-        if longer is not None:  # different characters before the n-gram; none precede the begin mark
-            before = np.zeros_like(seen)
-            np.add.at(before, np.searchsorted(keys, levels[n][longer[0]]), longer[1] > 0)
-            used = np.where((place[at] == n - 1)[:, None], seen, before)
-        longer = at, seen
-        if n <= SHARED:
-            used = np.repeat(used.sum(axis=1, keepdims=True), 2, axis=1)
-        context = levels[n - 1][at - 1] if n > 1 else np.zeros(len(at), np.uint64)
-        of, group = np.unique(context, return_inverse=True)
-        total, types = (np.stack([np.bincount(group, x[:, c], len(of)) for c in (0, 1)], axis=1) for x in (used, used > 0))
-        share = np.maximum(used - DISCOUNT, 0) / np.maximum(total[group], 1)
-        weight = np.where(total > 0, DISCOUNT * types / np.maximum(total, 1), 1)
-        models.append((keys, share, (of, weight)))
-    result = []
-    for n in range(1, ORDER + 1):  # a context's weight is kept with the n-gram that the context is
-        keys, share, _ = models[ORDER - n]
-        weight = np.ones_like(share)
-        if n < ORDER:
-            of, given = models[ORDER - n - 1][2]
-            at = np.searchsorted(keys, of)
-            weight[at] = given
-        result.append(Grams(keys, share.astype(np.float32), weight.astype(np.float32)))
-    return result
-
-
-def word_scores(models: list[Grams], data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each word, the log of how much likelier the toxic model makes it than the ordinary one."""
-    letters, place, word = _spell(data, starts, ends)
-    p = np.full((len(letters), 2), 1 / 258, np.float32)
-    weight = np.full((len(letters), 2), DISCOUNT * 0.1, np.float32)
-    for n, grams in _hashes(letters):
-        model = models[n - 1]
-        at = np.minimum(np.searchsorted(model.keys, grams), len(model.keys) - 1)
-        known = (model.keys[at] == grams) & (place >= n - 1)
-        if n == 1:
-            p = np.where(known[:, None], model.share[at], 0) + weight * p
-        else:
-            fits = place >= n - 1
-            p = np.where(fits[:, None], np.where(known[:, None], model.share[at], 0) + weight * p, p)
-        own = np.where(known[:, None], model.weight[at], 1)
-        weight = np.concatenate((np.ones((1, 2), np.float32), own[:-1]))
-    gain = np.log(p[:, 1]) - np.log(p[:, 0])
-    gain[place == 0] = 0
-    return np.bincount(word, gain, len(starts))
-
-
-def _score_texts(docs: DataFrame, models: list[Grams]) -> DataFrame:
+def _score_texts(docs: DataFrame, known: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Add ``_gain``: how far the toxic log-likelihood of a text's words exceeds the ordinary one, per word."""
-    packed = docs.sparkSession.sparkContext.broadcast([tuple(m) for m in models])
-    names = docs.columns
+    packed = docs.sparkSession.sparkContext.broadcast(known)
+    names = [n for n in docs.columns if n != "_text"]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = [Grams(*m) for m in packed.value]
-        known, gains = np.zeros(1, np.uint64), np.zeros(1)
+        hashes, ratios = packed.value
+        clear = np.maximum(ratios - CLEAR, 0)
         for batch in batches:
-            result = []
+            result = [np.zeros(0)]
             for words in hashed_words(batch.column("_text"), 1 << 20):
-                at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
-                new, first = np.unique(np.where(known[at] != words.hashes, words.hashes, known[0]), return_index=True)
-                new, first = new[new != known[0]], first[new != known[0]]
-                if len(new):
-                    if len(known) > REMEMBERED:
-                        known, gains = known[:1], gains[:1]
-                        new, first = np.unique(words.hashes, return_index=True)
-                        new, first = new[new != known[0]], first[new != known[0]]
-                    where = np.searchsorted(known, new)
-                    known, gains = np.insert(known, where, new), np.insert(gains, where, np.maximum(word_scores(models, words.data, words.starts[first], words.ends[first]) - CLEAR, 0))
-                    at = np.searchsorted(known, words.hashes)
-                sums = np.concatenate(([0], np.cumsum(gains[at])))
-                result.append((sums[words.bounds[1:]] - sums[words.bounds[:-1]]) / np.maximum(np.diff(words.bounds), 1))
-            gain = pa.array(np.concatenate(result) if result else np.zeros(0))
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names if n != "_text"), gain], names=[*(n for n in names if n != "_text"), "_gain"])
+                at = np.minimum(np.searchsorted(hashes, words.hashes), len(hashes) - 1)
+                sums = np.concatenate(([0], np.cumsum(np.where(hashes[at] == words.hashes, clear[at], 0))))
+                result.append(np.sqrt((sums[words.bounds[1:]] - sums[words.bounds[:-1]]) / np.maximum(np.diff(words.bounds), 1)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(np.concatenate(result))], names=[*names, "_gain"])
 
     schema = docs.drop("_text").schema.add("_gain", "double")
     return docs.mapInArrow(score, schema)
@@ -165,8 +73,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     ``labels`` has the id column and ``toxic`` (0 or 1).  The models are fitted on at
     most about ``fit_docs`` labelled documents of each class that meet ``learn``; every
     document is scored over its whole text, from the text alone.  Two thirds of the
-    fitting documents train the models of word spelling, and the others turn the
-    difference of length-normalised log-likelihoods into a probability.
+    fitting documents train the models, and the others turn the difference of
+    length-normalised log-likelihoods into a probability.  A word counts only as far as
+    it clearly speaks for toxic text: topics differ between documents of either class,
+    and over a long text the small differences of ordinary words would drown an insult.
 
     A null or empty text scores as a text that speaks for neither class.  Labels that
     are null, or that match no document, are ignored.  Without labels of both classes
@@ -185,18 +95,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     chosen = labelled.where(part < share).withColumn("_fold", F.pmod(F.xxhash64("_id", F.lit(5)), F.lit(3)))
     fitting = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(F.broadcast(chosen), "_id")  # about 2 * fit_docs rows at most
 
-    word = F.explode(F.split(lower_ascii(F.col("_text")), r"[\x20\x09-\x0D]+")).alias("word")
+    # Each document counts a word once: one that repeats a word of its own says little about its class.
+    word = F.explode(F.array_distinct(F.split(lower_ascii(F.col("_text")), r"[\x20\x09-\x0D]+"))).alias("word")
     count = lambda c: F.sum((F.col("_toxic") == c).cast("long"))
     counted = fitting.where("_fold > 0").select("_toxic", word).where("word != ''").groupBy("word").agg(count(0), count(1)).toPandas()
     if counted.empty:
         return docs.withColumn("score", F.lit(sizes[1] / (sizes[0] + sizes[1])))
-    models = fit_models([w.encode() for w in counted["word"]], counted.iloc[:, 1:].to_numpy(float))
+    words, counts = [w.encode() for w in counted["word"]], counted.iloc[:, 1:].to_numpy(float)
+    known = known_words(words, counts)
 
-    tried = _score_texts(fitting.where("_fold = 0").select("_toxic", F.col("_text").cast("binary").alias("_text")), models).toPandas()
+    tried = _score_texts(fitting.where("_fold = 0").select("_toxic", F.col("_text").cast("binary").alias("_text")), known).toPandas()
     toxic = tried["_toxic"].to_numpy(float)
     each = np.where(toxic == 1, sizes[1] / max(1, toxic.sum()), sizes[0] / max(1, (1 - toxic).sum()))
     slope, offset = _calibrate(tried["_gain"].to_numpy(), toxic, each * len(toxic) / max(1, each.sum()))
-    scored = _score_texts(docs.withColumn("_text", F.col(text_column).cast("binary")), models)
+    scored = _score_texts(docs.withColumn("_text", F.col(text_column).cast("binary")), known)
     return scored.withColumn("score", 1 / (1 + F.exp(-(F.col("_gain") * float(slope) + float(offset))))).drop("_gain")
 
 
