@@ -19,31 +19,50 @@ from salesmart.llm.scratch import stored
 from salesmart.llm.toxicity import score_toxicity
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The documents with all columns but id and text renamed, so that no stage's own columns clash with them."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"_own_{c}" for c in docs.columns))
+
+
+def _back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(c if c in ("doc_id", "text") else F.col(f"_own_{c}").alias(c) for c in columns))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """Add ``_id``: the document's id, or for rows without one a number of their own above all ids."""
+    return _apart(docs).withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.monotonically_increasing_id()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are likelier ordinary than toxic."""
-    scored = score_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return scored.where("score < 0.5").select(*docs.columns)
+    scored = score_toxicity(_apart(docs), spark.read.parquet(f"{folder}/labels.parquet"))
+    return _back(scored.where("score < 0.5"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document without the lines that one with a smaller id already has."""
-    kept = dedup_lines(docs)
+    kept = _back(dedup_lines(_apart(docs)), docs.columns)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; documents without an id all stay."""
-    found = near_duplicates(docs)
-    copies = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near-duplicates.
+
+    Documents without an id come after all others.  Rows that share an id stay or go together.
+    """
+    rows = _identified(docs)
+    found = near_duplicates(rows.select("_id", "text"), id_column="_id")
+    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
+    return _back(rows.join(copies, "_id", "left_anti"), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item; rows that share an id stay or go together."""
+    rows = _identified(docs)
+    leaks = find_leaks(rows.select(F.col("_id").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _back(rows.join(leaks.select(F.col("doc_id").alias("_id")).distinct(), "_id", "left_anti"), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
