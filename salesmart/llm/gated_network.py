@@ -16,6 +16,8 @@ UNITS = 24
 #: Documents read side by side, and words between updates.  The state goes on from one window to the next.
 LANES, WINDOW = 256, 32
 RATE = 0.01
+#: Words predicted at a time, few enough for their probabilities to stay in a core's cache.
+BLOCK = 1024
 
 Network = dict[str, np.ndarray]
 
@@ -29,7 +31,7 @@ def new_network(counts: np.ndarray) -> Network:
     counts = np.pad(counts, (0, side * side - len(counts))) + 1e-3
     share = counts.reshape(side, side) / counts.sum()
     small = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
-    net = {"input": small(3 * UNITS, side * side), "state": small(3 * UNITS, UNITS), "class": small(side, UNITS + 1) / 10, "word": small(side, side, UNITS + 1) / 10}
+    net = {"input": small(side * side, 3 * UNITS), "state": small(3 * UNITS, UNITS), "class": small(side, UNITS + 1) / 10, "word": small(side, side, UNITS + 1) / 10}
     net["class"][:, -1] = np.log(share.sum(axis=1))
     net["word"][:, :, -1] = np.log(share / share.sum(axis=1, keepdims=True))
     return net
@@ -82,16 +84,17 @@ class _Window:
 
     def __init__(self, net: Network, lanes: int = LANES) -> None:
         n, (classes, members, _) = lanes * WINDOW, net["word"].shape
-        rows = {"old": UNITS, "gates": 2 * UNITS, "back": UNITS, "new": UNITS, "out": UNITS + 1, "to_gates": 3 * UNITS, "to_state": 3 * UNITS, "kind": classes, "member": members}
+        rows = {"old": UNITS, "gates": 2 * UNITS, "back": UNITS, "new": UNITS, "out": UNITS + 1, "to_gates": 3 * UNITS, "to_state": 3 * UNITS}
         for name, height in rows.items():
             setattr(self, name, np.zeros((height, n), np.float32))
+        self.kind, self.member = np.empty((classes, BLOCK), np.float32), np.empty((members, BLOCK), np.float32)
         self.out[-1] = 1  # the bias of the output layers
         self.from_state = np.empty((3 * UNITS, lanes), np.float32)
 
 
 def _read(net: Network, before: np.ndarray, begins: np.ndarray, state: np.ndarray, w: _Window) -> np.ndarray:
     """Run the gates over a window; returns the last state."""
-    given, lanes, fresh = np.take(net["input"], before.ravel(), axis=1), before.shape[1], begins.any(axis=1)
+    given, lanes, fresh = np.take(net["input"], before.ravel(), axis=0).T.copy(), before.shape[1], begins.any(axis=1)
     for t in range(WINDOW):
         s = slice(t * lanes, (t + 1) * lanes)
         old, gates, new, out = w.old[:, s], w.gates[:, s], w.new[:, s], w.out[:-1, s]
@@ -130,31 +133,65 @@ def _softmax(x: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _predict(net: Network, states: np.ndarray, items: np.ndarray, w: _Window, grads: Network | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each item given the state: that of its class times that within the class."""
     classes, members, _ = net["word"].shape
-    order = np.argsort(items // members, kind="stable")
+    order = np.argsort((items // members).astype(np.uint16), kind="stable")
     items, states, n = items[order], np.take(states, order, axis=1), len(items)
     kind = items // members
-    cuts = np.searchsorted(kind, np.arange(classes + 1))
-    parts = [(c, slice(cuts[c], cuts[c + 1])) for c in range(classes) if cuts[c] < cuts[c + 1]]
-    of_kind, of_member = w.kind.ravel()[: classes * n].reshape(classes, n), w.member.ravel()[: members * n].reshape(members, n)
-    np.matmul(net["class"], states, out=of_kind)
-    for c, s in parts:
-        np.matmul(net["word"][c], states[:, s], out=of_member[:, s])
-    log_p, back = np.empty(n), np.argsort(order)
-    log_p[order] = _softmax(of_kind, kind) + _softmax(of_member, items % members)
-    if grads is None:
-        return log_p, None
-    grads["class"], grads["word"] = of_kind @ states.T, np.zeros_like(net["word"])
-    down = net["class"][:, :-1].T @ of_kind
-    for c, s in parts:
-        grads["word"][c] = of_member[:, s] @ states[:, s].T
-        down[:, s] += net["word"][c][:, :-1].T @ of_member[:, s]
-    return log_p, np.take(down, back, axis=1)
+    met, firsts = np.unique(kind, return_index=True)
+    log_p, down = np.empty(n), np.empty((UNITS, n), np.float32)
+    if grads is not None:
+        grads |= {"class": np.zeros_like(net["class"]), "word": np.zeros((len(met), members, UNITS + 1), np.float32), "classes met": met}
+    for lo in range(0, n, BLOCK):
+        hi = min(lo + BLOCK, n)
+        given, of_kind, of_member = states[:, lo:hi], w.kind[:, : hi - lo], w.member[:, : hi - lo]
+        some = range(np.searchsorted(firsts, lo, "right") - 1, np.searchsorted(firsts, hi))
+        parts = [(i, slice(max(firsts[i], lo) - lo, (firsts[i + 1] if i + 1 < len(met) else n) - lo)) for i in some]
+        np.matmul(net["class"], given, out=of_kind)
+        for i, s in parts:
+            np.matmul(net["word"][met[i]], given[:, s], out=of_member[:, s])
+        log_p[lo:hi] = _softmax(of_kind, kind[lo:hi]) + _softmax(of_member, items[lo:hi] % members)
+        if grads is not None:
+            grads["class"] += of_kind @ given.T
+            np.matmul(net["class"][:, :-1].T, of_kind, out=down[:, lo:hi])
+            for i, s in parts:
+                grads["word"][i] += of_member[:, s] @ given[:, s].T
+                down[:, lo:hi][:, s] += net["word"][met[i]][:, :-1].T @ of_member[:, s]
+    back = np.argsort(order)
+    return log_p[back], None if grads is None else np.take(down, back, axis=1)
+
+
+class _Mover:
+    """Moves weights against their gradients, each scaled by the running size of its gradient.
+
+    Given ``rows``, only these are read and written, so that a window costs the same for any
+    vocabulary: the size fades for the windows that passed a row by, and a gradient
+    counts at once.  Weights that every window meets follow the running mean of gradients.
+    """
+
+    def __init__(self, weights: np.ndarray) -> None:
+        self.weights, self.size = weights, np.zeros_like(weights)
+        self.mean = np.float32(0)
+        self.last = np.zeros((len(weights), *[1] * (weights.ndim - 1)), np.float32)
+
+    def move(self, step: int, grads: np.ndarray, rows: np.ndarray | None = None) -> None:
+        at = slice(None) if rows is None else rows
+        size = self.size[at] * np.float32(0.99) ** (step - self.last[at])
+        size += np.float32(0.01) * (grads * grads)
+        self.size[at], self.last[at] = size, step
+        if rows is None:
+            self.mean = self.mean + np.float32(0.1) * (grads - self.mean)
+            grads = self.mean / np.float32(1 - 0.9**step)
+        np.sqrt(size, out=size)
+        size *= np.float32((1 - 0.99**step) ** -0.5)
+        size += np.float32(1e-6)
+        np.divide(grads, size, out=size)
+        size *= np.float32(RATE)
+        self.weights[at] -= size
 
 
 def train(net: Network, texts: Iterable[tuple[object, np.ndarray]]) -> int:
     """Improve a network in place by truncated backpropagation through time; returns the number of items read."""
     w, state, read = _Window(net), np.zeros((UNITS, LANES), np.float32), 0
-    first, second = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
+    moved = {k: _Mover(v) for k, v in net.items()}
     for step, (before, items, begins, _, left) in enumerate(_windows(texts), 1):
         lanes = before.shape[1]
         if left:
@@ -192,17 +229,15 @@ def train(net: Network, texts: Iterable[tuple[object, np.ndarray]]) -> int:
             np.multiply(error, keep, out=spare)
             later += spare
             later[:, begins[t]] = 0
-        grads["state"] = w.to_state @ w.old.T
         order = np.argsort(flat, kind="stable")
         starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-        grads["input"] = np.zeros_like(net["input"])
-        grads["input"][:, flat[order][starts]] = np.add.reduceat(np.take(w.to_gates, order, axis=1), starts, axis=1)
+        given = np.add.reduceat(np.take(w.to_gates.T.copy(), order, axis=0), starts, axis=0)
+        n = np.float32(len(real))
+        moved["state"].move(step, w.to_state @ w.old.T / n)
+        moved["class"].move(step, grads["class"] / n)
+        moved["word"].move(step, grads["word"] / n, grads["classes met"])
+        moved["input"].move(step, given / n, flat[order][starts])
         read += len(real)
-        for k, g in grads.items():
-            g /= len(real)
-            first[k] += 0.1 * (g - first[k])
-            second[k] += 0.01 * (g * g - second[k])
-            net[k] -= RATE * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
     return read
 
 
