@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from hashlib import sha256
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
-from xxhash import xxh3_64_intdigest
 
-from salesmart.llm.filters import SeenFilter, build_filter, filter_bits
+from salesmart.llm.filters import MOST_BITS, SeenFilter, build_filter, filter_bits
+from salesmart.llm.scratch import stored
 
 SPACES = b" \t\n\x0b\x0c\r"
 NO_ID = 2**63 - 1
+#: Passes over the digests of lines, each with filters for its share of them.  Were more needed,
+#: the filters would get fuller instead: more digests travel, but none is lost.
+MOST_PASSES = 16
+#: A line held by more than this share of all suspected repeats is common; there are at most 100,000.
+COMMON = 1e-5
 
 
 def _keys(text: bytes | None, least: int) -> list[bytes | None]:
@@ -24,11 +30,11 @@ def _keys(text: bytes | None, least: int) -> list[bytes | None]:
     return [k if len(k) >= 4 * least or len(k) >= least and len(k.decode("utf-8", "replace")) >= least else None for k in keys]
 
 
-def _distinct(text: bytes | None, least: int) -> list[bytes]:
-    return list(set(_keys(text, least)) - {None})
+def _digest(key: bytes) -> bytes:
+    return blake2b(key, digest_size=16).digest()
 
 
-def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: int = 10) -> DataFrame:
+def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: int = 10, most_bits: int = MOST_BITS) -> DataFrame:
     """Keep a line that several documents hold only in the document with the smallest id.
 
     Lines are compared by their key: without surrounding white space and with A-Z
@@ -37,9 +43,11 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     text, and with ``n_lines`` (before) and ``n_dropped`` in place of any columns of
     those names.
 
-    A first pass fills two Bloom filters, for keys seen once and seen twice.  In a
-    second pass only keys that the second filter knows, and so may repeat, are
-    shuffled, as SHA-256 digests, to find the first document that holds each.
+    The keys are written once as digests of 128 bits.  Two Bloom filters, for digests
+    seen once and seen twice, are filled from them; only digests that the second one
+    knows, and so may repeat, are shuffled to find the first document that holds each.
+    Filters of 2 ** ``most_bits`` bits take a share of the digests at a time where they
+    can't hold all.
 
     A null or empty text is one empty line, and comes back as empty text.  Rows that
     share an id count as one document; rows without an id count together as one
@@ -48,42 +56,41 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     docs = docs.drop("n_lines", "n_dropped")
     doc = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("_doc")
     texts = docs.select(doc, F.col(text_column).cast("binary").alias("_text"))
-    breaks = F.length(text_column) - F.length(F.replace(F.col(text_column), F.lit("\n"), F.lit("")))
-    lines = docs.select(F.sum(breaks + 1)).first()[0] or 0
 
-    def line_hashes(batch: pa.RecordBatch) -> np.ndarray:
-        return np.array([xxh3_64_intdigest(k) for t in batch.column("_text").to_pylist() for k in _distinct(t, least)], np.uint64)
-
-    seen = build_filter(texts, line_hashes, filter_bits(lines))
-    parts = docs.sparkSession.sparkContext.broadcast((seen.bits, seen.once, seen.twice))
-
-    def suspects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = SeenFilter(*parts.value)
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, digests = [], []
-            for i, text in zip(*(batch.column(n).to_pylist() for n in ("_doc", "_text")), strict=True):
-                keys = _distinct(text, least)
-                hits = known.seen_twice(np.array([xxh3_64_intdigest(k) for k in keys], np.uint64))
-                found = [sha256(keys[j]).digest() for j in np.flatnonzero(hits)]
-                ids += [i] * len(found)
-                digests += found
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(digests, pa.binary())], names=["_doc", "_key"])
-
-    held = texts.mapInArrow(suspects, "_doc long, _key binary")
-    firsts = held.groupBy("_key").agg(F.min("_doc").alias("_first"), F.max("_doc").alias("_last")).where("_first < _last")
-    drops = held.join(firsts, "_key").where("_doc > _first").groupBy("_doc").agg(F.collect_set("_key").alias("_drops"))
+            found = [[_digest(k) for k in set(_keys(t, least)) - {None}] for t in batch.column("_text").to_pylist()]
+            docs = batch.column("_doc").to_numpy().repeat([len(x) for x in found])
+            halves = np.frombuffer(b"".join(d for x in found for d in x), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(docs), *(pa.array(halves[:, i].copy()) for i in (0, 1))], names=["_doc", "_a", "_b"])
+
+    lines = stored(texts.mapInArrow(digests, "_doc long, _a long, _b long"), "line-digests")
+    n = lines.count()
+    passes = min(MOST_PASSES, (12 * n >> most_bits) + 1)
+    shares = (lines.where(F.pmod("_b", F.lit(passes)) == i) for i in range(passes))
+    bits = min(most_bits, filter_bits(n // passes))
+    held = stored(reduce(DataFrame.unionByName, [_suspects(share, bits) for share in shares]), "suspected-lines")
+
+    digest = ["_a", "_b"]
+    firsts = held.groupBy(*digest).agg(F.min("_doc").alias("_first"), F.max("_doc").alias("_last"), F.count("*").alias("_n")).where("_first < _last")
+    firsts = stored(firsts.select(*digest, "_first", (F.col("_n") > COMMON * held.count()).alias("_common")), "repeated-lines")
+    # Common lines are known to every task, so that none gathers all documents with one of them.
+    marked = held.join(F.broadcast(firsts.where("_common").select(*digest, "_first")), digest, "left")
+    others = marked.where("_first is null").drop("_first").join(firsts.where("not _common").select(*digest, "_first"), digest)
+    drops = marked.where("_first is not null").unionByName(others).where("_doc > _first")
+    drops = drops.groupBy("_doc").agg(F.collect_set(F.struct(*digest)).alias("_d")).select("_doc", F.col("_d._a").alias("_a"), F.col("_d._b").alias("_b"))
 
     names = [*docs.columns, "n_lines", "n_dropped"]
 
     def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, before, dropped = [], [], []
-            for text, drop in zip(batch.column(text_column).cast(pa.binary()).to_pylist(), batch.column("_drops").to_pylist(), strict=True):
+            for text, *drop in zip(batch.column(text_column).cast(pa.binary()).to_pylist(), *(batch.column(c).to_pylist() for c in digest), strict=True):
                 lines = (text or b"").split(b"\n")
                 before.append(len(lines))
-                if drop:
-                    drop = set(drop)
-                    lines = [x for x, k in zip(lines, _keys(text, least), strict=True) if k is None or sha256(k).digest() not in drop]
+                if drop[0]:
+                    gone = {x.tobytes() for x in np.array(drop, np.int64).T}
+                    lines = [x for x, k in zip(lines, _keys(text, least), strict=True) if k is None or _digest(k) not in gone]
                 dropped.append(before[-1] - len(lines))
                 kept.append(b"\n".join(lines))
             new = {text_column: pa.array(kept, pa.binary()).cast(pa.string()), "n_lines": pa.array(before, pa.int64()), "n_dropped": pa.array(dropped, pa.int64())}
@@ -91,3 +98,16 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     schema = StructType([*docs.schema.fields]).add("n_lines", LongType()).add("n_dropped", LongType())
     return docs.withColumn("_doc", doc).join(drops, "_doc", "left").drop("_doc").mapInArrow(shorten, schema)
+
+
+def _suspects(lines: DataFrame, bits: int) -> DataFrame:
+    """The lines whose digests may occur twice, by filters of 2 ** ``bits`` bits."""
+    hashes = lambda batch: batch.column("_a").to_numpy().view(np.uint64)
+    shared = lines.sparkSession.sparkContext.broadcast(build_filter(lines, hashes, bits).twice)
+
+    def suspected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = SeenFilter(bits, twice=shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(known.seen_twice(hashes(batch))))
+
+    return lines.mapInArrow(suspected, lines.schema)
