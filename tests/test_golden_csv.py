@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import analytics
 from salesmart.plans import build as buildmod
 from salesmart.plans import pipeline
-from salesmart.sources.csv import MissingColumnsError, stage_csv
+from salesmart.sources.csv import MissingColumnsError, files_by_header, stage_csv
 from salesmart.sources.warehouse import Warehouse
 
 GOLDEN = """Order ID,Order Date,Ship Date,Customer ID,Region,State,Category,Sub Category,Product ID,Sales,Quantity,Discount,Profit,Note
@@ -151,3 +151,15 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (folder / "c.csv").write_text(quote(names[:-1]) + quote(values[:-1]))
     with pytest.raises(MissingColumnsError, match=r"profit.*c\.csv"):
         stage_csv(spark, str(folder), dt.datetime(2025, 1, 1))
+
+
+def test_files_with_one_header_are_read_together(spark, tmp_path):
+    texts = {"a b.csv": "x,y\n1,2\n", "c%20d.csv": "x,y\n3,4\n", "é.csv": "y,x\n", "blank.csv": "\n\nx,y\n", "empty.csv": "",
+             "long.csv": '"x\n1",y\n1,2\n', "longer.csv": '"x\n2",y\n1,2\n'}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    found = {frozenset(f.rsplit("/", 1)[1] for f in files) for files in files_by_header(spark, str(tmp_path), multi_line=True)}
+    together = {"a b.csv", "c%20d.csv", "blank.csv"}
+    assert frozenset(together) in found
+    assert {frozenset({n}) for n in ("é.csv", "long.csv", "longer.csv")} <= found
+    assert set().union(*found) >= set(texts) - {"empty.csv"}
