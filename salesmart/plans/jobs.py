@@ -10,7 +10,6 @@ tables, just as a BI client reads the warehouse.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from salesmart.plans.reconcile import delivery_reconciliation as _delivery_recon
 from salesmart.plans.reconcile import row_reconciliation as _row_recon
 from salesmart.plans.replay import LOG, replay_into
 from salesmart.plans.restate import changed_cells, restate
-from salesmart.session import scratch_path
+from salesmart.session import path_stamp, scratch_path
 from salesmart.sources import feed as feedmod
 from salesmart.sources.warehouse import QUARANTINE, Warehouse
 
@@ -62,15 +61,9 @@ _lock = threading.Lock()
 
 
 def _input_key(spark: SparkSession, source_dir: str, kind: str) -> tuple:
-    stats = []
-    for name in ("order_feed", "feed_deliveries", *STORED.values()):
-        p = table_path(source_dir, name)
-        try:
-            st = os.stat(p)
-            stats.append((name, st.st_size, int(st.st_mtime)))
-        except OSError:
-            stats.append((name, None, None))
-    return (spark.sparkContext.applicationId, os.path.abspath(source_dir), kind, tuple(stats))
+    names = ("order_feed", "feed_deliveries", *STORED.values())
+    stamps = tuple(path_stamp(spark, table_path(source_dir, name)) for name in names)
+    return (spark.sparkContext.applicationId, source_dir, kind, stamps)
 
 
 def warehouse_for(spark: SparkSession, source_dir: str, kind: str) -> Warehouse:

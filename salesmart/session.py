@@ -66,3 +66,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def path_stamp(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...] | None:
+    """Name, size and time of change of a file, or of each file in a folder; None where nothing is."""
+    if not path_exists(spark, path):
+        return None
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(jpath)))
