@@ -122,7 +122,7 @@ def resend_changes(feed: Feed) -> DataFrame:
     file.
     """
     pairs = bounded_broadcast(resend_pairs(feed.manifest))
-    text = feed.lines.select("delivery_id", "line_no", *feedmod.text_fields(feed.lines))
+    text = feed.lines.select("delivery_id", "line_no", *feedmod.text_fields())
     occ = Window.partitionBy("delivery_id", "order_id", "product_id").orderBy("line_no")
     text = text.withColumn("_occ", F.row_number().over(occ))
     keys = ["resend_id", "order_id", "product_id", "_occ"]

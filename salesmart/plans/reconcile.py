@@ -19,7 +19,7 @@ def delivery_reconciliation(feed: Feed, staged: DataFrame | None = None, corrupt
     """
     checked = feedmod.header_check(feed.manifest).select("delivery_id", "file_name", "accepted")
     declared = feedmod.deliveries(feed.manifest).select("delivery_id", "declared_lines")
-    typed = feedmod.type_fields(feed.lines.select("delivery_id", *feedmod.text_fields(feed.lines)), ["delivery_id"])
+    typed = feedmod.type_fields(feed.lines.select("delivery_id", *feedmod.text_fields()), ["delivery_id"])
     per_delivery = typed.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("received_lines"),
         F.count_if(feedmod.is_corrupt()).alias("_corrupt"),
