@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.rounding import SUM4, half_up_double, money, money_sum
 from salesmart.operators.clean import LINE_KEY
+from salesmart.operators.dims import first_category_pairs
 
 COMPARED = ("order_date", "ship_date", "customer_id", "region", "state", "category", "sub_category",
             "sales", "quantity", "discount", "profit")
@@ -71,11 +72,8 @@ def product_category_conflicts(clean: DataFrame) -> DataFrame:
 
 def recategorised_products(stored_products: DataFrame, clean: DataFrame) -> DataFrame:
     """Stored products whose first cleaned line carries another category pair."""
-    first = (
-        clean.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.min_by(F.struct("category", "sub_category"), "row_id").alias("_f"))
-    )
+    first = first_category_pairs(clean.where(F.col("product_id").isNotNull()), "product_id").select(
+        "product_id", F.col("pair").alias("_f"))
     s = stored_products.select("product_id", "product_sk", F.col("category").alias("stored_category"),
                                F.col("sub_category").alias("stored_sub_category"))
     joined = s.join(first, "product_id")
