@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.rounding import half_up_double, money, money_sum
+from salesmart.operators.dims import first_category_pairs
 from salesmart.operators.joins import bounded_broadcast
 
 
@@ -19,7 +20,7 @@ def product_versions(stored: DataFrame, clean: DataFrame) -> DataFrame:
     A product has at most one row per calendar day there, however many lines it has.
     """
     pair = F.struct("category", "sub_category")
-    days = clean.where("product_id IS NOT NULL").groupBy("product_id", "order_date").agg(F.min_by(pair, "row_id").alias("pair"))
+    days = first_category_pairs(clean.where("product_id IS NOT NULL"), "product_id", "order_date").drop("first_row")
     known = stored.select("product_id", F.lit(None).cast("date").alias("order_date"), pair.alias("pair"))
     by_day = Window.partitionBy("product_id").orderBy(F.col("order_date").asc_nulls_first())
     shown = known.unionByName(days).select(
