@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from salesmart.functions.rounding import round_half_even_binary
 from salesmart.operators import analytics
 from salesmart.operators.summary import summary_cells
 
@@ -30,3 +33,11 @@ def test_no_amount_vanishes(spark, amounts, total):
         assert cells["A"].profit_margin == 1.0
     ranked = [r.sub_category for r in analytics.top_subcategories(fact, product).collect()]
     assert ranked == (["S1", "S2"] if (total or 0) > 7 else ["S2", "S1"])
+
+
+def test_margins_round_alike_near_ties_and_elsewhere(spark):
+    values = [0.00005, 0.00015, 0.12345, -0.12345, 0.123449999, -0.00001, -0.0, 1 / 3, 2.5e5 + 1e-4 / 2, 1e12 + 0.3, 1e300]
+    df = spark.createDataFrame([(v,) for v in values], "v double").select("v", round_half_even_binary(F.col("v")).alias("r"))
+    for v, r in df.collect():
+        right = float(Decimal(repr(v)).quantize(Decimal("0.0001"), ROUND_HALF_EVEN)) if abs(v) < 1e20 else v
+        assert repr(r) == repr(right + 0.0), v
